@@ -57,13 +57,14 @@ def skew_safe_left_join(
     The right side is broadcast when its checked size allows; otherwise hot left keys
     get a deterministic salt and their right rows are replicated once per salt.
     """
+    order = list(left.columns) + [c for c in right.columns if c not in set(left.columns)]
     n_right = right.count()
     if n_right <= limits.broadcast_rows:
-        return left.join(F.broadcast(right), key, how)
+        return left.join(F.broadcast(right), key, how).select(*order)
     hot = hot_keys(left, key, limits).withColumn("_hot", F.lit(True)).cache()
     if hot.count() == 0:
         hot.unpersist()
-        return left.join(right, key, how)
+        return left.join(right, key, how).select(*order)
     hot_b = F.broadcast(hot)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(limits.salts))
     left_s = left.join(hot_b, key, "left").withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
@@ -71,7 +72,7 @@ def skew_safe_left_join(
     right_s = right.join(hot_b, key, "left").withColumn(
         "_salt", F.explode(F.when(F.col("_hot"), salts).otherwise(F.array(F.lit(0))))
     )
-    return left_s.drop("_hot").join(right_s.drop("_hot"), [key, "_salt"], how).drop("_salt")
+    return left_s.drop("_hot").join(right_s.drop("_hot"), [key, "_salt"], how).select(*order)
 
 
 def member_flag(

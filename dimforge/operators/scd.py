@@ -55,7 +55,7 @@ def new_versions(stage: DataFrame, versions: DataFrame, spec: DimensionSpec) ->
     """Staged rows for unseen keys, plus one copy per current version with another fingerprint."""
     k = spec.dim_key
     seen = versions.select(k).where(F.col(k).isNotNull()).distinct()
-    unseen = stage.join(seen, k, "left_anti")
+    unseen = stage.join(seen, k, "left_anti").select(*stage.columns)
     cur = _d(current_rows(versions), [k, "hash_column"])
     changed = stage.join(cur, stage[k] == cur[f"_d_{k}"], "inner").where(
         F.col("hash_column") != F.col("_d_hash_column")
@@ -147,7 +147,7 @@ def merge_upsert(
     bkeys = batch.select(*keys)
     if n <= limits.broadcast_rows:
         bkeys = F.broadcast(bkeys)
-    kept = target.join(bkeys, keys, "left_anti")
+    kept = target.join(bkeys, keys, "left_anti").select(*target.columns)
     return append_new_columns(kept, batch)
 
 
@@ -165,7 +165,7 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str], limits:
     """Replace target rows whose key occurs in the batch by the whole batch; repeated
     batch keys all stay and NULL key parts never match."""
     bkeys = batch.select(*keys).distinct()
-    kept = target.join(broadcast_checked(bkeys, limits), keys, "left_anti")
+    kept = target.join(broadcast_checked(bkeys, limits), keys, "left_anti").select(*target.columns)
     return append_new_columns(kept, batch)
 
 

@@ -7,16 +7,17 @@ Plan of an incremental load::
     dimension --semi join(batch keys)--> touched versions
     stage x touched --> new versions, refreshes, expirations                       [written]
     union --one row per fingerprint--> changes
-    dimension --anti join(change fingerprints)--> kept;  kept UNION changes       [validated, written]
+    dimension --anti join(change fingerprints)--> kept;  kept UNION changes       [checked, written]
 
-The stage and change sets are written once and read back, so all three change sets
-see the same stage and a retry does not recompute them from the landing table. The
-new dimension is validated before it is written to a fresh folder; a failed check
-leaves the previous dimension untouched.
+The stage (and, for a single load, the change sets) is materialised once, so all
+three change sets see the same stage and a retry does not recompute them from the
+landing table. The new dimension goes to a fresh folder; the previous dimension is
+never touched, and a failed check leaves the new folder unpublished.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.runtime import RunTime, parse_instant
-from dimforge.operators.contracts import enforce_keys, enforce_keys_incremental, enforce_schema
+from dimforge.operators.contracts import enforce_keys, enforce_schema
 from dimforge.operators.joins import DEFAULT_LIMITS, JoinLimits
 from dimforge.operators.scd import (
     append_new_columns,
@@ -36,7 +37,7 @@ from dimforge.operators.scd import (
     touched_versions,
 )
 from dimforge.plans.stage import stage_for_run
-from dimforge.sources.tables import ensure_utc, write_and_reload
+from dimforge.sources.tables import ensure_utc, write_and_reload, write_table
 from dimforge.specs import WATERMARK_FLOOR, DimensionSpec
 
 
@@ -93,6 +94,28 @@ class LoadOptions:
     limits: JoinLimits = DEFAULT_LIMITS
 
 
+def change_stats(changes: DataFrame) -> dict:
+    """One aggregate over the (cached) change rows: counts per operation, current
+    rows, NULL ids and ids repeated within the batch."""
+    per_id = changes.groupBy("id").agg(
+        F.count("*").alias("c"),
+        F.count_if(F.col("operation") == "insert").alias("i"),
+        F.count_if(F.col("operation") == "update").alias("u"),
+        F.count_if(F.col("operation") == "exp").alias("e"),
+        F.count_if(F.col("currentflag")).alias("cur"),
+    )
+    row = per_id.agg(
+        F.coalesce(F.sum("c"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("i"), F.lit(0)).alias("inserted"),
+        F.coalesce(F.sum("u"), F.lit(0)).alias("refreshed"),
+        F.coalesce(F.sum("e"), F.lit(0)).alias("expired"),
+        F.coalesce(F.sum("cur"), F.lit(0)).alias("current"),
+        F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("c"))), F.lit(0)).alias("null_ids"),
+        F.count_if(F.col("id").isNotNull() & (F.col("c") > 1)).alias("repeated_ids"),
+    ).collect()[0]
+    return {k: int(v) for k, v in row.asDict().items()}
+
+
 def run_load(
     spark: SparkSession,
     spec: DimensionSpec,
@@ -110,19 +133,26 @@ def run_load(
 
     ``dim=None`` is a first load: every staged row is a new version. ``records``
     replaces the watermark-based batch selection (a stream's micro-batch rows).
+
+    Checks: the stage and the result must match the contract; ids must be non-NULL
+    and unique. With ``trust_dimension`` only the new rows' ids are checked (NULL,
+    repeated within the batch, or equal to a kept row's id), the last one observed
+    while the result is written; the write goes to a fresh folder that the caller
+    publishes only after the checks pass.
     """
+    from dimforge.operators.contracts import ContractViolation
+    from dimforge.plans.stage import build_stage, parent_keys
+    from pyspark.sql import Observation
+
     ensure_utc(spark)
     rt = RunTime.of(run_ts)
     lim = options.limits
     first = dim is None
+    wm = None if first else (watermark if watermark is not None else high_watermark(dim))
     if records is not None:
-        from dimforge.plans.stage import build_stage, parent_keys
-
         parents = parent_keys(clients_landing, rt) if spec.lookup_parent else None
         stage_df = build_stage(records, spec, rt, parents, extra, lim)
-        wm = None if first else (watermark if watermark is not None else high_watermark(dim))
     else:
-        wm = None if first else (watermark if watermark is not None else high_watermark(dim))
         stage_df = stage_for_run(landing, spec, rt, wm, clients_landing, extra, lim)
     contract = evolved_contract(spec, stage_df)
     stage_df = enforce_schema(stage_df, contract)
@@ -132,12 +162,10 @@ def run_load(
     if not first and n_stage > 0 and rt.load_local <= wm:
         raise StaleBatchError(f"load stamp {rt.load_local} is not later than the watermark {wm}")
 
+    kept = None
     if first:
-        new = stage
-        refresh = stage.limit(0)
-        expire = stage.limit(0)
-        changes = stage
-        kept = None
+        new, changes = stage, stage
+        refresh = expire = stage.limit(0)
         if write:
             refresh = write_and_reload(spark, refresh, f"{out_dir}/refreshes")
             expire = write_and_reload(spark, expire, f"{out_dir}/expirations")
@@ -145,44 +173,63 @@ def run_load(
         if extra:
             dim = dim.select(*dim.columns, *[F.lit(None).cast(stage.schema[c].dataType).alias(c) for c in extra if c not in dim.columns])
         versions = touched_versions(stage, dim, spec, n_stage, lim)
-        new = _materialize(spark, new_versions(stage, versions, spec), f"{out_dir}/new_versions" if write else None)
-        refresh = _materialize(spark, refreshes(stage, versions, spec, rt), f"{out_dir}/refreshes" if write else None)
-        expire = _materialize(spark, expirations(stage, versions, spec, rt), f"{out_dir}/expirations" if write else None)
+        new = new_versions(stage, versions, spec)
+        refresh = refreshes(stage, versions, spec, rt)
+        expire = expirations(stage, versions, spec, rt)
+        if write:
+            new = write_and_reload(spark, new, f"{out_dir}/new_versions")
+            refresh = write_and_reload(spark, refresh, f"{out_dir}/refreshes")
+            expire = write_and_reload(spark, expire, f"{out_dir}/expirations")
         if options.merge_on == "id":
             replace = refresh.unionByName(expire)
-            changes = replace.unionByName(new)
-            n_replace = replace.count()
-            rkeys = replace.select("id")
-            if n_replace <= lim.broadcast_rows:
-                rkeys = F.broadcast(rkeys)
-            kept = dim.join(rkeys, "id", "left_anti")
+            changes = replace.unionByName(new).cache()
+            match_key, match = "id", replace.select("id")
         else:
             changes = resolve_same_hash(refresh, expire, new).cache()
-            n_changes = changes.count()
-            ckeys = changes.select("hash_column")
-            if n_changes <= lim.broadcast_rows:
-                ckeys = F.broadcast(ckeys)
-            kept = dim.join(ckeys, "hash_column", "left_anti")
-
-    result = changes if first else append_new_columns(kept, changes)
-    result = enforce_schema(result, contract)
-    n_changes_total = changes.count()
-    if first or not options.trust_dimension:
-        enforce_keys(result)
+            match_key, match = "hash_column", changes.select("hash_column")
+    cstats = change_stats(changes)
+    if cstats["null_ids"] or cstats["repeated_ids"]:
+        raise ContractViolation(f"new rows: {cstats['null_ids']} NULL ids, {cstats['repeated_ids']} repeated ids")
+    if not first:
+        small = cstats["rows"] <= lim.broadcast_rows
+        kept = dim.join(F.broadcast(match) if small else match, match_key, "left_anti").select(*dim.columns)
+
+    trusted = options.trust_dimension and not first
+    if trusted:
+        ids = changes.select(F.col("id").alias("_clash_id")).where(F.col("_clash_id").isNotNull())
+        ids = F.broadcast(ids) if cstats["rows"] <= lim.broadcast_rows else ids
+        flagged = kept.join(ids, kept["id"] == ids["_clash_id"], "left").withColumn(
+            "_clash", F.col("_clash_id").isNotNull()
+        ).drop("_clash_id")
+        result = append_new_columns(flagged, changes.withColumn("_clash", F.lit(False)))
     else:
-        enforce_keys_incremental(kept, changes, n_changes_total, lim.broadcast_rows)
-    dimension = write_and_reload(spark, result, f"{out_dir}/dimension")
-    op_counts = {r["operation"]: r["n"] for r in changes.groupBy("operation").agg(F.count("*").alias("n")).collect()}
-    totals = dimension.agg(F.count("*").alias("total"), F.count_if(F.col("currentflag")).alias("current")).collect()[0]
+        result = changes if first else append_new_columns(kept, changes)
+        result = result.withColumn("_clash", F.lit(False))
+    ordered = enforce_schema(result.drop("_clash"), contract)
+    if not trusted and not first:
+        enforce_keys(ordered)
+    obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
+    observed = result.observe(
+        obs,
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("currentflag")).alias("current"),
+        F.count_if(F.col("_clash")).alias("clash"),
+    ).select(*[F.col(f.name) for f in contract.fields])
+    path = f"{out_dir}/dimension"
+    write_table(observed, path)
+    metrics = obs.get
+    if metrics.get("clash"):
+        raise ContractViolation(f"{metrics['clash']} new rows reuse the id of a kept row; {path} is not published")
+    dimension = spark.read.schema(contract).parquet(path)
     stats = {
         "run_time": rt.iso,
         "staged": n_stage,
-        "inserted": int(op_counts.get("insert", 0)),
-        "refreshed": int(op_counts.get("update", 0)),
-        "expired": int(op_counts.get("exp", 0)),
-        "total_rows": int(totals["total"]),
-        "current_rows": int(totals["current"]),
-        "watermark_after": str(rt.load_local if n_changes_total > 0 else (wm or "")),
+        "inserted": cstats["inserted"],
+        "refreshed": cstats["refreshed"],
+        "expired": cstats["expired"],
+        "total_rows": int(metrics["total"]),
+        "current_rows": int(metrics["current"]),
+        "watermark_after": str(rt.load_local if cstats["rows"] > 0 else (wm or "")),
     }
     return LoadOutcome(dimension, stage, new, refresh, expire, changes, stats)
 

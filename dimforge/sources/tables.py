@@ -84,21 +84,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, unit_dir: str, payload: dict) -> None:
-    """Commit a unit: write a small JSON marker (one row) under ``unit_dir`` through
-    Spark, so any file system works. Each attempt writes its own marker folder, and
-    only markers whose write finished (``_SUCCESS``) count."""
-    path = f"{unit_dir}/_commit-{uuid.uuid4().hex[:12]}"
-    spark.createDataFrame([(json.dumps(payload, default=str),)], "payload string").coalesce(1) \
-        .write.mode("errorifexists").text(path)
+    """Commit a unit: write a small JSON marker under ``unit_dir`` with the Hadoop
+    file system API (no Spark job), then rename it into place. Each attempt writes
+    its own marker name, and only fully renamed markers count."""
+    fs, _ = _fs(spark, unit_dir)
+    jvm = spark.sparkContext._jvm
+    name = f"_commit-{uuid.uuid4().hex[:12]}"
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{unit_dir}/.{name}.tmp")
+    out = fs.create(tmp, False)
+    out.write(bytearray(json.dumps(payload, default=str).encode("utf-8")))
+    out.close()
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{unit_dir}/{name}")):
+        raise OSError(f"could not publish commit marker under {unit_dir}")
 
 
 def read_marker(spark: SparkSession, unit_dir: str) -> dict | None:
-    """Payload of the first finished commit marker of a unit, or None."""
+    """Payload of the first published commit marker of a unit, or None."""
     for name in list_children(spark, unit_dir):
-        if name.startswith("_commit-") and path_exists(spark, f"{unit_dir}/{name}/_SUCCESS"):
-            rows = spark.read.text(f"{unit_dir}/{name}").collect()
-            if rows:
-                return json.loads(rows[0][0])
+        if name.startswith("_commit-"):
+            fs, p = _fs(spark, f"{unit_dir}/{name}")
+            stream = fs.open(p)
+            try:
+                reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                    spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+                )
+                text = reader.readLine()
+            finally:
+                stream.close()
+            return json.loads(text)
     return None
 
 

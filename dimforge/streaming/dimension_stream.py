@@ -100,10 +100,10 @@ class DimensionStream:
             limit = RunTime.of(self.through).instant
             days = [d for d in days if d.instant <= limit]
         if complete_only:
-            seen = inbox.agg(F.max(VISIBLE_AT)).collect()[0][0]
-            if seen is None:
+            seen_us = inbox.agg(F.unix_micros(F.max(VISIBLE_AT))).collect()[0][0]
+            if seen_us is None:
                 return self.dimension
-            days = [d for d in days if d.instant < seen]
+            days = [d for d in days if d.instant.timestamp() * 1_000_000 < seen_us]
 
         def select(rt: RunTime, _watermark):
             start = instant_literal(rt.instant - timedelta(days=1))
