@@ -141,15 +141,18 @@ def dimension_stream(
     state_dir: str | None = None,
     through=None,
     before_commit=None,
+    first=SCHEDULE_FIRST,
+    last=SCHEDULE_LAST,
 ) -> DimensionStream:
-    """Run (or resume, given the same ``state_dir``) the dimension stream of ``spec``."""
+    """Run (or resume, given the same ``state_dir``) the dimension stream of ``spec``
+    for the daily batches ending ``first`` to ``last``."""
     ensure_utc(spark)
     state_dir = state_dir or new_work_dir(spark, f"{spec.name}_stream")
     clients_landing = read_table(spark, data_dir, CLIENTS.landing_table) if spec.lookup_parent else None
     source = landing_stream(spark, data_dir, spec.landing_table)
     ds = DimensionStream(
         spark, spec, read_dimension(spark, data_dir, spec), state_dir, source.schema, clients_landing,
-        before_commit=before_commit, through=through,
+        first=first, last=last, before_commit=before_commit, through=through,
     )
     ds.run(source)
     return ds
@@ -163,14 +166,16 @@ def employees_dimension_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_stream(spark, data_dir, EMPLOYEES).dimension
 
 
-def clients_stream_restart(spark: SparkSession, data_dir: str, stop_after="2024-02-15T00:00:00Z") -> DataFrame:
+def clients_stream_restart(
+    spark: SparkSession, data_dir: str, stop_after="2024-02-15T00:00:00Z", first=SCHEDULE_FIRST, last=SCHEDULE_LAST
+) -> DataFrame:
     """Stop the client stream after the day ending ``stop_after``, restart it from its
     checkpoint and state, interrupt it once more while the next day is being written
     (its output written, its commit not), and restart again to the end. The final
     dimension equals an uninterrupted run: the partly written day is redone, and no
     day is skipped or applied twice."""
     state_dir = new_work_dir(spark, "client_stream_restart")
-    dimension_stream(spark, data_dir, CLIENTS, state_dir, through=stop_after)
+    dimension_stream(spark, data_dir, CLIENTS, state_dir, through=stop_after, first=first, last=last)
     interrupt_at = RunTime.of(stop_after).instant + timedelta(days=1)
 
     def interrupt(rt: RunTime):
@@ -178,7 +183,7 @@ def clients_stream_restart(spark: SparkSession, data_dir: str, stop_after="2024-
             raise StreamInterrupted(rt.iso)
 
     try:
-        dimension_stream(spark, data_dir, CLIENTS, state_dir, before_commit=interrupt)
+        dimension_stream(spark, data_dir, CLIENTS, state_dir, before_commit=interrupt, first=first, last=last)
     except StreamInterrupted:
         pass
-    return dimension_stream(spark, data_dir, CLIENTS, state_dir).dimension
+    return dimension_stream(spark, data_dir, CLIENTS, state_dir, first=first, last=last).dimension
