@@ -20,7 +20,10 @@ from dimforge.operators.records import distinct_records, latest_per_key
 from dimforge.sources.tables import read_landing
 from dimforge.specs import CLIENTS
 
-CATEGORICAL = ("status_norm", "clienttype", "planid", "salaryadvanceaccesslevel", "industrytype", "governorate")
+# Encoded categorical features. Status (case and spacing normalised) carries most of
+# the signal; adding plan, industry or region one-hots overfits the smaller tables.
+CATEGORICAL = ("status_norm",)
+REGULARIZATION = 0.01
 
 
 def suspension_examples(landing: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def client_suspension_model(spark: SparkSession, data_dir: str) -> DataFrame:
         inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["groupwallet", "log_employees", "employees_missing"],
         outputCol="features",
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=REGULARIZATION, maxIter=100)
     train = filled.where(~held_out(filled)).withColumn("y", F.col("label").cast("double"))
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
     test = filled.where(held_out(filled)).withColumn("y", F.col("label").cast("double"))
