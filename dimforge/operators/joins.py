@@ -19,11 +19,13 @@ class JoinLimits:
     """Size limits for join planning.
 
     ``broadcast_rows``: most rows a side may have to be broadcast (keys or a few
-    narrow columns, so a few hundred MB at most). ``hot_rows``: rows per key above
+    narrow columns, so a few hundred MB at most); ``broadcast_wide_rows`` the same for
+    whole dimension-shaped rows. ``hot_rows``: rows per key above
     which a left key is salted. ``salts``: tasks a hot key is spread over.
     """
 
     broadcast_rows: int = 2_000_000
+    broadcast_wide_rows: int = 200_000
     hot_rows: int = 1_000_000
     salts: int = 64
 

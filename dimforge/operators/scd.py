@@ -16,6 +16,8 @@ without a shuffle.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +53,80 @@ def _d(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(f"_d_{c}") for c in cols])
 
 
+@dataclass
+class ChangeSets:
+    new: DataFrame
+    refresh: DataFrame
+    expire: DataFrame
+    pairs: DataFrame
+
+
+def version_pairs(
+    stage: DataFrame, dim: DataFrame, spec: DimensionSpec, stage_rows: int, limits: JoinLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Every (staged row, stored version) pair of one non-NULL key: the stored row's
+    columns plus the staged row's columns prefixed ``_s_``.
+
+    The stored dimension is streamed once: a semi join against the broadcast batch keys
+    cuts it to the touched versions, and a join against the broadcast staged rows pairs
+    them, so the dimension is never shuffled while the batch fits the limits."""
+    k = spec.dim_key
+    s = stage.where(F.col(k).isNotNull()).select(*[F.col(c).alias(f"_s_{c}") for c in stage.columns])
+    versions = touched_versions(stage, dim, spec, stage_rows, limits)
+    if stage_rows <= limits.broadcast_wide_rows:
+        s = F.broadcast(s)
+    return versions.join(s, F.col(k) == F.col(f"_s_{k}"), "inner")
+
+
+def change_sets(
+    stage: DataFrame, dim: DataFrame, spec: DimensionSpec, rt: RunTime, stage_rows: int,
+    limits: JoinLimits = DEFAULT_LIMITS,
+) -> ChangeSets:
+    """New versions, refreshes and expirations of one batch, all from one pairing pass."""
+    k = spec.dim_key
+    pairs = version_pairs(stage, dim, spec, stage_rows, limits).cache()
+    same = F.col("hash_column") == F.col("_s_hash_column")
+    differs = F.col("hash_column") != F.col("_s_hash_column")
+    newer = F.col("_s_loaddate") > F.col("loaddate")
+    current = F.col("currentflag")
+    staged = {c: F.col(f"_s_{c}") for c in stage.columns}
+    have = set(dim.columns)
+
+    seen = pairs.select(F.col(f"_s_{k}").alias(k)).distinct()
+    unseen = stage.join(seen, k, "left_anti").select(*stage.columns)
+    changed = pairs.where(current & differs).select(*[staged[c].alias(c) for c in stage.columns])
+    new = unseen.unionByName(changed)
+
+    refresh_over = {
+        "id": F.col("id"),
+        "operation": F.lit("update"),
+        "currentflag": F.lit(True),
+        "expdate": F.lit(None).cast("timestamp"),
+        "loaddate": rt.load_stamp(),
+    }
+    refresh = pairs.where((F.col("operation") != "exp") & same & newer).select(
+        *[refresh_over.get(c, staged[c]).alias(c) for c in stage.columns]
+    )
+
+    expire_over = {
+        "operation": F.lit("exp"),
+        "currentflag": F.lit(False),
+        "expdate": rt.expiry_stamp(),
+        "loaddate": rt.load_stamp(),
+    }
+
+    def stored(c):
+        if c in expire_over:
+            return expire_over[c]
+        return F.col(c) if c in have else F.lit(None).cast(stage.schema[c].dataType)
+
+    expire = pairs.where(current & differs & newer).select(*[stored(c).alias(c) for c in stage.columns])
+    return ChangeSets(new, refresh, expire, pairs)
+
+
 def new_versions(stage: DataFrame, versions: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Staged rows for unseen keys, plus one copy per current version with another fingerprint."""
+    """Staged rows for unseen keys, plus one copy per current version with another
+    fingerprint (``versions``: stored versions of the batch keys)."""
     k = spec.dim_key
     seen = versions.select(k).where(F.col(k).isNotNull()).distinct()
     unseen = stage.join(seen, k, "left_anti").select(*stage.columns)

@@ -30,11 +30,8 @@ from dimforge.operators.contracts import enforce_keys, enforce_schema
 from dimforge.operators.joins import DEFAULT_LIMITS, JoinLimits
 from dimforge.operators.scd import (
     append_new_columns,
-    expirations,
-    new_versions,
-    refreshes,
+    change_sets,
     resolve_same_hash,
-    touched_versions,
 )
 from dimforge.plans.stage import stage_for_run
 from dimforge.sources.tables import ensure_utc, write_and_reload, write_table
@@ -172,10 +169,8 @@ def run_load(
     else:
         if extra:
             dim = dim.select(*dim.columns, *[F.lit(None).cast(stage.schema[c].dataType).alias(c) for c in extra if c not in dim.columns])
-        versions = touched_versions(stage, dim, spec, n_stage, lim)
-        new = new_versions(stage, versions, spec)
-        refresh = refreshes(stage, versions, spec, rt)
-        expire = expirations(stage, versions, spec, rt)
+        sets = change_sets(stage, dim, spec, rt, n_stage, lim)
+        new, refresh, expire = sets.new, sets.refresh, sets.expire
         if write:
             new = write_and_reload(spark, new, f"{out_dir}/new_versions")
             refresh = write_and_reload(spark, refresh, f"{out_dir}/refreshes")
