@@ -30,21 +30,17 @@ def latest_per_key(df: DataFrame, key: str, order=LATEST_ORDER, keep_null_keys:
     """The latest record of each non-NULL key by ``order`` (NULLs lowest).
 
     With ``keep_null_keys`` every record with a NULL key is kept as its own row
-    (copies counted once), as a load does.
+    (copies counted once): such records are grouped by their record id instead, so
+    one aggregate (one shuffle) serves both.
     """
     cols = df.columns
     payload = F.struct(*[F.col(c) for c in cols])
     ordering = F.struct(*[F.col(c) for c in order])
-    keyed = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(payload, ordering).alias("_latest"))
-        .select("_latest.*")
-    )
-    if not keep_null_keys:
-        return keyed
-    nulls = distinct_records(df.where(F.col(key).isNull()))
-    return keyed.unionByName(nulls)
+    source = df if keep_null_keys else df.where(F.col(key).isNotNull())
+    groups = [F.col(key)]
+    if keep_null_keys:
+        groups.append(F.when(F.col(key).isNull(), F.col(RECORD_ID)).alias("_null_key_record"))
+    return source.groupBy(*groups).agg(F.max_by(payload, ordering).alias("_latest")).select("_latest.*")
 
 
 def incremental_batch(landing: DataFrame, run_instant, watermark: datetime | None) -> DataFrame:

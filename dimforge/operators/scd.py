@@ -43,9 +43,8 @@ def touched_versions(
 ) -> DataFrame:
     """Stored versions whose key occurs in the staged batch."""
     k = spec.dim_key
-    keys = stage.select(k).where(F.col(k).isNotNull()).distinct()
-    if stage_rows <= limits.broadcast_rows:
-        keys = F.broadcast(keys)
+    keys = stage.select(k).where(F.col(k).isNotNull())
+    keys = F.broadcast(keys) if stage_rows <= limits.broadcast_rows else keys.distinct()
     return dim.join(keys, k, "left_semi")
 
 
@@ -67,14 +66,14 @@ def version_pairs(
     """Every (staged row, stored version) pair of one non-NULL key: the stored row's
     columns plus the staged row's columns prefixed ``_s_``.
 
-    The stored dimension is streamed once: a semi join against the broadcast batch keys
-    cuts it to the touched versions, and a join against the broadcast staged rows pairs
-    them, so the dimension is never shuffled while the batch fits the limits."""
+    The stored dimension is streamed once through a join against the broadcast staged
+    rows (one per key), so it is never shuffled while the batch fits the limit; above
+    it, the dimension is first cut to the batch keys by a semi join."""
     k = spec.dim_key
     s = stage.where(F.col(k).isNotNull()).select(*[F.col(c).alias(f"_s_{c}") for c in stage.columns])
-    versions = touched_versions(stage, dim, spec, stage_rows, limits)
     if stage_rows <= limits.broadcast_wide_rows:
-        s = F.broadcast(s)
+        return dim.join(F.broadcast(s), F.col(k) == F.col(f"_s_{k}"), "inner")
+    versions = touched_versions(stage, dim, spec, stage_rows, limits)
     return versions.join(s, F.col(k) == F.col(f"_s_{k}"), "inner")
 
 
@@ -85,6 +84,7 @@ def change_sets(
     """New versions, refreshes and expirations of one batch, all from one pairing pass."""
     k = spec.dim_key
     pairs = version_pairs(stage, dim, spec, stage_rows, limits).cache()
+    n_pairs = pairs.count()
     same = F.col("hash_column") == F.col("_s_hash_column")
     differs = F.col("hash_column") != F.col("_s_hash_column")
     newer = F.col("_s_loaddate") > F.col("loaddate")
@@ -92,7 +92,8 @@ def change_sets(
     staged = {c: F.col(f"_s_{c}") for c in stage.columns}
     have = set(dim.columns)
 
-    seen = pairs.select(F.col(f"_s_{k}").alias(k)).distinct()
+    seen = pairs.select(F.col(f"_s_{k}").alias(k))
+    seen = F.broadcast(seen) if n_pairs <= limits.broadcast_rows else seen.distinct()
     unseen = stage.join(seen, k, "left_anti").select(*stage.columns)
     changed = pairs.where(current & differs).select(*[staged[c].alias(c) for c in stage.columns])
     new = unseen.unionByName(changed)

@@ -51,6 +51,13 @@ class LoadOutcome:
     expire: DataFrame
     changes: DataFrame
     stats: dict = field(default_factory=dict)
+    cached: list = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop the cached intermediates of this load."""
+        for df in [self.stage, self.changes, *self.cached]:
+            if df.is_cached:
+                df.unpersist()
 
 
 def high_watermark(dim: DataFrame | None) -> datetime:
@@ -160,6 +167,7 @@ def run_load(
         raise StaleBatchError(f"load stamp {rt.load_local} is not later than the watermark {wm}")
 
     kept = None
+    cached = []
     if first:
         new, changes = stage, stage
         refresh = expire = stage.limit(0)
@@ -171,6 +179,7 @@ def run_load(
             dim = dim.select(*dim.columns, *[F.lit(None).cast(stage.schema[c].dataType).alias(c) for c in extra if c not in dim.columns])
         sets = change_sets(stage, dim, spec, rt, n_stage, lim)
         new, refresh, expire = sets.new, sets.refresh, sets.expire
+        cached.append(sets.pairs)
         if write:
             new = write_and_reload(spark, new, f"{out_dir}/new_versions")
             refresh = write_and_reload(spark, refresh, f"{out_dir}/refreshes")
@@ -226,7 +235,7 @@ def run_load(
         "current_rows": int(metrics["current"]),
         "watermark_after": str(rt.load_local if cstats["rows"] > 0 else (wm or "")),
     }
-    return LoadOutcome(dimension, stage, new, refresh, expire, changes, stats)
+    return LoadOutcome(dimension, stage, new, refresh, expire, changes, stats, cached)
 
 
 def parse_watermark(text: str | None) -> datetime | None:

@@ -77,7 +77,7 @@ def run_schedule(
     for rt in run_times:
         marker = committed(spark, state_dir, spec, rt)
         if marker is not None:
-            dim = spark.read.parquet(marker["path"])
+            dim = spark.read.schema(start_dim.schema).parquet(marker["path"])
             watermark = parse_watermark(marker["watermark_after"])
             trusted = True
             stats.append(marker)
@@ -96,9 +96,7 @@ def run_schedule(
         if before_commit is not None:
             before_commit(rt)
         write_marker(spark, _run_dir(state_dir, spec, rt), info)
-        for df in (outcome.stage, outcome.changes, outcome.new, outcome.refresh, outcome.expire):
-            if df.is_cached:
-                df.unpersist()
+        outcome.release()
         dim = outcome.dimension
         watermark = parse_watermark(info["watermark_after"]) or watermark
         trusted = True
