@@ -8,11 +8,12 @@ hot employer key go through :func:`skew_safe_left_join`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.operators.joins import skew_safe_left_join
 from dimforge.operators.scd import current_rows
+from dimforge.operators.sequences import HAS_PREV, with_previous
 from dimforge.sources.tables import read_dimension
 from dimforge.specs import CLIENTS, EMPLOYEES, WATERMARK_FLOOR
 
@@ -214,17 +215,14 @@ def hidden_type2_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status changes between consecutive versions of each client, ordered by load
-    stamp, then closed before open, then expiry, then id."""
-    dim = read_dimension(spark, data_dir, CLIENTS).where(F.col("clientid").isNotNull())
-    w = Window.partitionBy("clientid").orderBy(
-        F.col("loaddate").asc_nulls_first(), F.col("currentflag").asc_nulls_first(),
-        F.col("expdate").asc_nulls_first(), F.col("id").asc_nulls_first(),
+    stamp, then closed before open, then expiry, then id (NULLs first)."""
+    dim = read_dimension(spark, data_dir, CLIENTS).select(
+        "clientid", "client_status", "loaddate", "currentflag", "expdate", "id"
     )
-    pairs = dim.select("clientid", F.lag("client_status").over(w).alias("from_status"), F.col("client_status").alias("to_status"),
-                       F.row_number().over(w).alias("_rn"))
+    p = with_previous(dim, "clientid", ["loaddate", "currentflag", "expdate", "id"], ["client_status"])
     return (
-        pairs.where((F.col("_rn") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
-        .groupBy("from_status", "to_status")
+        p.where(F.col(HAS_PREV) & ~F.col("prev_client_status").eqNullSafe(F.col("client_status")))
+        .groupBy(F.col("prev_client_status").alias("from_status"), F.col("client_status").alias("to_status"))
         .agg(F.count("*").alias("transitions"))
     )
 

@@ -8,7 +8,7 @@ each record once (:func:`distinct_records`). Per-key reductions use aggregates
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import (
@@ -25,6 +25,7 @@ from dimforge.functions.columns import (
 from dimforge.functions.runtime import RunTime
 from dimforge.operators.joins import member_flag, skew_safe_left_join
 from dimforge.operators.records import distinct_records, incremental_batch, latest_per_key
+from dimforge.operators.sequences import HAS_PREV, with_previous
 from dimforge.plans.load import high_watermark
 from dimforge.sources.tables import (
     ensure_utc,
@@ -242,8 +243,7 @@ def resolvable_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- record histories -------------------------------------------------------------------
 
-def _ordered(recs: DataFrame, key: str) -> Window:
-    return Window.partitionBy(key).orderBy(F.col(EMITTED_AT), F.col(VISIBLE_AT), F.col(RECORD_ID))
+ORDER = [EMITTED_AT, VISIBLE_AT, RECORD_ID]
 
 
 def _history(spark, data_dir, spec: DimensionSpec) -> DataFrame:
@@ -251,33 +251,25 @@ def _history(spark, data_dir, spec: DimensionSpec) -> DataFrame:
 
 
 def employee_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = _history(spark, data_dir, EMPLOYEES)
-    w = _ordered(recs, "clientemployeeid")
-    pairs = recs.select(
-        "clientemployeeid",
-        F.lag("clientid").over(w).alias("from_clientid"),
-        F.col("clientid").alias("to_clientid"),
+    recs = _history(spark, data_dir, EMPLOYEES).select("clientemployeeid", "clientid", *ORDER)
+    p = with_previous(recs, "clientemployeeid", ORDER, ["clientid"])
+    return p.where(F.col(HAS_PREV) & ~F.col("prev_clientid").eqNullSafe(F.col("clientid"))).select(
+        "clientemployeeid", F.col("prev_clientid").alias("from_clientid"), F.col("clientid").alias("to_clientid"),
         F.col(EMITTED_AT).alias("moved_at"),
-        F.row_number().over(w).alias("_rn"),
     )
-    return pairs.where((F.col("_rn") > 1) & ~F.col("from_clientid").eqNullSafe(F.col("to_clientid"))).drop("_rn")
 
 
 def salary_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = _history(spark, data_dir, EMPLOYEES).withColumn("_salary", decimal_value(F.col("salary_aibyte_transform")))
-    w = _ordered(recs, "clientemployeeid")
-    pairs = recs.select(
-        "clientemployeeid",
-        F.lag("_salary").over(w).alias("old_salary"),
-        F.col("_salary").alias("new_salary"),
-        F.col(EMITTED_AT).alias("changed_at"),
+    recs = _history(spark, data_dir, EMPLOYEES).select(
+        "clientemployeeid", decimal_value(F.col("salary_aibyte_transform")).alias("new_salary"), *ORDER
     )
-    return pairs.where(
+    p = with_previous(recs, "clientemployeeid", ORDER, ["new_salary"]).withColumnRenamed("prev_new_salary", "old_salary")
+    return p.where(
         F.col("old_salary").isNotNull() & F.col("new_salary").isNotNull() & (F.col("old_salary") != F.col("new_salary"))
     ).select(
         "clientemployeeid", "old_salary", "new_salary",
         F.when(F.col("old_salary") != 0, F.col("new_salary") / F.col("old_salary")).alias("ratio"),
-        "changed_at",
+        F.col(EMITTED_AT).alias("changed_at"),
     )
 
 
@@ -285,11 +277,11 @@ def reverted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients whose tracked fields return to an earlier, non-adjacent state. The
     fingerprint merge keys versions by fingerprint, so such a return overwrites the
     old version instead of adding one."""
-    recs = _history(spark, data_dir, CLIENTS).withColumn("hash_column", fingerprint(CLIENTS.tracked, CLIENTS.json_tracked))
-    w = _ordered(recs, "clientid")
-    starts = recs.withColumn("_prev", F.lag("hash_column").over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_column"))
+    recs = _history(spark, data_dir, CLIENTS).select(
+        "clientid", fingerprint(CLIENTS.tracked, CLIENTS.json_tracked).alias("hash_column"), *ORDER
     )
+    p = with_previous(recs, "clientid", ORDER, ["hash_column"])
+    starts = p.where(~F.col(HAS_PREV) | (F.col("prev_hash_column") != F.col("hash_column")))
     return (
         starts.groupBy("clientid", "hash_column")
         .agg(F.count("*").alias("occurrences"), F.min(EMITTED_AT).alias("first_emitted"))
@@ -301,19 +293,17 @@ def tracked_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tracked client field: consecutive record pairs where it changed, all pairs,
     and pairs where it was the only change."""
     recs = _history(spark, data_dir, CLIENTS)
-    w = _ordered(recs, "clientid")
     vals = [
         F.coalesce(rendered(normalized_json(F.col(f)) if f in CLIENTS.json_tracked else F.col(f)), F.lit(""))
         for f in CLIENTS.tracked
     ]
-    cur = recs.select("clientid", EMITTED_AT, VISIBLE_AT, RECORD_ID, *[v.alias(f"_v{i}") for i, v in enumerate(vals)])
-    lagged = cur.select(
-        F.row_number().over(w).alias("_rn"),
-        *[(F.lag(f"_v{i}").over(w) != F.col(f"_v{i}")).alias(f"_c{i}") for i in range(len(vals))],
-    ).where(F.col("_rn") > 1)
-    n_changed = sum(F.col(f"_c{i}").cast("int") for i in range(len(vals)))
+    names = [f"_v{i}" for i in range(len(vals))]
+    cur = recs.select("clientid", *ORDER, *[v.alias(n) for v, n in zip(vals, names)])
+    p = with_previous(cur, "clientid", ORDER, names).where(F.col(HAS_PREV))
+    changed = p.select(*[(F.col(f"prev_{n}") != F.col(n)).alias(f"_c{i}") for i, n in enumerate(names)])
+    n_changed = sum(F.col(f"_c{i}").cast("int") for i in range(len(names)))
     flags = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_c{i}").alias("changed")) for i, f in enumerate(CLIENTS.tracked)])
-    exploded = lagged.select(n_changed.alias("_n"), F.explode(flags).alias("_f"))
+    exploded = changed.select(n_changed.alias("_n"), F.explode(flags).alias("_f"))
     agg = exploded.groupBy(F.col("_f.field").alias("field")).agg(
         F.count_if(F.col("_f.changed")).alias("changes"),
         F.count("*").alias("pairs"),
