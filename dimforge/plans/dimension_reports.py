@@ -135,7 +135,7 @@ def duplicate_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         cur = current_rows(dim).where(F.col(k).isNotNull())
         many = cur.groupBy(k).agg(F.count("*").alias("current_versions")).where(F.col("current_versions") >= 2)
         parts.append(
-            cur.join(many, k).select(
+            skew_safe_left_join(cur, many, k, how="inner").select(
                 F.lit(spec.name).alias("dimension"), F.col(k).alias("business_key"), "id", "hash_column", "loaddate",
                 "current_versions",
             )

@@ -236,9 +236,8 @@ def resolvable_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = _client_first_visible(spark, data_dir).select(
         F.col("clientid").alias("sent_clientid"), F.col("first_client_seen").alias("client_first_visible")
     )
-    return orphans.join(latest, "employeeid").join(firsts, "sent_clientid").select(
-        "id", "employeeid", "sent_clientid", "client_first_visible"
-    )
+    resolved = skew_safe_left_join(orphans.join(latest, "employeeid"), firsts, "sent_clientid", how="inner")
+    return resolved.select("id", "employeeid", "sent_clientid", "client_first_visible")
 
 
 # ---- record histories -------------------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,11 +140,19 @@ def summary_frame(spark: SparkSession, stats: list[dict]) -> DataFrame:
     return df.withColumn("run_time", F.col("run_time").cast("timestamp"))
 
 
+def both_dimensions(fn):
+    """Run ``fn(spec)`` for the client and the employee dimension concurrently: the
+    two are independent (employees look up raw clients), so their Spark jobs can share
+    the cluster. Returns the two results in that order."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        futures = [pool.submit(fn, spec) for spec in (CLIENTS, EMPLOYEES)]
+        return [f.result() for f in futures]
+
+
 def load_change_summary(spark, data_dir, state_dir=None):
     """Per-run counts of the replayed client and employee schedules."""
     state_dir = state_dir or new_work_dir(spark, "daily_summary")
-    _, c = daily_loads(spark, data_dir, CLIENTS, state_dir)
-    _, e = daily_loads(spark, data_dir, EMPLOYEES, state_dir)
+    (_, c), (_, e) = both_dimensions(lambda spec: daily_loads(spark, data_dir, spec, state_dir))
     return summary_frame(spark, c + e)
 
 
@@ -160,8 +169,8 @@ def dimensions_nightly_run(spark, data_dir, run_ts="2024-02-01T00:00:00Z", out_d
     rt = RunTime.of(run_ts)
     out_dir = out_dir or new_work_dir(spark, "nightly")
     rows = []
-    for spec in (CLIENTS, EMPLOYEES):
-        s = dimension_load_job(spark, data_dir, spec, rt, f"{out_dir}/{spec.name}").stats
+    results = both_dimensions(lambda spec: dimension_load_job(spark, data_dir, spec, rt, f"{out_dir}/{spec.name}").stats)
+    for spec, s in zip((CLIENTS, EMPLOYEES), results):
         rows.append((spec.name, s["staged"], s["inserted"], s["refreshed"], s["expired"], s["total_rows"], s["current_rows"]))
     return spark.createDataFrame(
         rows,
