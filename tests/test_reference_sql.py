@@ -10,13 +10,15 @@ import pytest
 from dimforge.plans import (
     change_reports,
     dimension_reports,
+    estimates,
     jobs,
     landing_reports,
 )
+from dimforge.streaming import landing_streams
 from dimforge.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {}
-for module in (jobs, change_reports, dimension_reports, landing_reports):
+for module in (jobs, change_reports, dimension_reports, landing_reports, estimates, landing_streams):
     for name in REFERENCE_SQL:
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
