@@ -13,12 +13,13 @@ from dimforge.plans import (
     estimates,
     jobs,
     landing_reports,
+    schedule,
 )
 from dimforge.streaming import landing_streams
 from dimforge.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {}
-for module in (jobs, change_reports, dimension_reports, landing_reports, estimates, landing_streams):
+for module in (jobs, change_reports, dimension_reports, landing_reports, estimates, landing_streams, schedule):
     for name in REFERENCE_SQL:
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
