@@ -52,15 +52,17 @@ def hot_keys(df: DataFrame, key: str, limits: JoinLimits) -> DataFrame:
 
 
 def skew_safe_left_join(
-    left: DataFrame, right: DataFrame, key: str, limits: JoinLimits = DEFAULT_LIMITS, how: str = "left"
+    left: DataFrame, right: DataFrame, key: str, limits: JoinLimits = DEFAULT_LIMITS, how: str = "left",
+    right_rows: int | None = None,
 ) -> DataFrame:
     """``left.join(right, key, how)`` for ``how`` in left/inner, robust to a hot key.
 
-    The right side is broadcast when its checked size allows; otherwise hot left keys
-    get a deterministic salt and their right rows are replicated once per salt.
+    The right side is broadcast when its checked size (``right_rows`` if already
+    known) allows; otherwise hot left keys get a deterministic salt and their right
+    rows are replicated once per salt.
     """
     order = list(left.columns) + [c for c in right.columns if c not in set(left.columns)]
-    n_right = right.count()
+    n_right = right.count() if right_rows is None else right_rows
     if n_right <= limits.broadcast_rows:
         return left.join(F.broadcast(right), key, how).select(*order)
     hot = hot_keys(left, key, limits).withColumn("_hot", F.lit(True)).cache()

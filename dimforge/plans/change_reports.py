@@ -51,10 +51,13 @@ def type1_change_columns(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN)
     """For one load's refreshes, how many actually changed each untracked column."""
     rt = RunTime.of(run_ts)
     stage = build_stage_frame(spark, data_dir, CLIENTS, run_ts).cache()
+    n_stage = stage.count()
     dim = read_dimension(spark, data_dir, CLIENTS)
-    versions = touched_versions(stage, dim, CLIENTS, stage.count())
+    versions = touched_versions(stage, dim, CLIENTS, n_stage)
     r = refreshes(stage, versions, CLIENTS, rt)
-    old = dim.select("id", *[F.col(c).alias(f"_old_{c}") for c in TYPE1_COLUMNS])
+    # Refreshes are at most one per staged key, so they join the stored rows they
+    # refresh through the (already cut down) touched versions, not the whole dimension.
+    old = versions.select("id", *[F.col(c).alias(f"_old_{c}") for c in TYPE1_COLUMNS])
     j = r.join(old, "id")
     stats = j.agg(
         F.count("*").alias("refreshes"),

@@ -145,7 +145,7 @@ def run_load(
     publishes only after the checks pass.
     """
     from dimforge.operators.contracts import ContractViolation
-    from dimforge.plans.stage import build_stage, parent_keys
+    from dimforge.plans.stage import build_stage, employer_index
     from pyspark.sql import Observation
 
     ensure_utc(spark)
@@ -154,7 +154,7 @@ def run_load(
     first = dim is None
     wm = None if first else (watermark if watermark is not None else high_watermark(dim))
     if records is not None:
-        parents = parent_keys(clients_landing, rt) if spec.lookup_parent else None
+        parents = employer_index(clients_landing) if spec.lookup_parent else None
         stage_df = build_stage(records, spec, rt, parents, extra, lim)
     else:
         stage_df = stage_for_run(landing, spec, rt, wm, clients_landing, extra, lim)

@@ -70,7 +70,10 @@ def run_schedule(
     dimension is fully validated by the first run; later runs trust the dimension
     their predecessor validated and only check the new rows' keys.
     """
+    from dimforge.plans.stage import employer_index
+
     ensure_utc(spark)
+    parents = employer_index(clients_landing) if spec.lookup_parent else None
     dim = start_dim
     watermark = None
     trusted = False
@@ -89,7 +92,7 @@ def run_schedule(
         records = select_records(rt, watermark) if select_records else None
         opts = LoadOptions(options.merge_on, options.write_changesets, trusted, options.limits)
         outcome = run_load(
-            spark, spec, landing, dim, rt, attempt, clients_landing, opts, watermark=watermark, records=records
+            spark, spec, landing, dim, rt, attempt, parents, opts, watermark=watermark, records=records
         )
         info = dict(outcome.stats)
         info["path"] = f"{attempt}/dimension"
@@ -102,6 +105,8 @@ def run_schedule(
         watermark = parse_watermark(info["watermark_after"]) or watermark
         trusted = True
         stats.append(info)
+    if parents is not None and parents is not clients_landing:
+        parents.release()
     return dim, stats
 
 

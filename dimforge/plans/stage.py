@@ -2,12 +2,13 @@
 
 Batch selection and deduplication happen before the projection, and the projection
 is a single ``select`` of built-in expressions, so the whole stage is one scan with
-pushed filters, one aggregate (latest record per key) and, for employees, one lookup
-join against the distinct employer keys.
+pushed filters, one aggregate (latest record per key) and, for employees, one join
+against the employer index (when each employer key first became visible).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.columns import fingerprint, json_member, local_time, version_id
 from dimforge.functions.runtime import RunTime
-from dimforge.operators.joins import DEFAULT_LIMITS, JoinLimits, member_flag
+from dimforge.operators.joins import DEFAULT_LIMITS, JoinLimits, skew_safe_left_join
 from dimforge.operators.records import incremental_batch, latest_per_key
 from dimforge.specs import RECORD_ID, VISIBLE_AT, DimensionSpec
 
@@ -57,18 +58,43 @@ def dedup_batch(batch: DataFrame, spec: DimensionSpec) -> DataFrame:
     return latest_per_key(batch, spec.landing_key, keep_null_keys=True)
 
 
-def parent_keys(clients_landing: DataFrame, rt: RunTime) -> DataFrame:
-    """Employer keys visible at ``T`` (no watermark), one row per key."""
-    return clients_landing.where(F.col(VISIBLE_AT) <= rt.instant_col()).select("clientid").where(
-        F.col("clientid").isNotNull()
-    ).distinct()
+@dataclass
+class EmployerIndex:
+    """When each employer key first became visible, one row per key.
+
+    An employee's employer resolves at run ``T`` exactly when that time is at or
+    before ``T``, so a schedule builds the index once and every run joins it, instead
+    of rescanning the client landing table per run. ``rows`` is its checked size."""
+
+    frame: DataFrame
+    rows: int
+
+    @classmethod
+    def build(cls, clients_landing: DataFrame) -> "EmployerIndex":
+        frame = (
+            clients_landing.where(F.col("clientid").isNotNull())
+            .groupBy("clientid")
+            .agg(F.min(VISIBLE_AT).alias("_employer_visible"))
+            .cache()
+        )
+        return cls(frame, frame.count())
+
+    def release(self) -> None:
+        self.frame.unpersist()
+
+
+def resolve_employer(rows: DataFrame, index: EmployerIndex, rt: RunTime, limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Add the employer key when it had landed by ``T``, else NULL; never multiplies rows."""
+    joined = skew_safe_left_join(rows, index.frame, "clientid", limits, right_rows=index.rows)
+    resolved = F.when(F.col("_employer_visible") <= rt.instant_col(), F.col("clientid"))
+    return joined.withColumn(PARENT_KEY, resolved).drop("_employer_visible")
 
 
 def build_stage(
     records: DataFrame,
     spec: DimensionSpec,
     rt: RunTime,
-    parents: DataFrame | None = None,
+    parents: "EmployerIndex | None" = None,
     extra: dict[str, Column] | None = None,
     limits: JoinLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
@@ -76,8 +102,8 @@ def build_stage(
     rows = dedup_batch(records, spec)
     if spec.lookup_parent:
         if parents is None:
-            raise ValueError(f"{spec.name} stage needs the employer keys")
-        rows = member_flag(rows, "clientid", parents, PARENT_KEY, limits)
+            raise ValueError(f"{spec.name} stage needs the employer index")
+        rows = resolve_employer(rows, parents, rt, limits)
     return rows.select(*stage_columns(spec, rt, extra))
 
 
@@ -86,10 +112,17 @@ def stage_for_run(
     spec: DimensionSpec,
     rt: RunTime,
     watermark: datetime | None,
-    clients_landing: DataFrame | None = None,
+    clients_landing: "DataFrame | EmployerIndex | None" = None,
     extra: dict[str, Column] | None = None,
     limits: JoinLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """The stage of an incremental (``watermark`` set) or first (``None``) run at ``T``."""
-    parents = parent_keys(clients_landing, rt) if spec.lookup_parent else None
+    parents = employer_index(clients_landing) if spec.lookup_parent else None
     return build_stage(batch_records(landing, spec, rt, watermark), spec, rt, parents, extra, limits)
+
+
+def employer_index(clients) -> "EmployerIndex | None":
+    """An :class:`EmployerIndex` from raw client rows, or the index itself if given."""
+    if clients is None or isinstance(clients, EmployerIndex):
+        return clients
+    return EmployerIndex.build(clients)
