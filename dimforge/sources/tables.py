@@ -83,6 +83,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def write_marker(spark: SparkSession, unit_dir: str, payload: dict) -> None:
     """Commit a unit: write a small JSON marker under ``unit_dir`` with the Hadoop
     file system API (no Spark job), then rename it into place. Each attempt writes

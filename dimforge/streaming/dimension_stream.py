@@ -26,6 +26,7 @@ from dimforge.plans.load import LoadOptions
 from dimforge.plans.schedule import SCHEDULE_FIRST, SCHEDULE_LAST, run_schedule
 from dimforge.sources.tables import (
     ensure_utc,
+    is_folder,
     new_work_dir,
     read_dimension,
     read_table,
@@ -37,12 +38,18 @@ from dimforge.specs import CLIENTS, EMPLOYEES, VISIBLE_AT, DimensionSpec
 
 
 def landing_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landing table of ``data_dir`` read as a file stream (new files are new input)."""
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """A landing table of ``data_dir`` read as a file stream: new files are new input.
+
+    ``<table>.parquet`` may be a folder that the ingestion tool keeps appending files
+    to, or a single file (then its folder is watched for that file name)."""
+    path = table_path(data_dir, table)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
 class DimensionStream:

@@ -52,3 +52,24 @@ def test_headcount_stream_equals_batch(spark, data_root):
         F.max("_airbyte_normalized_at").alias("last_seen"),
     )
     assert _rows(client_headcount_stream(spark, data_dir)) == _rows(want)
+
+
+def test_hourly_volume_restart_with_new_files_equals_batch(spark, data_root, tmp_tables):
+    from dimforge.streaming.landing_streams import landing_hourly_volume_stream
+
+    data_dir = f"{data_root}/sf0.001"
+    out_dir = new_work_dir(spark, "hourly")
+    for name, table in (("client", CLIENTS), ("employee", EMPLOYEES)):
+        rows = read_landing(spark, data_dir, table)
+        cut = "2023-06-01T00:00:00Z"
+        rows.where(F.col("_airbyte_normalized_at") <= F.lit(cut).cast("timestamp")).coalesce(1).write.parquet(
+            f"{tmp_tables}/{table.landing_table}.parquet")
+    first = landing_hourly_volume_stream(spark, tmp_tables, out_dir)
+    for table in (CLIENTS, EMPLOYEES):
+        rows = read_landing(spark, data_dir, table)
+        rows.where(F.col("_airbyte_normalized_at") > F.lit("2023-06-01T00:00:00Z").cast("timestamp")).coalesce(1) \
+            .write.mode("append").parquet(f"{tmp_tables}/{table.landing_table}.parquet")
+    final = landing_hourly_volume_stream(spark, tmp_tables, out_dir)
+    whole = landing_hourly_volume_stream(spark, data_dir)
+    assert first.count() < final.count()
+    assert _rows(final) == _rows(whole)
