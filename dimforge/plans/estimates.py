@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import decimal_value
-from dimforge.operators.records import distinct_records, latest_per_key
+from dimforge.operators.records import latest_per_key
 from dimforge.sources.tables import ensure_utc, read_landing
 from dimforge.specs import CLIENTS, EMITTED_AT, EMPLOYEES, RECORD_ID
 
@@ -58,7 +58,9 @@ def approx_daily_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary quartiles and 90th percentile per salary type over each employee's
     latest record (unreadable or missing salaries left out)."""
-    recs = distinct_records(read_landing(spark, data_dir, EMPLOYEES))
+    recs = read_landing(spark, data_dir, EMPLOYEES).select(
+        "clientemployeeid", "salarytype", "salary_aibyte_transform", EMITTED_AT, "_airbyte_normalized_at", RECORD_ID
+    )
     latest = latest_per_key(recs, "clientemployeeid").select(
         "salarytype", decimal_value(F.col("salary_aibyte_transform")).alias("salary")
     ).where(F.col("salary").isNotNull())

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import json_member
-from dimforge.operators.records import distinct_records, latest_per_key
+from dimforge.operators.records import latest_per_key
 from dimforge.sources.tables import read_landing
-from dimforge.specs import CLIENTS
+from dimforge.specs import CLIENTS, EMITTED_AT, RECORD_ID, VISIBLE_AT
 
 # Encoded categorical features. Status (case and spacing normalised) carries most of
 # the signal; adding plan, industry or region one-hots overfits the smaller tables.
@@ -27,7 +27,9 @@ REGULARIZATION = 0.01
 
 
 def suspension_examples(landing: DataFrame) -> DataFrame:
-    latest = latest_per_key(distinct_records(landing), "clientid").where(F.col("suspended").isNotNull())
+    used = ["clientid", "suspended", "status", "clienttype", "planid", "salaryadvanceaccesslevel", "industrytype",
+            "address", "hasgroupwallet", "numofemployees", EMITTED_AT, VISIBLE_AT, RECORD_ID]
+    latest = latest_per_key(landing.select(*used), "clientid").where(F.col("suspended").isNotNull())
     return latest.select(
         "clientid",
         F.col("suspended").alias("label"),
