@@ -84,7 +84,6 @@ def change_sets(
     """New versions, refreshes and expirations of one batch, all from one pairing pass."""
     k = spec.dim_key
     pairs = version_pairs(stage, dim, spec, stage_rows, limits).cache()
-    n_pairs = pairs.count()
     same = F.col("hash_column") == F.col("_s_hash_column")
     differs = F.col("hash_column") != F.col("_s_hash_column")
     newer = F.col("_s_loaddate") > F.col("loaddate")
@@ -92,8 +91,9 @@ def change_sets(
     staged = {c: F.col(f"_s_{c}") for c in stage.columns}
     have = set(dim.columns)
 
-    seen = pairs.select(F.col(f"_s_{k}").alias(k))
-    seen = F.broadcast(seen) if n_pairs <= limits.broadcast_rows else seen.distinct()
+    # Keys with a stored version: a subset of the staged keys, so bounded by the stage.
+    seen = pairs.select(F.col(f"_s_{k}").alias(k)).distinct()
+    seen = F.broadcast(seen) if stage_rows <= limits.broadcast_rows else seen
     unseen = stage.join(seen, k, "left_anti").select(*stage.columns)
     changed = pairs.where(current & differs).select(*[staged[c].alias(c) for c in stage.columns])
     new = unseen.unionByName(changed)
