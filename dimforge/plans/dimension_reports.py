@@ -31,6 +31,11 @@ def current_versions(spark: SparkSession, data_dir: str, dimension: str = "clien
     return current_rows(read_dimension(spark, data_dir, spec))
 
 
+def current_employee_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open versions of the employee dimension, all 19 columns unchanged."""
+    return current_versions(spark, data_dir, "employee")
+
+
 def dimension_high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest load stamp of each dimension over all versions; the floor when empty."""
     parts = [
@@ -242,27 +247,34 @@ def employee_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_safe_left_join(emp, cli, "clientid")
 
 
-def dimension_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-10-01T00:00:00Z") -> DataFrame:
-    """Each client's stored attributes as they stood at a past instant.
+def versions_as_of(dim: DataFrame, key: str, as_of: str) -> DataFrame:
+    """Per key, the stored version in effect at ``as_of``.
 
     The version table keeps no valid-from column (``loaddate`` is the last write), so
-    a version counts as in effect at ``as_of`` when it was last written at or before
-    it (local time) and not closed by then; per key the latest such version wins.
-    Keys with no version in effect are left out.
-    """
+    a version counts as in effect when it was last written at or before ``as_of``
+    (local time) and not closed by then; per key the latest such version wins (an
+    aggregate, so a key with many versions is combined map-side). Keys with no
+    version in effect are left out."""
     from dimforge.functions.runtime import RunTime, ntz_literal
 
     rt = RunTime.of(as_of)
-    dim = read_dimension(spark, data_dir, CLIENTS).where(F.col("clientid").isNotNull())
-    live = dim.where(
+    live = dim.where(F.col(key).isNotNull()).where(
         (F.col("loaddate") <= ntz_literal(rt.load_local))
         & (F.col("expdate").isNull() | (F.col("expdate") > rt.instant_col()))
     )
-    cols = [c for c in dim.columns if c != "clientid"]
-    best = live.groupBy("clientid").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("loaddate", "id")).alias("_v")
-    )
-    return best.select("clientid", F.lit(rt.iso).cast("timestamp").alias("as_of"), *[F.col(f"_v.{c}").alias(c) for c in cols])
+    cols = [c for c in dim.columns if c != key]
+    best = live.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("loaddate", "id")).alias("_v"))
+    return best.select(key, F.lit(rt.iso).cast("timestamp").alias("as_of"), *[F.col(f"_v.{c}").alias(c) for c in cols])
+
+
+def dimension_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-10-01T00:00:00Z") -> DataFrame:
+    """Each client's stored attributes as they stood at a past instant."""
+    return versions_as_of(read_dimension(spark, data_dir, CLIENTS), "clientid", as_of)
+
+
+def employee_dimension_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-10-01T00:00:00Z") -> DataFrame:
+    """Each employee's stored version, employer included, as it stood at a past instant."""
+    return versions_as_of(read_dimension(spark, data_dir, EMPLOYEES), "employeeid", as_of)
 
 
 def _contract_check(spark: SparkSession, data_dir: str, spec) -> DataFrame:

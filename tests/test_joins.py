@@ -37,3 +37,17 @@ def test_member_flag_never_multiplies_rows(spark):
         out = member_flag(left, "key", keys, "found", limits)
         assert out.count() == left.count()
         assert out.where(F.col("found").isNotNull()).count() == left.where("key in ('hot', 'k2')").count()
+
+
+def test_load_without_broadcasts_equals_default(spark, data_root):
+    """A whole employee load with every broadcast disabled and the hot employer salted
+    gives the same dimension as the default plan."""
+    from dimforge.plans.jobs import dimension_load_job
+    from dimforge.plans.load import LoadOptions
+    from dimforge.specs import EMPLOYEES
+
+    data_dir = f"{data_root}/sf0.01"
+    tight = LoadOptions(limits=JoinLimits(broadcast_rows=0, broadcast_wide_rows=0, hot_rows=20, salts=4))
+    default = dimension_load_job(spark, data_dir, EMPLOYEES).dimension
+    salted = dimension_load_job(spark, data_dir, EMPLOYEES, options=tight).dimension
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, default.collect()), key=repr)
