@@ -36,3 +36,34 @@ def test_each_run_keeps_one_current_version_per_new_key(spark, data_root):
     assert final.count() == stats[-1]["total_rows"]
     assert final.where("currentflag").count() == stats[-1]["current_rows"]
     assert final.select("id").distinct().count() == final.count()
+
+
+@pytest.mark.parametrize("spec,name", [(CLIENTS, "clients_dimension_load"), (EMPLOYEES, "employees_dimension_load")])
+def test_schedule_matches_reference_sql_replay(spark, data_root, spec, name):
+    """Replaying the single-load reference SQL in DuckDB, each run reading the previous
+    result as the dimension, gives the same dimension as the Spark schedule."""
+    import duckdb
+
+    from dimforge.plans.reference_sql import REFERENCE_SQL
+
+    data_dir = f"{data_root}/sf0.01"
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("client_landing", "employee_landing", "client_dimension", "employee_dimension"):
+        con.execute(f"CREATE TABLE src_{t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM src_{t}")
+    days = ["2024-01-02", "2024-01-03", "2024-01-04"]
+    for i, day in enumerate(days):
+        con.execute(f"CREATE TABLE run_{i} AS " + REFERENCE_SQL[name].replace("2024-02-01", day))
+        con.execute(f"CREATE OR REPLACE VIEW {spec.table} AS SELECT * FROM run_{i}")
+    want = sorted((tuple(_norm(v) for v in r) for r in con.sql(f"SELECT * FROM run_{len(days) - 1}").fetchall()), key=repr)
+    got, _ = daily_loads(spark, data_dir, spec, first=f"{days[0]}T00:00:00Z", last=f"{days[-1]}T00:00:00Z")
+    assert sorted((tuple(_norm(v) for v in r) for r in got.collect()), key=repr) == want
+
+
+def _norm(v):
+    import datetime
+
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
