@@ -66,10 +66,12 @@ def skew_safe_left_join(
     if n_right <= limits.broadcast_rows:
         return left.join(F.broadcast(right), key, how).select(*order)
     hot = hot_keys(left, key, limits).withColumn("_hot", F.lit(True)).cache()
-    if hot.count() == 0:
+    n_hot = hot.count()
+    if n_hot == 0:
         hot.unpersist()
         return left.join(right, key, how).select(*order)
-    hot_b = F.broadcast(hot)
+    # At most rows / hot_rows keys qualify; broadcast the list only within the limit.
+    hot_b = F.broadcast(hot) if n_hot <= limits.broadcast_rows else hot
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(limits.salts))
     left_s = left.join(hot_b, key, "left").withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
     salts = F.sequence(F.lit(0), F.lit(limits.salts - 1))
