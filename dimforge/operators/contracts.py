@@ -72,16 +72,3 @@ def enforce_contract(df: DataFrame, contract: T.StructType, key: str = "id") ->
     out = enforce_schema(df, contract)
     enforce_keys(out, key)
     return out
-
-
-def enforce_keys_incremental(kept: DataFrame, batch: DataFrame, batch_rows: int, broadcast_rows: int, key: str = "id") -> None:
-    """Key check of ``kept ∪ batch`` when ``kept`` is already known to be valid: only
-    batch keys can be NULL, repeat within the batch or collide with kept rows. The
-    large side is streamed against the (checked-size) batch keys, not shuffled."""
-    enforce_keys(batch, key)
-    bk = batch.select(key)
-    if batch_rows <= broadcast_rows:
-        bk = F.broadcast(bk)
-    clash = kept.join(bk, key, "left_semi").limit(1).collect()
-    if clash:
-        raise ContractViolation(f"{key} {clash[0][key]!r} of a new row already exists")

@@ -33,12 +33,6 @@ class JoinLimits:
 DEFAULT_LIMITS = JoinLimits()
 
 
-def broadcast_if_small(df: DataFrame, limits: JoinLimits = DEFAULT_LIMITS, rows: int | None = None) -> DataFrame:
-    """Hint a broadcast when ``df`` (or a known upper bound ``rows``) is within the limit."""
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= limits.broadcast_rows else df
-
-
 def hot_keys(df: DataFrame, key: str, limits: JoinLimits) -> DataFrame:
     """Keys holding more than ``hot_rows`` rows; map-side combined, so cheap even when
     one key is a large share of the table. At most ``rows / hot_rows`` keys."""

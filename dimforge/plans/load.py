@@ -69,11 +69,6 @@ def high_watermark(dim: DataFrame | None) -> datetime:
     return value if value is not None else floor
 
 
-def watermark_frame(dim: DataFrame) -> DataFrame:
-    """The watermark as a one-row frame (kept in Spark)."""
-    return dim.agg(F.coalesce(F.max("loaddate"), F.lit(WATERMARK_FLOOR).cast("timestamp_ntz")).alias("watermark"))
-
-
 def evolved_contract(spec: DimensionSpec, stage: DataFrame) -> T.StructType:
     """The spec's contract plus any extra staged columns, in that order."""
     base = spec.contract

@@ -32,12 +32,6 @@ from dimforge.specs import CLIENTS, EMPLOYEES, DimensionSpec
 SCHEDULE_FIRST = "2024-01-02T00:00:00Z"
 SCHEDULE_LAST = "2024-04-01T00:00:00Z"
 
-SUMMARY_SCHEMA = (
-    "dimension string, run_time timestamp, staged bigint, inserted bigint, refreshed bigint, "
-    "expired bigint, current_rows bigint"
-)
-
-
 def _run_dir(state_dir: str, spec: DimensionSpec, rt: RunTime) -> str:
     return f"{state_dir}/{spec.name}/run={rt.tag}"
 
