@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import compression, language, line_quality, mixing, sharding, tokens, toxicity
+from dimforge.llm import (
+    compression,
+    language,
+    line_quality,
+    mixing,
+    near_duplicates,
+    neighbours,
+    sharding,
+    surrogates,
+    tokens,
+    toxicity,
+)
 from dimforge.llm.sampling import fold
 
 
@@ -90,3 +101,18 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sharding.balanced_shards(spark, rows, ["doc_id"], "size", 40).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of shingles and its group of near duplicates."""
+    return near_duplicates.near_duplicate_groups(spark, table(spark, sf_dir, "documents"))
+
+
+def document_surrogates(spark: SparkSession, sf_dir: str, key: str = "corpus") -> DataFrame:
+    """Each document's text with surrogates for personal data; pass a secret ``key`` of your own."""
+    return surrogates.replace_personal_data(spark, table(spark, sf_dir, "documents").select("doc_id", "text"), key)
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th vector."""
+    return neighbours.nearest_neighbours(spark, table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
