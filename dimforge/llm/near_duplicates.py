@@ -74,26 +74,46 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def document_sets(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``n_shingles``, ``set_id`` (equal for equal sets, null without words), the hash-ordered
-    ``prefix`` of each text and how many of its shingles others must ``need`` to have."""
+    """Add ``n_shingles`` and ``set_id`` (equal for equal sets, null without words) of each text."""
 
     def prepare():
         def measure(block: TextBlock) -> list:
-            sizes, ids, prefixes, needs = [], [], [], []
-            for found in shingle_sets(block):
-                n = len(found)
-                sizes.append(n)
-                key = mix64(np.array([found.sum() + np.uint64(n)])) ^ np.bitwise_xor.reduce(found) if n else None
-                ids.append(int(key.view(np.int64)[0]) if n else None)
-                prefixes.append(found[: n - least_overlap(n) + max(1, int(EXTRA * n))].view(np.int64))
-                needs.append(max(1, int(EXTRA * least_overlap(n))))
-            ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-            return [sizes, ids, pa.ListArray.from_arrays(ends, np.concatenate(prefixes)), needs]
+            found = shingle_sets(block)
+            return [list(map(len, found)), [set_id(x) if len(x) else None for x in found]]
+
+        return measure
+
+    return with_text_columns(docs, "n_shingles long, set_id long", prepare, text_col, keep)
+
+
+def set_id(shingles: np.ndarray) -> int:
+    key = mix64(np.array([shingles.sum() + np.uint64(len(shingles))])) ^ np.bitwise_xor.reduce(shingles)
+    return int(key.view(np.int64)[0])
+
+
+def hash_prefixes(docs: DataFrame) -> DataFrame:
+    """One row per ``shingle`` of each text's prefix in hash order, with its ``set_id``.
+
+    The prefix is longer than the shortest one by a share of the set, so that linked sets have
+    several shingles in common there: that share of what the smaller one must overlap.
+    """
+
+    def prepare():
+        def measure(block: TextBlock) -> list:
+            found = shingle_sets(block)
+            ids = [set_id(x) if len(x) else None for x in found]
+            found = [x[: len(x) - least_overlap(len(x)) + max(1, int(EXTRA * len(x)))] for x in found]
+            return [ids, list_column(found)]
 
         return measure
 
-    fields = "n_shingles long, set_id long, prefix array<long>, need int"
-    return with_text_columns(docs, fields, prepare, text_col, keep)
+    prefixes = with_text_columns(docs, "set_id long, prefix array<long>", prepare, keep=[])
+    return prefixes.select("set_id", F.explode("prefix").alias("shingle"))
+
+
+def list_column(parts: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(parts).view(np.int64))
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
@@ -101,9 +121,7 @@ def full_sets(docs: DataFrame) -> DataFrame:
 
     def prepare():
         def measure(block: TextBlock) -> list:
-            found = shingle_sets(block)
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            return [pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64))]
+            return [list_column(shingle_sets(block))]
 
         return measure
 
@@ -231,24 +249,27 @@ def components_of_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     measured = write_and_reload(spark, document_sets(keyed, keep=["doc_id", "text_key"]), f"{base}/sets")
 
-    shingles = measured.select(F.explode("prefix").alias("shingle"))
-    common = small(shingles.groupBy("shingle").count().where("count > 1").select("shingle"))
-    rows = measured.withColumn("row", F.monotonically_increasing_id())
-    entries = rows.select("row", "set_id", "text_key", "doc_id", "need", F.explode("prefix").alias("shingle"))
-    hits = entries.join(common, "shingle", "left_semi").groupBy("row").agg(
-        F.count("*").alias("hits"), *[F.first(c).alias(c) for c in ("need", "set_id", "text_key", "doc_id")]
-    )
-    chosen = hits.where("hits >= need").groupBy("set_id").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
+    # Documents that share enough of their prefix with any others. Copies count as others here.
+    prefixes = hash_prefixes(docs)
+    common = prefixes.groupBy("shingle").count().where("count > 1").select("shingle")
+    common = write_and_reload(spark, common, f"{base}/common")
+    hits = prefixes.join(small(common), "shingle", "left_semi").groupBy("set_id").agg(F.count("*").alias("hits"))
+    classes = measured.where("set_id is not null").groupBy("set_id").agg(
+        F.count("*").alias("copies"), F.first("n_shingles").alias("n"), F.min(F.struct("text_key", "doc_id")).alias("one"))
+    need = F.greatest(F.lit(1), F.floor(EXTRA * F.ceil(F.col("n") * PERCENT / 100)))
+    chosen = classes.join(hits, "set_id").where(F.col("hits") >= need * F.col("copies"))
     chosen = write_and_reload(
         spark, chosen.select("set_id", "one.text_key", F.col("one.doc_id").alias("_id")), f"{base}/chosen"
     )
     picked = keyed.join(small(chosen), "text_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
-    sets = write_and_reload(spark, full_sets(picked).dropDuplicates(["set_id"]), f"{base}/full")
+    sets = write_and_reload(spark, full_sets(picked), f"{base}/full")
 
     entries = sets.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     frequency = entries.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
+    frequency = write_and_reload(spark, frequency, f"{base}/frequency")
+    # A row that repeats id and text is here twice, hence the set.
     shared = entries.join(small(frequency), "shingle").groupBy("set_id").agg(
-        F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("shared")
+        F.first("n").alias("n"), F.sort_array(F.collect_set(F.struct("df", "shingle"))).alias("shared")
     )
     postings = write_and_reload(spark, with_prefix_length(shared), f"{base}/postings")
     components = similar_sets(spark, postings, sets, base)
