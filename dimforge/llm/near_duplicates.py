@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.texts import TextBlock, mix64, with_text_columns
@@ -36,7 +36,7 @@ PERCENT = 75
 EXTRA = 0.1  # by how much of its set a document lengthens its prefix in the first step
 LONGEST = 16  # largest number of shared shingles that the second step asks for
 PAIRS_PER_ENTRY = 4  # posting lists that make no more pairs than this are compared in full at once
-BROADCAST_ROWS = 4_000_000  # rows of one or two integers that are sent to every executor
+BROADCAST_ROWS = 500_000  # rows of one or two integers that are sent to every executor
 
 
 def shingle_sets(block: TextBlock) -> list[np.ndarray]:
@@ -92,7 +92,10 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def hash_prefixes(docs: DataFrame) -> DataFrame:
-    """One row per ``shingle`` of each text's prefix in hash order, with its ``set_id``.
+    """One row per ``shingle`` of each text's prefix in hash order, with the ``set_key`` of its set.
+
+    Both are shortened to make the shuffle smaller. Should different ones meet, a document may
+    seem to have more in common with others than it has, never less.
 
     The prefix is longer than the shortest one by a share of the set, so that linked sets have
     several shingles in common there: that share of what the smaller one must overlap.
@@ -108,7 +111,12 @@ def hash_prefixes(docs: DataFrame) -> DataFrame:
         return measure
 
     prefixes = with_text_columns(docs, "set_id long, prefix array<long>", prepare, keep=[])
-    return prefixes.select("set_id", F.explode("prefix").alias("shingle"))
+    return prefixes.select(short(F.col("set_id"), 40).alias("set_key"), F.explode("prefix").alias("shingle")).withColumn(
+        "shingle", short(F.col("shingle"), 48))
+
+
+def short(key: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(key, 64 - bits)
 
 
 def list_column(parts: list[np.ndarray]) -> pa.Array:
@@ -253,18 +261,19 @@ def components_of_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     prefixes = hash_prefixes(docs)
     common = prefixes.groupBy("shingle").count().where("count > 1").select("shingle")
     common = write_and_reload(spark, common, f"{base}/common")
-    hits = prefixes.join(small(common), "shingle", "left_semi").groupBy("set_id").agg(F.count("*").alias("hits"))
+    hits = prefixes.join(small(common), "shingle", "left_semi").groupBy("set_key").agg(F.count("*").alias("hits"))
     classes = measured.where("set_id is not null").groupBy("set_id").agg(
         F.count("*").alias("copies"), F.first("n_shingles").alias("n"), F.min(F.struct("text_key", "doc_id")).alias("one"))
     need = F.greatest(F.lit(1), F.floor(EXTRA * F.ceil(F.col("n") * PERCENT / 100)))
-    chosen = classes.join(hits, "set_id").where(F.col("hits") >= need * F.col("copies"))
+    chosen = classes.withColumn("set_key", short(F.col("set_id"), 40)).join(hits, "set_key").where(F.col("hits") >= need * F.col("copies"))
     chosen = write_and_reload(
         spark, chosen.select("set_id", "one.text_key", F.col("one.doc_id").alias("_id")), f"{base}/chosen"
     )
     picked = keyed.join(small(chosen), "text_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
     sets = write_and_reload(spark, full_sets(picked), f"{base}/full")
 
-    entries = sets.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    entries = sets.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")).withColumn(
+        "shingle", short(F.col("shingle"), 48))
     frequency = entries.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     frequency = write_and_reload(spark, frequency, f"{base}/frequency")
     # A row that repeats id and text is here twice, hence the set.
