@@ -36,7 +36,7 @@ PERCENT = 75
 EXTRA = 0.1  # by how much of its set a document lengthens its prefix in the first step
 LONGEST = 16  # largest number of shared shingles that the second step asks for
 PAIRS_PER_ENTRY = 4  # posting lists that make no more pairs than this are compared in full at once
-BROADCAST_ROWS = 500_000  # rows of one or two integers that are sent to every executor
+BROADCAST_ROWS = 200_000  # rows of one or two integers that are sent to every executor
 
 
 def shingle_sets(block: TextBlock) -> list[np.ndarray]:
@@ -137,7 +137,9 @@ def full_sets(docs: DataFrame) -> DataFrame:
 
 
 def with_prefix_length(postings: DataFrame) -> DataFrame:
-    """Choose each set's prefix; returns ``set_id``, ``need`` and one row per ``shingle`` of it.
+    """Choose each set's prefix; returns ``set_id``, ``need``, ``n``, ``s`` and the prefix as ``shingles``.
+
+    ``s`` counts the shingles of the set that other sets have too; it overlaps with none by more.
 
     ``postings`` has one row per set: its size ``n`` and ``shared``, the shingles that other sets
     have too, as (df, shingle) from rare to frequent. Shingles of no other set come before them
@@ -150,11 +152,11 @@ def with_prefix_length(postings: DataFrame) -> DataFrame:
             ids, sizes, shared = batch.columns
             df, shingles = (shared.values.field(i).to_numpy() for i in (0, 1))
             at = shared.offsets.to_numpy()
-            out_ids, needs, lengths, parts = [], [], [], []
+            rows, parts = [], []
             for i, (key, n) in enumerate(zip(ids.to_pylist(), sizes.to_pylist())):
                 a, b = at[i], at[i + 1]
                 must = least_overlap(n)
-                first = n - must + 1 - (n - (b - a))  # shared shingles in the shortest prefix
+                first = b - a - must + 1  # shared shingles in the shortest prefix
                 if first < 1:
                     continue
                 reads = np.cumsum(df[a:b])
@@ -162,17 +164,20 @@ def with_prefix_length(postings: DataFrame) -> DataFrame:
                 entries = reads[np.minimum(first + asked - 2, b - a - 1)]
                 best = int(np.argmin(entries + entries / asked * np.sqrt(n)))
                 parts.append(shingles[a: a + first + best])
-                out_ids.append(key)
-                needs.append(best + 1)
-                lengths.append(len(parts[-1]))
+                rows.append((key, best + 1, n, b - a))
             if parts:
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(np.array(out_ids, np.int64), lengths)),
-                    pa.array(np.repeat(np.array(needs, np.int32), lengths)),
-                    pa.array(np.concatenate(parts)),
-                ], names=["set_id", "need", "shingle"])
+                    *(pa.array(column, t) for column, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.int32()))),
+                    list_column(parts),
+                ], names=["set_id", "need", "n", "s", "shingles"])
+
+    return postings.select("set_id", "n", "shared").mapInArrow(
+        run, "set_id long, need int, n int, s int, shingles array<long>")
+
 
-    return postings.select("set_id", "n", "shared").mapInArrow(run, "set_id long, need int, shingle long")
+def can_link(n: Column, s: Column, other_n: Column, other_s: Column) -> Column:
+    """Whether two sets can overlap enough, given their sizes and what others share of them."""
+    return (100 + PERCENT) * F.least(s, other_s) >= PERCENT * (n + other_n)
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -205,39 +210,44 @@ def pairs_across(lists: DataFrame) -> int:
 def similar_sets(spark: SparkSession, postings: DataFrame, sets: DataFrame, base: str) -> DataFrame | None:
     """Components (node, component) of the sets that link; None if no two do."""
     links, components, turn, before = None, None, 0, math.inf
+    entries = postings.agg(F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()[0]
     while True:
         turn += 1
         if components is None:
             placed = postings.withColumn("component", F.col("set_id"))
         else:
-            placed = postings.join(small(components.withColumnRenamed("node", "set_id")), "set_id", "left")
+            placed = postings.join(small(components), F.col("set_id") == F.col("node"), "left").drop("node")
             placed = placed.withColumn("component", F.coalesce("component", "set_id"))
+        placed = placed.withColumn("shingle", F.explode("shingles")).drop("shingles")
         # The leader of a list is drawn anew each time. Lists within one component are done with.
-        drawn = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "need", "component")
+        drawn = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "need", "n", "s", "component")
         lists = placed.groupBy("shingle").agg(
             F.min(drawn).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"),
         ).where("low < high")
         open_lists = placed.join(small(lists.select("shingle", "leader")), "shingle")
         open_lists = write_and_reload(spark, open_lists, f"{base}/open-{turn}")
         ahead = pairs_across(open_lists)
-        if ahead <= PAIRS_PER_ENTRY * postings.count() or 2 * ahead > before:
+        if ahead <= PAIRS_PER_ENTRY * entries or 2 * ahead > before:
             break
         before = ahead
         pairs = (
             open_lists.where(F.col("component") != F.col("leader.component"))
+            .where(can_link(F.col("n"), F.col("s"), F.col("leader.n"), F.col("leader.s")))
             .groupBy(F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b"))
             .agg(F.count("*").alias("shared"), F.min(F.least("need", "leader.need")).alias("least"))
+            .where("shared >= least")
         )
         found = write_and_reload(spark, linked(pairs.select("a", "b"), sets), f"{base}/leaders-{turn}")
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
         components = connected_components(spark, links)
-    rest = open_lists.select("shingle", "set_id", "need", "component")
-    other = rest.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "need", "component")])
+    rest = open_lists.select("shingle", "set_id", "need", "n", "s", "component")
+    other = rest.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "need", "n", "s", "component")])
     pairs = (
         rest.join(other, "shingle")
         .where((F.col("set_id") < F.col("set_id_b")) & (F.col("component") != F.col("component_b")))
+        .where(can_link(F.col("n"), F.col("s"), F.col("n_b"), F.col("s_b")))
         .groupBy(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
         .agg(F.count("*").alias("shared"), F.min(F.least("need", "need_b")).alias("least"))
         .where("shared >= least")
