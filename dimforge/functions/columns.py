@@ -12,7 +12,7 @@ FINGERPRINT_SEPARATOR = "::"
 
 # ISO-8601 date-time accepted in landing time texts: date, 'T' or space, time,
 # optional fraction, optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
 # Decimal salary text: optional sign, digits, optional fraction.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"

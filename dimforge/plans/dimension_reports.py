@@ -8,13 +8,13 @@ hot employer key go through :func:`skew_safe_left_join`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators.joins import skew_safe_left_join
 from dimforge.operators.scd import current_rows
 from dimforge.operators.sequences import HAS_PREV, with_previous
-from dimforge.sources.tables import read_dimension
+from dimforge.sources.tables import ensure_utc, read_dimension
 from dimforge.specs import CLIENTS, EMPLOYEES, WATERMARK_FLOOR
 
 
@@ -247,34 +247,51 @@ def employee_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_safe_left_join(emp, cli, "clientid")
 
 
-def versions_as_of(dim: DataFrame, key: str, as_of: str) -> DataFrame:
-    """Per key, the stored version in effect at ``as_of``.
-
-    The version table keeps no valid-from column (``loaddate`` is the last write), so
-    a version counts as in effect when it was last written at or before ``as_of``
-    (local time) and not closed by then; per key the latest such version wins (an
-    aggregate, so a key with many versions is combined map-side). Keys with no
-    version in effect are left out."""
-    from dimforge.functions.runtime import RunTime, ntz_literal
-
-    rt = RunTime.of(as_of)
-    live = dim.where(F.col(key).isNotNull()).where(
-        (F.col("loaddate") <= ntz_literal(rt.load_local))
-        & (F.col("expdate").isNull() | (F.col("expdate") > rt.instant_col()))
+def versions_as_of(dim: DataFrame, key: str, created_local: str, as_of: str) -> DataFrame:
+    """The versions in effect at an instant, with ``valid_from`` and ``valid_to``.
+
+    Closing and refreshing overwrite ``loaddate``, so periods come from the closings alone: a
+    version ends 3 hours before its ``expdate`` (which is written 3 hours ahead) and begins when
+    the one before it ended, or else when its subject was created. A NULL bound is open. Two
+    versions that are open at once are both returned. A row without a key has no other versions.
+    """
+    from dimforge.functions.runtime import RunTime
+
+    at = RunTime.of(as_of).instant_col()
+    three_hours = F.expr("INTERVAL 3 HOURS")
+    own = F.coalesce(F.col(key), F.concat(F.lit("row "), "id"))
+    end = F.coalesce(F.unix_micros("valid_to"), F.lit(2**62))
+    earlier = Window.partitionBy(own).orderBy(end).rangeBetween(Window.unboundedPreceding, -1)
+    created = F.col(created_local).cast("timestamp") - three_hours
+    dated = dim.withColumn("valid_to", F.col("expdate") - three_hours).withColumn(
+        "valid_from", F.coalesce(F.max("valid_to").over(earlier), created)
+    )
+    return dated.where(
+        (F.col("valid_from").isNull() | (F.col("valid_from") <= at)) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
     )
-    cols = [c for c in dim.columns if c != key]
-    best = live.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("loaddate", "id")).alias("_v"))
-    return best.select(key, F.lit(rt.iso).cast("timestamp").alias("as_of"), *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
-def dimension_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-10-01T00:00:00Z") -> DataFrame:
-    """Each client's stored attributes as they stood at a past instant."""
-    return versions_as_of(read_dimension(spark, data_dir, CLIENTS), "clientid", as_of)
+def dimension_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-07-01T00:00:00Z") -> DataFrame:
+    """Each client's stored attributes as they stood at a past instant.
+
+    Untracked attributes were overwritten in place, so they show their last written value."""
+    ensure_utc(spark)
+    found = versions_as_of(read_dimension(spark, data_dir, CLIENTS), "clientid", "client_createdat_local", as_of)
+    return found.select(
+        "id", "clientid", "valid_from", "valid_to", "hash_column", "clientname_en", "clienttype", "client_status",
+        "industrytype", "address_governorate", "address_city", "numofemployees", "salaryadvanceaccesslevel",
+        "client_createdat_local", "client_modifiedat_local",
+    )
 
 
-def employee_dimension_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-10-01T00:00:00Z") -> DataFrame:
+def employee_dimension_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-07-01T00:00:00Z") -> DataFrame:
     """Each employee's stored version, employer included, as it stood at a past instant."""
-    return versions_as_of(read_dimension(spark, data_dir, EMPLOYEES), "employeeid", as_of)
+    ensure_utc(spark)
+    found = versions_as_of(read_dimension(spark, data_dir, EMPLOYEES), "employeeid", "employee_createdat_local", as_of)
+    return found.select(
+        "id", "employeeid", "valid_from", "valid_to", "hash_column", "clientid", "employee_mobile", "employee_status",
+        "employee_salarytype", "employee_createdat_local", "employee_modifiedat_local", "employee_deletedat_local",
+    )
 
 
 def _contract_check(spark: SparkSession, data_dir: str, spec) -> DataFrame:

@@ -4,9 +4,8 @@ Two employee ids are linked when any of their records share a national id (space
 removed) or a mobile number (digits only, country prefix dropped). Links are kept as
 a bipartite graph of (employee id, identifier) edges rather than all pairs of ids
 sharing an identifier, so one identifier shared by many ids costs one edge per id.
-Components are found by minimum-label propagation over that graph, each round a
-pair of aggregates and joins; labels are written to the checkpoint folder each
-round, so lineage stays short and a lost executor only repeats one round.
+The components of that graph hold the ids of one person each. Tagged identifiers sort
+after all employee ids, so a component is named by its least employee id.
 """
 
 from __future__ import annotations
@@ -15,12 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import digits_only_mobile
-from dimforge.operators.joins import skew_safe_left_join
-from dimforge.sources.tables import new_work_dir, read_landing, write_and_reload
+from dimforge.operators.graph import connected_components
+from dimforge.sources.tables import read_landing
 from dimforge.specs import EMPLOYEES
 
-MAX_ROUNDS = 100
-
 
 def identity_edges(employees: DataFrame) -> DataFrame:
     """Distinct (employee id, identifier) edges; identifiers are tagged by kind."""
@@ -34,34 +31,13 @@ def identity_edges(employees: DataFrame) -> DataFrame:
     return nat.unionByName(mob).distinct()
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
-    """Label each node (column ``clientemployeeid``) with the least node id reachable
-    through shared tokens. ``edges`` holds (clientemployeeid, token)."""
-    edges = write_and_reload(spark, edges, f"{work_dir}/edges")
-    labels = write_and_reload(
-        spark, nodes.select("clientemployeeid", F.col("clientemployeeid").alias("label")), f"{work_dir}/labels_0"
-    )
-    for i in range(1, MAX_ROUNDS + 1):
-        token_min = edges.join(labels, "clientemployeeid").groupBy("token").agg(F.min("label").alias("tlabel"))
-        proposed = skew_safe_left_join(edges, token_min, "token", how="inner").groupBy("clientemployeeid").agg(
-            F.min("tlabel").alias("plabel")
-        )
-        nxt = labels.join(proposed, "clientemployeeid", "left").select(
-            "clientemployeeid", F.least("label", F.coalesce("plabel", "label")).alias("label"),
-            (F.coalesce(F.col("plabel"), F.col("label")) < F.col("label")).alias("_moved"),
-        )
-        nxt = write_and_reload(spark, nxt, f"{work_dir}/labels_{i}")
-        moved = nxt.where("_moved").limit(1).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-
-
 def employee_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    work_dir = new_work_dir(spark, "identity")
+    """Every employee id with the least id of its component and the component's size."""
     emp = read_landing(spark, data_dir, EMPLOYEES).select("clientemployeeid", "nationalid", "mobilenumber")
     nodes = emp.select("clientemployeeid").where(F.col("clientemployeeid").isNotNull()).distinct()
-    labels = connected_components(spark, nodes, identity_edges(emp), work_dir)
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("clientemployeeid", F.col("label").alias("component"), "size")
+    found = connected_components(spark, identity_edges(emp), "clientemployeeid", "token")
+    labels = nodes.join(found, F.col("clientemployeeid") == F.col("node"), "left").select(
+        "clientemployeeid", F.coalesce("component", "clientemployeeid").alias("component")
+    )
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select("clientemployeeid", "component", "size")

@@ -397,7 +397,8 @@ def batch_duplicate_keys(spark: SparkSession, data_dir: str, run_ts=INCREMENTAL_
 # ---- validation ---------------------------------------------------------------------------
 
 def _json_object_ok(c) -> F.Column:
-    return F.try_parse_json(c).isNotNull() & F.ltrim(c).startswith("{")
+    """Keys exist only for a valid JSON object; repeated members and outer white space are fine."""
+    return F.json_object_keys(c).isNotNull()
 
 
 def _time_ok(c) -> F.Column:

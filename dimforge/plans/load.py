@@ -21,7 +21,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,6 +175,8 @@ def run_load(
         sets = change_sets(stage, dim, spec, rt, n_stage, lim)
         new, refresh, expire = sets.new, sets.refresh, sets.expire
         cached.append(sets.pairs)
+        if options.merge_on == "id":
+            new = with_separate_ids(new)
         if write:
             new = write_and_reload(spark, new, f"{out_dir}/new_versions")
             refresh = write_and_reload(spark, refresh, f"{out_dir}/refreshes")
@@ -233,6 +235,18 @@ def run_load(
     return LoadOutcome(dimension, stage, new, refresh, expire, changes, stats, cached)
 
 
+def with_separate_ids(new: DataFrame) -> DataFrame:
+    """Give every copy of a new version an id of its own.
+
+    A staged record that replaces several current versions is there once for each. The first
+    copy keeps its id; the id of a later one is derived from it, so that reruns agree.
+    """
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    apart = new.withColumn("_copy", copy)
+    later = F.md5(F.concat_ws("|", "id", F.col("_copy").cast("string")))
+    return apart.withColumn("id", F.when(F.col("_copy") > 1, later).otherwise(F.col("id"))).drop("_copy")
+
+
 def parse_watermark(text: str | None) -> datetime | None:
     if not text:
         return None

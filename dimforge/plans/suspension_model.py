@@ -8,10 +8,9 @@ regression), so they scale with the landing table. Clients whose id ends in 0, 1
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +61,18 @@ def client_suspension_model(spark: SparkSession, data_dir: str) -> DataFrame:
     lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=REGULARIZATION, maxIter=100)
     train = filled.where(~held_out(filled)).withColumn("y", F.col("label").cast("double"))
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
-    test = filled.where(held_out(filled)).withColumn("y", F.col("label").cast("double"))
-    scored = model.transform(test)
-    return scored.select("clientid", "label", vector_to_array("probability")[1].alias("score"))
+    return filled.where(held_out(filled)).select("clientid", "label", suspension_score(model).alias("score"))
+
+
+def suspension_score(model: PipelineModel) -> F.Column:
+    """The fitted model as a column expression, so that scoring needs no model objects."""
+    weights = model.stages[-1].coefficients.toArray().tolist()
+    total = F.lit(float(model.stages[-1].intercept))
+    for i, name in enumerate(CATEGORICAL):
+        labels = model.stages[i].labels
+        own, weights = weights[: len(labels) + 1], weights[len(labels) + 1:]  # the last is for unknown values
+        known = F.create_map(*[F.lit(x) for pair in zip(labels, own) for x in pair])
+        total = total + F.coalesce(F.try_element_at(known, F.col(name)), F.lit(own[-1]))
+    for name, weight in zip(("groupwallet", "log_employees", "employees_missing"), weights, strict=True):
+        total = total + F.lit(weight) * F.col(name)
+    return 1 / (1 + F.exp(-total))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,11 +131,13 @@ class DimensionStream:
             .start()
         )
 
-    def run(self, stream: DataFrame) -> DataFrame:
-        """Consume everything available, then load the remaining days up to ``through``."""
+    def run(self, stream: DataFrame, input_complete: bool = False) -> DataFrame:
+        """Consume everything available and load the days that the input has passed.
+
+        Later days wait for their records, unless the caller knows that no more will come."""
         q = self.start(stream)
         q.awaitTermination()
-        return self.advance(complete_only=False)
+        return self.advance(complete_only=not input_complete)
 
 
 class StreamInterrupted(RuntimeError):
@@ -150,9 +153,11 @@ def dimension_stream(
     before_commit=None,
     first=SCHEDULE_FIRST,
     last=SCHEDULE_LAST,
+    input_complete: bool = False,
 ) -> DimensionStream:
     """Run (or resume, given the same ``state_dir``) the dimension stream of ``spec``
-    for the daily batches ending ``first`` to ``last``."""
+    for the daily batches ending ``first`` to ``last``. Days after the latest record are
+    loaded only if ``input_complete`` says that no records for them can still arrive."""
     ensure_utc(spark)
     state_dir = state_dir or new_work_dir(spark, f"{spec.name}_stream")
     clients_landing = read_table(spark, data_dir, CLIENTS.landing_table) if spec.lookup_parent else None
@@ -161,36 +166,37 @@ def dimension_stream(
         spark, spec, read_dimension(spark, data_dir, spec), state_dir, source.schema, clients_landing,
         first=first, last=last, before_commit=before_commit, through=through,
     )
-    ds.run(source)
+    ds.run(source, input_complete)
     return ds
 
 
 def clients_dimension_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimension_stream(spark, data_dir, CLIENTS).dimension
+    return dimension_stream(spark, data_dir, CLIENTS, input_complete=True).dimension
 
 
 def employees_dimension_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimension_stream(spark, data_dir, EMPLOYEES).dimension
+    return dimension_stream(spark, data_dir, EMPLOYEES, input_complete=True).dimension
 
 
 def clients_stream_restart(
     spark: SparkSession, data_dir: str, stop_after="2024-02-15T00:00:00Z", first=SCHEDULE_FIRST, last=SCHEDULE_LAST
 ) -> DataFrame:
-    """Stop the client stream after the day ending ``stop_after``, restart it from its
-    checkpoint and state, interrupt it once more while the next day is being written
-    (its output written, its commit not), and restart again to the end. The final
-    dimension equals an uninterrupted run: the partly written day is redone, and no
-    day is skipped or applied twice."""
+    """Interrupt the client stream while the day ending ``stop_after`` is being written (its
+    output written, its commit not), restart it from its checkpoint and state up to that day,
+    and restart it once more to the end. The final dimension equals an uninterrupted run: the
+    partly written day is redone, and no day is skipped or applied twice."""
     state_dir = new_work_dir(spark, "client_stream_restart")
-    dimension_stream(spark, data_dir, CLIENTS, state_dir, through=stop_after, first=first, last=last)
-    interrupt_at = RunTime.of(stop_after).instant + timedelta(days=1)
+    interrupt_at = RunTime.of(stop_after).instant
 
     def interrupt(rt: RunTime):
         if rt.instant == interrupt_at:
             raise StreamInterrupted(rt.iso)
 
+    days = {"first": first, "last": last, "input_complete": True}
     try:
-        dimension_stream(spark, data_dir, CLIENTS, state_dir, before_commit=interrupt, first=first, last=last)
-    except StreamInterrupted:
-        pass
-    return dimension_stream(spark, data_dir, CLIENTS, state_dir, first=first, last=last).dimension
+        dimension_stream(spark, data_dir, CLIENTS, state_dir, before_commit=interrupt, **days)
+    except (StreamInterrupted, StreamingQueryException) as stopped:
+        if StreamInterrupted.__name__ not in f"{type(stopped).__name__} {stopped}":
+            raise
+    dimension_stream(spark, data_dir, CLIENTS, state_dir, through=stop_after, **days)
+    return dimension_stream(spark, data_dir, CLIENTS, state_dir, **days).dimension

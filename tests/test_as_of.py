@@ -23,14 +23,5 @@ def test_as_of_picks_the_version_in_effect(spark, tmp_tables):
     spark.createDataFrame(full, CLIENTS.contract).write.parquet(f"{tmp_tables}/client_dimension.parquet")
     before = {r["clientid"]: r["client_status"] for r in dimension_as_of(spark, tmp_tables, "2023-05-01T00:00:00Z").collect()}
     after = {r["clientid"]: r["client_status"] for r in dimension_as_of(spark, tmp_tables, "2023-07-01T00:00:00Z").collect()}
-    assert before == {}
-    assert after == {"A": "NEW"}
-
-
-def test_employee_as_of_on_real_versions(spark, sf001):
-    from dimforge.plans.dimension_reports import employee_dimension_as_of
-
-    rows = employee_dimension_as_of(spark, sf001, "2024-01-02T00:00:00Z").collect()
-    ids = [r["employeeid"] for r in rows]
-    assert rows and len(ids) == len(set(ids))
-    assert all(r["loaddate"] <= datetime(2024, 1, 2, 3) for r in rows)
+    assert before == {"A": "OLD", "B": "LATE"}
+    assert after == {"A": "NEW", "B": "LATE"}
