@@ -12,6 +12,8 @@ Everything runs as SQL functions. Only entities are shuffled, never texts withou
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 
+# Every entity holds a digit or one of these; looking for them first spares most texts the patterns.
+CLUES = "@ password passwd secret token api_key Mr Ms Miss Frau Madame Mme Señor Sr Herr Monsieur госпо г-".split()
+
 # Common given and family names to draw from, by script and gender.
 NAMES = {
     ("latin", "female"): "Alice Clara Diana Elena Fiona Greta Helen Irene Julia Karen Laura Maria Nora Olivia Paula Rosa Sofia Teresa Vera Wilma",
@@ -161,7 +166,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text_c
     text = F.col(text_col)
     docs = docs.drop(count_col) if count_col else docs
     counted = [count_col] if count_col else []
-    private = F.coalesce(text.rlike(ANY), F.lit(False))
+    clue = functools.reduce(lambda found, c: found | text.contains(c), CLUES, text.rlike("[0-9]"))
+    private = F.coalesce(clue & text.rlike(ANY), F.lit(False))
     touched = docs.where(private).withColumn("_key", F.md5(text.cast("binary")))
     base = new_work_dir(spark, "personal-data")
     found = touched.select("_key", F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("entities")).dropDuplicates(["_key"])
