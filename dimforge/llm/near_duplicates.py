@@ -180,8 +180,8 @@ def can_link(n: Column, s: Column, other_n: Column, other_s: Column) -> Column:
     return (100 + PERCENT) * F.least(s, other_s) >= PERCENT * (n + other_n)
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def linked(spark: SparkSession, pairs: DataFrame, sets: DataFrame, base: str) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough. Only sets of some pair are shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,9 +195,13 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * both >= PERCENT * (len(u) + len(v) - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = write_and_reload(spark, pairs, f"{base}-pairs")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = sets.join(small(met), "set_id", "left_semi")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+    compared = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+    return write_and_reload(spark, compared, base)
 
 
 def pairs_across(lists: DataFrame) -> int:
@@ -237,7 +241,7 @@ def similar_sets(spark: SparkSession, postings: DataFrame, sets: DataFrame, base
             .agg(F.count("*").alias("shared"), F.min(F.least("need", "leader.need")).alias("least"))
             .where("shared >= least")
         )
-        found = write_and_reload(spark, linked(pairs.select("a", "b"), sets), f"{base}/leaders-{turn}")
+        found = linked(spark, pairs.select("a", "b"), sets, f"{base}/leaders-{turn}")
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
@@ -252,7 +256,7 @@ def similar_sets(spark: SparkSession, postings: DataFrame, sets: DataFrame, base
         .agg(F.count("*").alias("shared"), F.min(F.least("need", "need_b")).alias("least"))
         .where("shared >= least")
     )
-    found = write_and_reload(spark, linked(pairs.select("a", "b"), sets), f"{base}/rest")
+    found = linked(spark, pairs.select("a", "b"), sets, f"{base}/rest")
     if found.isEmpty():
         return components
     return connected_components(spark, found if links is None else links.unionByName(found))
