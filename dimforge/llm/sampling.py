@@ -28,6 +28,10 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, label: str, per_class:
         .agg(F.min(label).alias(label))
         .withColumn("_order", F.xxhash64("doc_id"))
     )
+    # A label may hold most rows: all but about twice the sample go before rows of a label meet.
+    sizes = narrow.groupBy(label).agg(F.count("*").alias("_size"))
+    place = (F.col("_order") / F.lit(2.0**64) + 0.5) * F.col("_size")
+    near = narrow.join(F.broadcast(sizes), label).where(place <= 2 * per_class + 100)
     by_hash = Window.partitionBy(label).orderBy("_order", "doc_id")
-    chosen = narrow.withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= per_class)
+    chosen = near.withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= per_class)
     return texts.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", label)), "doc_id")
