@@ -53,7 +53,7 @@ def skew_safe_left_join(
 
     The right side is broadcast when its checked size (``right_rows`` if already
     known) allows; otherwise hot left keys get a deterministic salt and their right
-    rows are replicated once per salt.
+    rows are replicated once per salt. Null keys match nothing and are salted, too.
     """
     order = list(left.columns) + [c for c in right.columns if c not in set(left.columns)]
     n_right = right.count() if right_rows is None else right_rows
@@ -61,13 +61,13 @@ def skew_safe_left_join(
         return left.join(F.broadcast(right), key, how).select(*order)
     hot = hot_keys(left, key, limits).withColumn("_hot", F.lit(True)).cache()
     n_hot = hot.count()
-    if n_hot == 0:
+    if n_hot == 0 and (how == "inner" or left.where(F.col(key).isNull()).count() <= limits.hot_rows):
         hot.unpersist()
         return left.join(right, key, how).select(*order)
     # At most rows / hot_rows keys qualify; broadcast the list only within the limit.
     hot_b = F.broadcast(hot) if n_hot <= limits.broadcast_rows else hot
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(limits.salts))
-    left_s = left.join(hot_b, key, "left").withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
+    left_s = left.join(hot_b, key, "left").withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(), salt).otherwise(F.lit(0)))
     salts = F.sequence(F.lit(0), F.lit(limits.salts - 1))
     right_s = right.join(hot_b, key, "left").withColumn(
         "_salt", F.explode(F.when(F.col("_hot"), salts).otherwise(F.array(F.lit(0))))

@@ -106,7 +106,7 @@ def employee_client_lookup(spark: SparkSession, data_dir: str, run_ts=LOOKUP_RUN
     """Each visible employee record with its employer resolved among visible client
     records; repeated client records never repeat an employee row."""
     rt = RunTime.of(run_ts)
-    emp = _records(spark, data_dir, EMPLOYEES).where(F.col(VISIBLE_AT) <= rt.instant_col())
+    emp = distinct_records(read_landing(spark, data_dir, EMPLOYEES).where(F.col(VISIBLE_AT) <= rt.instant_col()))
     clients = read_landing(spark, data_dir, CLIENTS).where(F.col(VISIBLE_AT) <= rt.instant_col()).select("clientid")
     j = member_flag(emp.select(RECORD_ID, "clientemployeeid", "clientid"), "clientid", clients, "resolved_clientid")
     return j.select(RECORD_ID, "clientemployeeid", F.col("clientid").alias("sent_clientid"), "resolved_clientid")

@@ -30,6 +30,16 @@ def test_salted_inner_join_equals_plain_join(spark):
     assert got == want
 
 
+def test_null_keys_are_spread_and_kept(spark):
+    left = spark.range(400).select(F.col("id").alias("n"), F.when(F.col("id") % 4 == 0, "k").alias("key"))
+    right = spark.createDataFrame([("k", 1), (None, 2)], "key string, w int")
+    tight = JoinLimits(broadcast_rows=0, hot_rows=200, salts=5)
+    joined = skew_safe_left_join(left, right, "key", tight)
+    assert "_salt" in joined._jdf.queryExecution().analyzed().toString()
+    got = sorted(map(tuple, joined.collect()))
+    assert got == [(n, None if n % 4 else "k", None if n % 4 else 1) for n in range(400)]
+
+
 def test_member_flag_never_multiplies_rows(spark):
     left = _left(spark)
     keys = spark.createDataFrame([("hot",), ("hot",), ("k2",)], "key string")
