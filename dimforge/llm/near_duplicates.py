@@ -9,7 +9,8 @@ The join uses this twice, and loses no link:
    shingles with any other. This takes a fraction of all shingles and no pairs.
 2. Among the rest, from rare to frequent shingles. Each document chooses its ``l`` by the
    estimated cost of its candidates: a longer prefix is read in more posting lists, but lets
-   fewer pairs through, since a pair must then share the smaller ``l`` of both.
+   fewer pairs through, since a pair must then share the smaller ``l`` of both. The places of
+   shared shingles in both sets rule out most other pairs before any set is compared.
 
 Groups of copies must not produce all their pairs. In each posting list, documents are first
 compared with one leader only, and connected ones become a component. Only shingles that
@@ -36,6 +37,7 @@ PERCENT = 75
 EXTRA = 0.1  # by how much of its set a document lengthens its prefix in the first step
 LONGEST = 16  # largest number of shared shingles that the second step asks for
 PAIRS_PER_ENTRY = 4  # posting lists that make no more pairs than this are compared in full at once
+CHANCE = 0.1  # by how much chance may outweigh the shared part of a set when a further leader is drawn
 BROADCAST_ROWS = 200_000  # rows of one or two integers that are sent to every executor
 
 
@@ -175,9 +177,15 @@ def with_prefix_length(postings: DataFrame) -> DataFrame:
         run, "set_id long, need int, n int, s int, shingles array<long>")
 
 
-def can_link(n: Column, s: Column, other_n: Column, other_s: Column) -> Column:
-    """Whether two sets can overlap enough, given their sizes and what others share of them."""
-    return (100 + PERCENT) * F.least(s, other_s) >= PERCENT * (n + other_n)
+def early_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
+    """Whether a shingle that two sets share can be one of the first that a link needs.
+
+    ``a`` and ``b`` hold each set's size ``n``, the ``need`` of its prefix, and the place ``at`` of
+    the shingle in the set, from rare to frequent. Linked sets share ``k`` shingles or more, which
+    their sizes give. After the first ``l`` of these, ``k - l`` must still follow in both sets.
+    """
+    k = F.ceil(PERCENT * (a["n"] + b["n"]) / (100 + PERCENT))
+    return F.greatest(a["at"] - a["n"], b["at"] - b["n"]) < F.least(a["need"], b["need"]) - k
 
 
 def linked(spark: SparkSession, pairs: DataFrame, sets: DataFrame, base: str) -> DataFrame:
@@ -214,6 +222,7 @@ def pairs_across(lists: DataFrame) -> int:
 def similar_sets(spark: SparkSession, postings: DataFrame, sets: DataFrame, base: str) -> DataFrame | None:
     """Components (node, component) of the sets that link; None if no two do."""
     links, components, turn, before = None, None, 0, math.inf
+    places = ("n", "need", "at")
     entries = postings.agg(F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()[0]
     while True:
         turn += 1
@@ -222,9 +231,14 @@ def similar_sets(spark: SparkSession, postings: DataFrame, sets: DataFrame, base
         else:
             placed = postings.join(small(components), F.col("set_id") == F.col("node"), "left").drop("node")
             placed = placed.withColumn("component", F.coalesce("component", "set_id"))
-        placed = placed.withColumn("shingle", F.explode("shingles")).drop("shingles")
-        # The leader of a list is drawn anew each time. Lists within one component are done with.
-        drawn = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "need", "n", "s", "component")
+        placed = placed.select("set_id", "need", "n", "s", "component", F.posexplode("shingles").alias("at", "shingle"))
+        placed = placed.withColumn("at", F.col("at") + F.col("n") - F.col("s"))
+        # Edited copies of one text are closer to it than to each other. It shares most of its
+        # shingles, so the first leader of a list is the set with the largest shared part. Chance
+        # counts more each time, to try others. Lists within one component are done with.
+        chance = F.pmod(F.xxhash64("set_id", F.lit(turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+        draw = F.lit(CHANCE * (turn - 1)) * chance - F.col("s") / F.col("n")
+        drawn = F.struct(draw.alias("draw"), "set_id", "need", "n", "at", "component")
         lists = placed.groupBy("shingle").agg(
             F.min(drawn).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"),
         ).where("low < high")
@@ -236,7 +250,7 @@ def similar_sets(spark: SparkSession, postings: DataFrame, sets: DataFrame, base
         before = ahead
         pairs = (
             open_lists.where(F.col("component") != F.col("leader.component"))
-            .where(can_link(F.col("n"), F.col("s"), F.col("leader.n"), F.col("leader.s")))
+            .where(early_match({c: F.col(c) for c in places}, {c: F.col(f"leader.{c}") for c in places}))
             .groupBy(F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b"))
             .agg(F.count("*").alias("shared"), F.min(F.least("need", "leader.need")).alias("least"))
             .where("shared >= least")
@@ -246,12 +260,12 @@ def similar_sets(spark: SparkSession, postings: DataFrame, sets: DataFrame, base
             break
         links = found if links is None else links.unionByName(found)
         components = connected_components(spark, links)
-    rest = open_lists.select("shingle", "set_id", "need", "n", "s", "component")
-    other = rest.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "need", "n", "s", "component")])
+    rest = open_lists.select("shingle", "set_id", *places, "component")
+    other = rest.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_id", *places, "component")])
     pairs = (
         rest.join(other, "shingle")
         .where((F.col("set_id") < F.col("set_id_b")) & (F.col("component") != F.col("component_b")))
-        .where(can_link(F.col("n"), F.col("s"), F.col("n_b"), F.col("s_b")))
+        .where(early_match({c: F.col(c) for c in places}, {c: F.col(f"{c}_b") for c in places}))
         .groupBy(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
         .agg(F.count("*").alias("shared"), F.min(F.least("need", "need_b")).alias("least"))
         .where("shared >= least")
