@@ -2,95 +2,44 @@
 
 A window partitioned by the business key sends every record of a key to one task, so
 one key holding a large share of the rows becomes one long task. Here the rows are
-range-partitioned on (key, order), which spreads a hot key over several partitions,
-and each partition is sorted. The previous record is then a shift within the
-partition (vectorised over Arrow batches), except for each partition's first row,
-whose predecessor is the last row of the nearest earlier non-empty partition. Those
-boundary rows, one per partition, are collected and handed to the tasks, so the
-driver holds a list bounded by the partition count, never by the data.
+range-partitioned on (key, order) and written with the number of their range. A window
+per range and key then finds each previous record, except for a key's first record in a
+range: its predecessor is the last record of the range before. Only that one record per
+range is gathered, so what is broadcast depends on the number of ranges alone.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from dimforge.sources.tables import new_work_dir, write_and_reload
 
 PREV = "prev_"
 HAS_PREV = "has_prev"
 
 
-def _sorted_partitions(df: DataFrame, key: str, order: list[str], partitions: int) -> DataFrame:
-    ranged = df.repartitionByRange(partitions, F.col(key), *[F.col(c) for c in order])
-    return ranged.sortWithinPartitions(key, *order).checkpoint(eager=True)
-
-
-def _last_rows(key: str, cols: list[str]):
-    def last(batches):
-        tail = None
-        for pdf in batches:
-            if len(pdf):
-                tail = pdf.iloc[[-1]]
-        if tail is not None:
-            out = tail[[key, *cols]].copy()
-            out.insert(0, "_pid", TaskContext.get().partitionId())
-            yield out
-    return last
-
-
-def _shift(key: str, cols: list[str], carry: dict):
-    def shift(batches):
-        pid = TaskContext.get().partitionId()
-        prev_row = carry.get(pid)
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            keys = pdf[key]
-            prev = pdf[cols].shift(1)
-            has = keys.eq(keys.shift(1))
-            if prev_row is not None and keys.iloc[0] == prev_row[key]:
-                for c in cols:
-                    prev.iloc[0, prev.columns.get_loc(c)] = prev_row[c]
-                has.iloc[0] = True
-            else:
-                has.iloc[0] = False
-            prev = prev.astype(object).where(has, None)
-            out = pdf.copy()
-            for c in cols:
-                out[PREV + c] = prev[c].values
-            out[HAS_PREV] = has.values
-            last = pdf.iloc[-1]
-            prev_row = {key: last[key], **{c: last[c] for c in cols}}
-            yield out
-    return shift
-
-
 def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each of ``cols`` (the values of the previous record of the
     same key by ``order``, NULL on a key's first record) and ``has_prev``.
     Rows with a NULL key are left out."""
     spark = df.sparkSession
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        from dimforge.sources.tables import checkpoint_root
-
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = _sorted_partitions(df.where(F.col(key).isNotNull()), key, order, n)
-    fields = {f.name: f for f in rows.schema.fields}
-    tail_schema = T.StructType([T.StructField("_pid", T.IntegerType())] + [fields[c] for c in [key, *cols]])
-    tails = sorted(rows.mapInPandas(_last_rows(key, cols), tail_schema).collect(), key=lambda r: r["_pid"])
-    carry, prev = {}, None
-    pids = [r["_pid"] for r in tails]
-    for pid in range(n):
-        carry[pid] = prev
-        if pid in pids:
-            prev = tails[pids.index(pid)].asDict()
-    carry = {p: v for p, v in carry.items() if v is not None}
-    out_schema = T.StructType(
-        list(rows.schema.fields)
-        + [T.StructField(PREV + c, fields[c].dataType, True) for c in cols]
-        + [T.StructField(HAS_PREV, T.BooleanType(), False)]
+    ranged = df.where(F.col(key).isNotNull()).repartitionByRange(n, key, *order)
+    rows = write_and_reload(spark, ranged.withColumn("_range", F.spark_partition_id()), new_work_dir(spark, "ranges"))
+
+    values = F.struct(*cols)
+    last = F.max(F.struct(F.col(key).alias("key"), F.struct(*order).alias("place"), values.alias("values")))
+    before = rows.groupBy("_range").agg(last.alias("_last")).select(
+        "_range", F.lag("_last").over(Window.orderBy("_range")).alias("_before")
+    )
+    inside = F.lag(values).over(Window.partitionBy("_range", key).orderBy(*order))
+    carried = F.when(F.col("_before.key") == F.col(key), F.col("_before.values"))
+    found = rows.withColumn("_inside", inside).join(F.broadcast(before), "_range").withColumn(
+        "_previous", F.coalesce("_inside", carried)
+    )
+    return found.select(
+        *df.columns,
+        *[F.col("_previous").getField(c).alias(PREV + c) for c in cols],
+        F.col("_previous").isNotNull().alias(HAS_PREV),
     )
-    return rows.mapInPandas(_shift(key, cols, carry), out_schema)
