@@ -28,7 +28,7 @@ NAME = r"\p{Lu}\p{L}{1,40}+"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}+",
     "access_key": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
-    "secret": r"(?<=(?:password|passwd|secret|token|api_key)(?: = \"|=\"|: \"|=|: ))[A-Za-z0-9_+/-]{8,256}+",
+    "secret": r"(?<=(?:password|passwd|secret|token|api_key)(?: = \"|=\"|: \"|=|: ))(?=[_+/-]*+[A-Za-z0-9])[A-Za-z0-9_+/-]{8,256}+",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![A-Za-z0-9])",
     "phone": r"(?<![\w+.])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![\w])"
              r"|(?<![\w+.])\+[0-9]{1,3}(?:[ .-][0-9]{2,4}){2,5}(?![\w])"
