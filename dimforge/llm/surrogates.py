@@ -21,27 +21,40 @@ from dimforge.sources.tables import new_work_dir, write_and_reload
 
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа|г-жа)"
 MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|господин|г-н)"
-NAME = r"\p{Lu}\p{L}{1,40}+"
+# Hyphens and apostrophes join parts of one name: Anna-Maria, O'Brien, d'Alba.
+NAME = r"(?:[dl]['’]|[ae]l-)?\p{Lu}(?:[\p{L}\p{M}]|['’-]\p{Lu})++"
+BEFORE_NAME = r"(?:(?:van|von|der|den|de|la|las|los|del|di|da|dos|du|le|ter|ten|zu|bin) |\p{Lu}\.[ -]?)"
 
-# Every pattern starts at a sure place and repeats within bounds, so long unbroken text costs
-# no more than other text.
+# Country codes of one and two digits; all others have three.
+COUNTRY = "(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})"
+
+SECRET_WORDS = [form(word) for word in "password passwd secret token api_key api-key apikey secret_key access_key".split()
+                for form in (str.lower, str.upper, str.capitalize)] + ["apiKey", "secretKey", "accessKey"]
+INNER, OUTER = r".~!@#$%^*", r"\p{L}\p{N}_+/=-"
+
+# Every pattern starts at a sure place and never tries long stretches twice, so long unbroken text
+# costs no more than other text.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}+",
     "access_key": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
-    "secret": r"(?<=(?:password|passwd|secret|token|api_key)(?: = \"|=\"|: \"|=|: ))(?=[_+/-]*+[A-Za-z0-9])[A-Za-z0-9_+/-]{8,256}+",
+    # Eight characters or more, a letter or digit among them: a blank line of a form is no secret.
+    "secret": rf"(?<=[:= \"'])(?<=[:=] ?[\"']?)(?<=(?:{'|'.join(SECRET_WORDS)})[\"']? ?[:=] ?[\"']?)"
+              rf"(?=[{INNER}_+/=-]*+[\p{{L}}\p{{N}}])(?=[{INNER}{OUTER}]{{7}}[{INNER}]*+[{OUTER}])(?:[{INNER}]*+[{OUTER}])++",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![A-Za-z0-9])",
-    "phone": r"(?<![\w+.])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![\w])"
-             r"|(?<![\w+.])\+[0-9]{1,3}(?:[ .-][0-9]{2,4}){2,5}(?![\w])"
-             r"|(?<![\w+.-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![\w.-])",
+    "phone": r"(?<![\w+])\+(?:1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}|[0-9]{8,15}|[0-9]{1,3}[ .-][0-9]{6,12}"
+             r"|[0-9]{1,3}(?:[ .-][0-9]{2,9}){2,5}|[0-9]{1,3}[ .-]?\([0-9]{1,5}\)(?:[ .-]?[0-9]{2,9}){1,4})(?!\w)"
+             r"|(?<![\w+.])\([0-9]{2,5}\)[ .-]?(?:[0-9]{3,4}[ .-][0-9]{3,4}|[0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]{7})(?!\w)"
+             r"|(?<![\w+.-])(?:(?:[18][ .-])?[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}[ /-][0-9]{5,8}"
+             r"|0[0-9]{2}[ -][0-9]{4}[ -][0-9]{4}|0[0-9](?:[ .][0-9]{2}){4})(?!\w|[.-]\w)",
     "national_id": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "card": r"(?<![\w-])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![\w-])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?![\w]|\.[0-9])",
-    "person": rf"(?<![\p{{L}}-])(?:{FEMALE}|{MALE})\.? {NAME}(?: {NAME})?(?!\p{{L}})",
+    "person": rf"(?<![\p{{L}}-])(?:{FEMALE}|{MALE})\.? (?:{BEFORE_NAME}|{NAME} ){{0,6}}{NAME}",
 }
 ANY = "|".join(PATTERNS.values())
 
 # Every entity holds a digit or one of these; looking for them first spares most texts the patterns.
-CLUES = "@ password passwd secret token api_key Mr Ms Miss Frau Madame Mme Señor Sr Herr Monsieur госпо г-".split()
+CLUES = ["@", *SECRET_WORDS, *"Mr Ms Miss Frau Madame Mme Señor Sr Herr Monsieur госпо г-".split()]
 
 # Common given and family names to draw from, by script and gender.
 NAMES = {
@@ -79,7 +92,8 @@ def scrambled(entity: Column, digest: Column, keep: int | Column = 0) -> Column:
             F.substr(letters, at, F.lit(1)))
         return (
             F.when(i < keep, c).when(c.between("0", "9"), F.substr(digits, at, F.lit(1)))
-            .when(c.between("a", "z"), letter).when(c.between("A", "Z"), F.upper(F.substr(letters, at, F.lit(1)))).otherwise(c)
+            .when(c.between("a", "z"), letter).when(c.between("A", "Z"), F.upper(F.substr(letters, at, F.lit(1))))
+            .when(c > "\u007f", letter).otherwise(c)
         )
 
     return F.array_join(F.transform(characters(entity), swap), "")
@@ -126,7 +140,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
         F.when(kind == "email", F.concat(scrambled(F.substring_index(entity, "@", 1), digest), host))
         .when(kind == "access_key", scrambled(entity, digest, 4))
         .when(kind == "iban", scrambled(entity, digest, 2))
-        .when(kind == "phone", scrambled(entity, digest, F.length(F.regexp_extract(entity, r"^(\+[0-9]{1,3})", 1))))
+        .when(kind == "phone", scrambled(entity, digest, F.length(F.regexp_extract(entity, rf"^\+{COUNTRY}", 0))))
         .when(kind == "card", with_check_digit(scrambled(entity, digest, 1)))
         .when(kind == "ip", F.concat_ws(".", F.lit("10"), *[(number(digest, i, 2)).cast("string") for i in (1, 3, 5)]))
         .when(kind == "person", name)
