@@ -3,9 +3,10 @@
 A surrogate is drawn from a keyed hash of the entity, so the same entity gets the same
 surrogate in every text (coreference), and nobody without the key can tell which one. It
 keeps the kind and format: separators, digit and letter positions, country codes and valid
-card numbers stay as they are; names keep their title, gender, script and letter case. All
-distinct entities are then checked together: one whose surrogate is taken, or is itself a
-real entity of the corpus, draws again. Different entities thus stay different.
+card numbers stay as they are. People are replaced name by name, keeping title, gender,
+script and letter case, so all mentions of a name agree. All distinct entities and names are
+then checked together: one whose surrogate is taken, or is itself real in the corpus, draws
+again. Different entities thus stay different.
 
 Everything runs as SQL functions. Only entities are shuffled, never texts without any.
 """
@@ -13,6 +14,8 @@ Everything runs as SQL functions. Only entities are shuffled, never texts withou
 from __future__ import annotations
 
 import functools
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,7 @@ from dimforge.sources.tables import new_work_dir, write_and_reload
 
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа|г-жа)"
 MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|господин|г-н)"
+TITLE = rf"^(?:{FEMALE}|{MALE})\.? "
 # Hyphens and apostrophes join parts of one name: Anna-Maria, O'Brien, d'Alba.
 NAME = r"(?:[dl]['’]|[ae]l-)?\p{Lu}(?:[\p{L}\p{M}]|['’-]\p{Lu})++"
 BEFORE_NAME = r"(?:(?:van|von|der|den|de|la|las|los|del|di|da|dos|du|le|ter|ten|zu|bin) |\p{Lu}\.[ -]?)"
@@ -65,17 +69,13 @@ NAMES = {
     ("cyrillic", "male"): "Антон Борис Виктор Григорий Денис Иван Максим Олег Павел Сергей",
     ("cyrillic", "family"): "Бондаренко Власенко Гончаренко Даниленко Ермоленко Захаренко Кравченко Левченко Мельниченко Назаренко Павленко Романенко Савченко Тарасенко Федоренко",
 }
+ALPHABETS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ÀÁÂÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÖØÙÚÛÜÝČĐŁŚŠŽŻ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
 
 
 def number(digest: Column, start: int, length: int = 6) -> Column:
     return F.conv(F.substring(digest, start, length), 16, 10).cast("int")
 
 
-def pick(script: str, kind: str, digest: Column, start: int) -> Column:
-    names = NAMES[script, kind].split()
-    return F.element_at(F.array(*map(F.lit, names)), number(digest, start) % len(names) + 1)
-
-
 def characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
 
@@ -112,87 +112,139 @@ def with_check_digit(card: Column) -> Column:
     return F.concat(head, ((10 - total % 10) % 10).cast("string"))
 
 
-def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The ``attempt``-th surrogate of an entity under a secret ``key``."""
-
-    def keyed(text: Column) -> Column:
-        return F.sha2(F.concat_ws("\u0001", F.lit(key), attempt.cast("string"), text), 256)
+def kind_of(entity: Column) -> Column:
+    return F.coalesce(*[F.when(entity.rlike(f"^(?:{p})$"), k) for k, p in PATTERNS.items() if k not in ("secret", "person")], F.lit("secret"))
 
-    digest = keyed(entity)
-    # A name keeps its title; its words are drawn one by one, so "Mr. Otto Berg" and "Mr. Berg" share a surname.
-    title = F.regexp_extract(entity, r"^(\S+) ", 1)
-    words = F.split(F.substr(entity, F.length(title) + 2), " ")
-    family, given = F.element_at(words, -1), F.when(F.size(words) > 1, F.element_at(words, 1))
-    female, cyrillic = title.rlike(rf"^{FEMALE}\.?$"), family.rlike(r"^\p{IsCyrillic}")
 
-    def named(script: str) -> Column:
-        first = F.when(female, pick(script, "female", keyed(given), 1)).otherwise(pick(script, "male", keyed(given), 1))
-        # Later attempts add a second surname, which makes room for more people than there are names.
-        last = F.concat_ws("-", pick(script, "family", keyed(family), 1), *[
-            F.when(attempt >= n, pick(script, "family", keyed(family), 1 + 7 * n)) for n in (1, 2, 3)])
-        return F.concat_ws(" ", title, F.when(given.isNotNull(), first), last)
-
-    name = F.when(cyrillic, named("cyrillic")).otherwise(named("latin"))
-    name = F.when(family == F.upper(family), F.concat_ws(" ", title, F.upper(F.substr(name, F.length(title) + 2)))).otherwise(name)
-    kind = F.coalesce(*[F.when(entity.rlike(f"^(?:{p})$"), k) for k, p in PATTERNS.items() if k != "secret"], F.lit("secret"))
+def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column:
+    """The ``attempt``-th surrogate of an entity other than a person under a secret ``key``."""
+    digest = F.sha2(F.concat_ws("\u0001", F.lit(key), attempt.cast("string"), entity), 256)
+    keep = (
+        F.when(kind == "access_key", 4).when(kind == "iban", 2).when(kind == "card", 1)
+        .when(kind == "phone", F.length(F.regexp_extract(entity, rf"^\+{COUNTRY}", 0))).otherwise(0)
+    )
+    plain = scrambled(F.when(kind == "email", F.substring_index(entity, "@", 1)).otherwise(entity), digest, keep)
     host = F.concat(F.lit("@"), F.substring(digest, 50, 6), F.lit(".example.com"))
     return (
-        F.when(kind == "email", F.concat(scrambled(F.substring_index(entity, "@", 1), digest), host))
-        .when(kind == "access_key", scrambled(entity, digest, 4))
-        .when(kind == "iban", scrambled(entity, digest, 2))
-        .when(kind == "phone", scrambled(entity, digest, F.length(F.regexp_extract(entity, rf"^\+{COUNTRY}", 0))))
-        .when(kind == "card", with_check_digit(scrambled(entity, digest, 1)))
+        F.when(kind == "email", F.concat(plain, host))
+        .when(kind == "card", with_check_digit(plain))
         .when(kind == "ip", F.concat_ws(".", F.lit("10"), *[(number(digest, i, 2)).cast("string") for i in (1, 3, 5)]))
-        .when(kind == "person", name)
-        .otherwise(scrambled(entity, digest))
+        .otherwise(plain)
     )
 
 
-def distinct_surrogates(spark: SparkSession, entities: DataFrame, key: str) -> DataFrame:
-    """A surrogate for each distinct ``entity``: no two share one, and none is an entity itself."""
+def name_surrogate(word: Column, kind: Column, key: str, attempt: Column) -> Column:
+    """The ``attempt``-th surrogate of one name in small letters; each attempt joins one more name to it."""
+    pool = F.coalesce(*[F.when(kind == " ".join(k), F.array(*map(F.lit, names.lower().split()))) for k, names in NAMES.items()])
+
+    def part(i: Column) -> Column:
+        digest = F.sha2(F.concat_ws("\u0001", F.lit(key), attempt.cast("string"), i.cast("string"), word), 256)
+        return F.element_at(pool, number(digest, 1) % F.size(pool) + 1)
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), attempt), part), "-")
+
+
+def distinct_surrogates(spark: SparkSession, entities: DataFrame, draw: Callable[[Column, Column, Column], Column]) -> DataFrame:
+    """A surrogate for each distinct ``entity`` of a ``kind``: no two share one, and none is an entity itself.
+
+    ``draw`` makes a surrogate from entity, kind and number of the attempt.
+    """
     base = new_work_dir(spark, "surrogates")
-    real = write_and_reload(spark, entities.select("entity").distinct(), f"{base}/entities")
+    real = write_and_reload(spark, entities.select("entity", "kind"), f"{base}/entities")
     drawn = real.withColumn("attempt", F.lit(0))
     turn = 0
     while True:
-        drawn = drawn.select("entity", "attempt", surrogate(F.col("entity"), key, F.col("attempt")).alias("surrogate"))
+        drawn = drawn.withColumn("surrogate", draw(F.col("entity"), F.col("kind"), F.col("attempt")))
         drawn = write_and_reload(spark, drawn, f"{base}/draw-{turn}")
         owners = drawn.groupBy("surrogate").agg(F.min(F.struct("attempt", "entity")).alias("owner"), F.count("*").alias("n"))
         taken = owners.where("n > 1").select("surrogate", F.col("owner.entity").alias("owner"))
-        known = drawn.select("surrogate").distinct().join(real, F.col("surrogate") == F.col("entity"), "left_semi")
+        known = drawn.select("surrogate").distinct().join(real.select("entity"), F.col("surrogate") == F.col("entity"), "left_semi")
         clashes = taken.unionByName(known.withColumn("owner", F.lit(None).cast("string"))).groupBy("surrogate").agg(
             F.min("owner").alias("owner"), F.count_if(F.col("owner").isNull()).alias("real"))
         if clashes.isEmpty():
             return drawn.select("entity", "surrogate")
         again = F.col("real").isNotNull() & ((F.col("real") > 0) | (F.col("entity") != F.col("owner")))
         drawn = drawn.join(clashes, "surrogate", "left").select(
-            "entity", (F.col("attempt") + F.when(again, 1).otherwise(0)).alias("attempt"))
+            "entity", "kind", (F.col("attempt") + F.when(again, 1).otherwise(0)).alias("attempt"))
         turn += 1
 
 
+def names_in(mention: Column) -> Column:
+    """The names in a mention of a person, without title, initials and words such as "von"."""
+    return F.regexp_extract_all(F.regexp_replace(mention, TITLE, ""), F.lit(NAME), F.lit(0))
+
+
+def person_surrogates(spark: SparkSession, mentions: DataFrame, key: str) -> DataFrame:
+    """A surrogate for each distinct ``entity`` that mentions a person.
+
+    Each name of the corpus has one surrogate, whatever stands beside it, so "Mr. Otto Berg",
+    "Mr. Berg" and "Berg" keep a common surname. Letter case does not tell names apart.
+    """
+    title = F.regexp_extract("entity", TITLE, 0)
+    words = mentions.select("entity", title.alias("title"), F.size(names_in(F.col("entity"))).alias("n"),
+                            F.posexplode(names_in(F.col("entity"))).alias("at", "word")).withColumn("name", F.lower("word"))
+    # Most mentions with a title decide whether a name is a family name, and whose given name it is.
+    last, female = F.col("at") == F.col("n") - 1, F.col("title").rlike(rf"^{FEMALE}[. ]")
+    kinds = words.groupBy(F.col("name").alias("entity")).agg(*[
+        F.avg(F.when(F.col("title") != "", is_so.cast("int"))).alias(x) for x, is_so in (("family", last), ("female", female))])
+    script = F.when(F.col("entity").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    role = F.when(F.coalesce("family", F.lit(1)) >= 0.5, "family").when(F.col("female") >= 0.5, "female").otherwise("male")
+    drawn = distinct_surrogates(spark, kinds.select("entity", F.concat_ws(" ", script, role).alias("kind")),
+                                lambda name, kind, attempt: name_surrogate(name, kind, key, attempt))
+    capitals = F.array_join(F.transform(F.split("surrogate", "-"), F.initcap), "-")
+    new = F.when(F.col("word") == F.upper("word"), F.upper("surrogate")).otherwise(capitals)
+    swaps = words.join(drawn.withColumnRenamed("entity", "name"), "name").groupBy("entity").agg(
+        F.sort_array(F.collect_list(F.struct("at", new.alias("new")))).alias("new"))
+    # Initials move on in the alphabet by a secret number of letters, which keeps different ones different.
+    shift = int(hashlib.sha256(key.encode()).hexdigest(), 16)
+    turned = [x[n:] + x[:n] for x in ALPHABETS for n in [1 + shift % (len(x) - 1)]]
+    between = F.transform(F.split(F.regexp_replace("entity", TITLE, ""), NAME, -1),
+                          lambda x: F.translate(x, "".join(ALPHABETS), "".join(turned)))
+    return swaps.select("entity", F.concat(title, woven(between, F.col("new.new"))).alias("surrogate"))
+
+
+def woven(pieces: Column, between: Column) -> Column:
+    """One text from pieces and what stands between them."""
+    return F.concat(
+        F.array_join(F.zip_with(F.slice(pieces, 1, F.size(between)), between, lambda a, b: F.concat(a, b)), ""),
+        F.element_at(pieces, -1),
+    )
+
+
 def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text_col: str = "text",
                           count_col: str | None = "n_entities") -> DataFrame:
     """Replace every detected entity in each whole text; ``count_col`` says how many (None: no column).
 
-    Rows, their other columns and all text between entities stay as they are. A null text stays
-    null. A column named ``count_col`` is replaced.
+    Names of people whom a text mentions with a title are replaced in all of that text. Rows, their
+    other columns and all text between entities stay as they are. A null text stays null. A column
+    named ``count_col`` is replaced.
     """
     text = F.col(text_col)
     docs = docs.drop(count_col) if count_col else docs
     counted = [count_col] if count_col else []
     clue = functools.reduce(lambda found, c: found | text.contains(c), CLUES, text.rlike("[0-9]"))
     private = F.coalesce(clue & text.rlike(ANY), F.lit(False))
-    touched = docs.where(private).withColumn("_key", F.md5(text.cast("binary")))
+    titled = F.regexp_extract_all(text, F.lit(PATTERNS["person"]), F.lit(0))
+    names = F.array_distinct(F.flatten(F.transform(titled, names_in)))
+    names = F.array_union(names, F.transform(names, F.upper))
+    one = F.concat(F.lit("(?:"), F.array_join("_names", "|"), F.lit(r")(?![\p{L}\p{M}\p{N}_]|['’-]\p{Lu})"))
+    pattern = F.when(F.size("_names") == 0, ANY).otherwise(
+        F.concat(F.lit(ANY + r"|(?<![\p{L}\p{M}\p{N}_@.'’-])"), one, F.lit("(?: "), one, F.lit(")*+")))
+    touched = docs.where(private).withColumn("_key", F.md5(text.cast("binary"))).withColumn("_names", names).withColumn("_any", pattern)
     base = new_work_dir(spark, "personal-data")
-    found = touched.select("_key", F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("entities")).dropDuplicates(["_key"])
-    places = write_and_reload(spark, found.select("_key", F.posexplode("entities").alias("at", "entity")), f"{base}/entities")
-    names = distinct_surrogates(spark, places, key)
-    swaps = places.join(names, "entity").groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("_new"))
-    pieces = F.split(text, ANY, -1)
-    joined = F.concat(
-        F.array_join(F.zip_with(F.slice(pieces, 1, F.size("_new")), F.col("_new.surrogate"), lambda a, b: F.concat(a, b)), ""),
-        F.element_at(pieces, -1),
-    )
-    changed = touched.join(swaps, "_key").withColumn(text_col, joined).withColumns({c: F.size("_new") for c in counted})
+    found = touched.select("_key", "_names", F.regexp_extract_all(text, F.col("_any"), F.lit(0)).alias("entities")).dropDuplicates(["_key"])
+    entity = F.col("entity")
+    person = entity.rlike(f"^(?:{PATTERNS['person']})$") | (F.size(F.array_except(F.split(entity, " "), F.col("_names"))) == 0)
+    places = write_and_reload(spark, found.select("_key", "_names", F.posexplode("entities").alias("at", "entity")).select(
+        "_key", "at", "entity", person.alias("person")), f"{base}/entities")
+    distinct = places.select("entity", "person").distinct()
+    people = person_surrogates(spark, distinct.where("person"), key)
+    others = distinct_surrogates(spark, distinct.where("not person").select("entity", kind_of(entity).alias("kind")),
+                                 lambda entity, kind, attempt: surrogate(entity, kind, key, attempt))
+    drawn = people.withColumn("person", F.lit(True)).unionByName(others.withColumn("person", F.lit(False)))
+    swaps = places.join(drawn, ["entity", "person"]).groupBy("_key").agg(
+        F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("_new"))
+    changed = touched.join(swaps, "_key").withColumn(text_col, woven(F.split(text, F.col("_any"), -1), F.col("_new.surrogate")))
+    changed = changed.withColumns({c: F.size("_new") for c in counted})
     same = docs.where(~private).withColumns({c: F.lit(0) for c in counted})
     return same.unionByName(changed.select(*same.columns))
