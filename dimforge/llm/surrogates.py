@@ -117,18 +117,26 @@ def kind_of(entity: Column) -> Column:
 
 
 def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column:
-    """The ``attempt``-th surrogate of an entity other than a person under a secret ``key``."""
+    """The ``attempt``-th surrogate of an entity other than a person under a secret ``key``.
+
+    Every fourth attempt adds a digit, so that entities which fill their format find free ones too.
+    """
     digest = F.sha2(F.concat_ws("\u0001", F.lit(key), attempt.cast("string"), entity), 256)
     keep = (
         F.when(kind == "access_key", 4).when(kind == "iban", 2).when(kind == "card", 1)
         .when(kind == "phone", F.length(F.regexp_extract(entity, rf"^\+{COUNTRY}", 0))).otherwise(0)
     )
     plain = scrambled(F.when(kind == "email", F.substring_index(entity, "@", 1)).otherwise(entity), digest, keep)
+    more = F.substr(F.translate(digest, "abcdef", "703918"), F.lit(1), F.floor(attempt / 4).cast("int"))
+    plain = F.concat(plain, more)
+    # Private addresses first, then reserved ones, then any.
+    network = F.when(attempt == 0, 10).when(attempt == 1, 240 + number(digest, 7, 1)).otherwise(number(digest, 7, 2))
+    address = F.concat_ws(".", network.cast("string"), *[number(digest, i, 2).cast("string") for i in (1, 3, 5)])
     host = F.concat(F.lit("@"), F.substring(digest, 50, 6), F.lit(".example.com"))
     return (
         F.when(kind == "email", F.concat(plain, host))
         .when(kind == "card", with_check_digit(plain))
-        .when(kind == "ip", F.concat_ws(".", F.lit("10"), *[(number(digest, i, 2)).cast("string") for i in (1, 3, 5)]))
+        .when(kind == "ip", F.concat(address, more))
         .otherwise(plain)
     )
 
