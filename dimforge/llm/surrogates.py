@@ -58,7 +58,7 @@ PATTERNS = {
 ANY = "|".join(PATTERNS.values())
 
 # Every entity holds a digit or one of these; looking for them first spares most texts the patterns.
-CLUES = ["@", *SECRET_WORDS, *"Mr Ms Miss Frau Madame Mme Señor Sr Herr Monsieur госпо г-".split()]
+CLUES = ["@", "AKIA", *SECRET_WORDS, *"Mr Ms Miss Frau Madame Mme Señor Sr Herr Monsieur госпо г-".split()]
 
 # Common given and family names to draw from, by script and gender.
 NAMES = {
