@@ -28,7 +28,8 @@ class CompressionBands:
     ``bands`` lists (least bytes, lowest ratio, highest ratio) by rising length. Shorter
     texts than the first band are not judged, since headers dominate their ratio. A text is
     rejected if its own ratio leaves the band of its length, or if more than
-    ``odd_chunk_share`` of its full chunks of ``chunk_bytes`` leave theirs.
+    ``odd_chunk_share`` of its chunks of ``chunk_bytes`` leave theirs. The last chunk ends with
+    the text and may overlap the one before it.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
@@ -90,7 +91,7 @@ def compression_quality(df: DataFrame, bands: CompressionBands = CompressionBand
 
     Columns: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed`` (under 20 words, or over 30% of them in repeated 8-word windows),
-    ``ratio`` (raw to compressed bytes; 0 for an empty text), ``odd_chunks`` (share of full
+    ``ratio`` (raw to compressed bytes; 0 for an empty text), ``odd_chunks`` (share of
     chunks outside their band) and ``kept``. A null text counts as empty and is not kept.
     Columns of these names in ``df`` are replaced.
     """
@@ -111,7 +112,8 @@ def compression_quality(df: DataFrame, bands: CompressionBands = CompressionBand
             ratios, odd, fits = np.zeros(len(block)), np.zeros(len(block)), np.zeros(len(block), bool)
             for i, raw in enumerate(block.raw()):
                 ratios[i] = ratio(raw)
-                chunks = [bands.fits(view, ratio(raw[a: a + view])) for a in range(0, len(raw) - view + 1, view)]
+                places = [min(a, len(raw) - view) for a in range(0, len(raw), view)] if len(raw) >= view else []
+                chunks = [bands.fits(view, ratio(raw[a: a + view])) for a in places]
                 odd[i] = 1 - sum(chunks) / len(chunks) if chunks else 0.0
                 fits[i] = bands.fits(len(raw), ratios[i]) and odd[i] <= bands.odd_chunk_share
             return [

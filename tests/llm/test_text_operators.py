@@ -1,5 +1,6 @@
 """Tokens, languages, quality and toxicity against the public tokenizer, plain counts and held-out labels."""
 
+import base64
 import random
 import re
 
@@ -62,6 +63,20 @@ def test_compression_rejects_noise_and_repetition_but_keeps_prose():
     assert bands.fits(3000, 2.0) and not bands.fits(3000, 12.0) and not bands.fits(3000, 1.01)
 
 
+def test_compression_judges_the_end_of_a_text(make_docs):
+    # Prose and encoded data are made up for this test.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(400)]
+    prose = " ".join(rng.choices(words, k=2000))
+    noise = base64.b64encode(rng.randbytes(3000)).decode()
+    texts = [prose[:8096], prose[:4096] + noise, noise + prose[:4096]]
+    rows = compression.compression_quality(make_docs([(i, t, None, None) for i, t in enumerate(texts)])).collect()
+    got = {r.doc_id: r for r in rows}
+    assert all(compression.CompressionBands().fits(8096, r.ratio) for r in rows)
+    assert got[0].kept and got[0].odd_chunks == 0
+    assert not got[1].kept and got[1].odd_chunks == 0.5 and not got[2].kept
+
+
 @pytest.mark.parametrize("query, column, label, least", [
     (queries.document_languages, "lang_pred", "lang", 0.97),
     (queries.document_line_quality, "predicted", "quality", 0.95),
