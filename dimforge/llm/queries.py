@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from dimforge.llm import (
     compression,
+    impact_search,
     language,
     line_quality,
     mixing,
     near_duplicates,
     neighbours,
+    phrases,
     sharding,
     surrogates,
     tokens,
@@ -116,3 +118,13 @@ def document_surrogates(spark: SparkSession, sf_dir: str, key: str = "corpus") -
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors of every 20th vector."""
     return neighbours.nearest_neighbours(spark, table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def embedding_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 vectors with the highest inner product for every 100th vector, exactly."""
+    return impact_search.top_k(spark, table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most."""
+    return phrases.collocations(spark, table(spark, sf_dir, "documents"))
