@@ -37,31 +37,37 @@ SEPARATORS = BREAKS.copy()
 SEPARATORS[list(b" \t")] = True
 
 
+def codes(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """What a summary keeps of hashes: the partition and 32 further bits."""
+    return (hashes >> np.uint64(32) << np.uint64(32)) + (hashes & np.uint64(2**32 - 1)) % np.uint64(parts)
+
+
 @dataclass(frozen=True)
 class HashFilter:
-    """Which hashes may be in a set: one bit for each hash modulo the size, so no member is missed."""
+    """Which hashes may be in a set: one bit for each code modulo the size, so no member is missed."""
 
     bits: np.ndarray
+    parts: int
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        place = hashes & np.uint64(64 * len(self.bits) - 1)
+        place = mix64(codes(hashes, self.parts)) & np.uint64(64 * len(self.bits) - 1)
         return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
     @classmethod
-    def of(cls, hashes: DataFrame) -> HashFilter:
-        """Filter of a column ``hash``. Its words are put together by Spark, so that the driver
-        receives no more than the filter itself, however many hashes there are."""
+    def of(cls, members: DataFrame, parts: int) -> HashFilter:
+        """Filter of a column ``code`` of mixed codes. Its words are put together by Spark, so that the
+        driver receives no more than the filter itself, however many members there are."""
         size = 1 << 16
-        wanted = 64 * hashes.count()
+        wanted = 64 * members.count()
         while size < min(wanted, FILTER_BITS):
             size *= 2
-        place = F.col("hash").bitwiseAND(F.lit(size - 1))
-        words = hashes.groupBy(F.shiftright(place, 6).alias("word")).agg(
+        place = F.col("code").bitwiseAND(F.lit(size - 1))
+        words = members.groupBy(F.shiftright(place, 6).alias("word")).agg(
             F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
         found = words.toArrow()
         bits = np.zeros(size // 64, np.uint64)
         bits[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-        return cls(bits)
+        return cls(bits, parts)
 
 
 class Words:
@@ -139,16 +145,13 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first)
 
 
-def thinned(keys: np.ndarray, counts: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Misra-Gries summaries of at most ``capacity[p]`` counters for the keys of partition ``p``.
+def thinned(keys: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """A Misra-Gries summary of at most ``capacity`` counters.
 
-    Where there are more, all counters of the partition lose the greatest count that does not fit."""
-    part = (keys % np.uint64(len(capacity))).astype(np.int64)
-    for p in np.flatnonzero(np.bincount(part, minlength=len(capacity)) > capacity):
-        mine = np.flatnonzero(part == p)
-        counts[mine] -= np.partition(counts[mine], -capacity[p] - 1)[-capacity[p] - 1]
-    left = counts > 0
-    return keys[left], counts[left]
+    If there are more, all of them lose the greatest count that does not fit."""
+    if len(keys) > capacity:
+        counts = counts - np.partition(counts, -capacity - 1)[-capacity - 1]
+    return keys[counts > 0], counts[counts > 0]
 
 
 def phrase_mass(texts: DataFrame, parts: int) -> DataFrame:
@@ -163,7 +166,7 @@ def phrase_mass(texts: DataFrame, parts: int) -> DataFrame:
             for lang, size in zip(langs.to_pylist(), sizes.tolist()):
                 by_lang[lang] = by_lang.get(lang, 0) + size
             for n, _, hashes in words.phrases():
-                by_part[int(n > 2)] += np.bincount((hashes % np.uint64(parts)).astype(np.int64), minlength=parts)
+                by_part[int(n > 2)] += np.bincount((codes(hashes, parts) & np.uint64(2**32 - 1)).astype(np.int64), minlength=parts)
         yield pa.RecordBatch.from_pydict({
             "lang": pa.array([*by_lang, *[None] * (2 * parts)], pa.string()),
             "long": pa.array([None] * len(by_lang) + [False] * parts + [True] * parts, pa.bool_()),
@@ -175,58 +178,64 @@ def phrase_mass(texts: DataFrame, parts: int) -> DataFrame:
         F.sum("mass").alias("mass"))
 
 
-def surviving_hashes(texts: DataFrame, mass: np.ndarray, threshold: int, possible: HashFilter | None) -> DataFrame:
-    """Hashes of all phrases that may occur ``threshold`` times, and of few others.
+def surviving_codes(texts: DataFrame, mass: np.ndarray, threshold: int, possible: HashFilter | None) -> DataFrame:
+    """Mixed codes of all phrases that may occur ``threshold`` times, and of few others.
 
     Without ``possible``: phrases of one and two words; with it: longer ones. ``mass`` holds the
-    most occurrences that each hash partition can have."""
-    capacity = 2 * mass // threshold + 1
-    parts = len(capacity)
-    sc = texts.sparkSession.sparkContext
-    shared = sc.broadcast((capacity, possible))
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        capacity, possible = shared.value
+    most occurrences that each hash partition can have. Tasks hand on the counts of one stretch of
+    text and one partition as a single row: 32 bits a phrase, the repeated ones first with their
+    counts."""
+    parts = len(mass)
+    shared = texts.sparkSession.sparkContext.broadcast((2 * mass // threshold + 1, possible))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        possible = shared.value[1]
         held, size = [], 0
 
         def hand_on() -> pa.RecordBatch:
-            keys, counts = thinned(*summed(*map(np.concatenate, zip(*held))), capacity)
-            return pa.RecordBatch.from_arrays(
-                [pa.array((keys % np.uint64(parts)).astype(np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)],
-                names=["part", "hash", "n"])
+            keys, counts = summed(*map(np.concatenate, zip(*held)))
+            part = (keys & np.uint64(2**32 - 1)).astype(np.int32)
+            order = np.lexsort((-counts, part))
+            edges = np.searchsorted(part[order], np.arange(parts + 1))
+            keys, counts = (keys[order] >> np.uint64(32)).astype(np.uint32), counts[order]
+            spans = [(p, a, b, a + np.count_nonzero(counts[a:b] > 1)) for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array([p for p, *_ in spans], pa.int32()),
+                "keys": pa.array([keys[a:b].tobytes() for _, a, b, _ in spans], pa.binary()),
+                "counts": pa.array([counts[a:c].tobytes() for _, a, _, c in spans], pa.binary())})
 
         for words, _ in blocks_of_words(batches):
-            new = [hashes for n, _, hashes in words.phrases(possible) if (n > 2) == (possible is not None)]
+            new = [codes(hashes, parts) for n, _, hashes in words.phrases(possible) if (n > 2) == (possible is not None)]
             held.append(np.unique(np.concatenate(new), return_counts=True))
             size += len(held[-1][0])
             if size > PENDING:
-                held = [summed(*map(np.concatenate, zip(*held)))]
-                size = len(held[0][0])
-                if size > PENDING // 2:
-                    yield hand_on()
-                    held, size = [], 0
+                yield hand_on()
+                held, size = [], 0
         if held:
             yield hand_on()
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        room = np.array([shared.value[0][key[0].as_py()]])
-        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        part = key[0].as_py()
+        capacity = int(shared.value[0][part])
+        keys, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
         held, size = [], 0
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
-            return thinned(*summed(*map(np.concatenate, zip((keys, counts), *held))), room)
+            return thinned(*summed(*map(np.concatenate, zip((keys, counts), *held))), capacity)
 
         for batch in batches:
-            held.append((batch.column("hash").to_numpy().view(np.uint64), batch.column("n").to_numpy()))
-            size += batch.num_rows
-            if size > max(PENDING // 4, len(keys)):
-                keys, counts = merged()
-                held, size = [], 0
+            for some, repeated in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+                new, more = np.frombuffer(some, np.uint32), np.frombuffer(repeated, np.int64)
+                held.append((new, np.concatenate([more, np.ones(len(new) - len(more), np.int64)])))
+                size += len(new)
+                if size > max(PENDING, len(keys)):
+                    keys, counts = merged()
+                    held, size = [], 0
         keys, counts = merged()
-        yield pa.RecordBatch.from_arrays([pa.array(keys[2 * counts > threshold].view(np.int64))], names=["hash"])
+        left = (keys[2 * counts > threshold].astype(np.uint64) << np.uint64(32)) + np.uint64(part)
+        yield pa.RecordBatch.from_arrays([pa.array(mix64(left).view(np.int64))], names=["code"])
 
-    summaries = texts.mapInArrow(summarise, "part int, hash long, n long")
-    return summaries.groupBy("part").applyInArrow(merge, "hash long")
+    return texts.mapInArrow(count, "part int, keys binary, counts binary").groupBy("part").applyInArrow(merge, "code long")
 
 
 def exact_counts(texts: DataFrame, possible: HashFilter, threshold: int) -> DataFrame:
@@ -290,16 +299,16 @@ def collocations(spark: SparkSession, docs: DataFrame, threshold: int = 100, top
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fewest = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(fewest, MAX_WORDS * size // (threshold * COUNTERS) + 1)
     mass = write_and_reload(spark, phrase_mass(texts, parts), f"{base}/mass")
     limits = np.zeros((2, parts), np.int64)
     dealt = mass.where("part is not null").select(F.col("long").cast("int"), "part", "mass").toArrow()
     limits[dealt.column(0).to_numpy(), dealt.column(1).to_numpy()] = dealt.column(2).to_numpy()
 
-    short = write_and_reload(spark, surviving_hashes(texts, limits[0], threshold, None), f"{base}/short")
-    long = write_and_reload(spark, surviving_hashes(texts, limits[1], threshold, HashFilter.of(short)), f"{base}/long")
-    frequent = exact_counts(texts, HashFilter.of(short.unionByName(long)), threshold)
+    short = write_and_reload(spark, surviving_codes(texts, limits[0], threshold, None), f"{base}/short")
+    long = write_and_reload(spark, surviving_codes(texts, limits[1], threshold, HashFilter.of(short, parts)), f"{base}/long")
+    frequent = exact_counts(texts, HashFilter.of(short.unionByName(long), parts), threshold)
     frequent = write_and_reload(spark, frequent, f"{base}/frequent")
 
     candidates = frequent.where("words > 1")

@@ -73,12 +73,12 @@ def test_summary_never_loses_a_frequent_key():
     rng = np.random.default_rng(1)
     stream = np.concatenate([np.repeat(np.arange(5, dtype=np.uint64), 200), rng.integers(5, 10**6, 9000).astype(np.uint64)])
     rng.shuffle(stream)
-    capacity = np.array([2 * len(stream) // 200 + 1])
+    capacity = 2 * len(stream) // 200 + 1
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     for part in np.array_split(stream, 40):
         k, c = phrases.thinned(*np.unique(part, return_counts=True), capacity)
         keys, counts = phrases.thinned(*phrases.summed(np.concatenate([keys, k]), np.concatenate([counts, c])), capacity)
-    assert len(keys) <= capacity[0]
+    assert len(keys) <= capacity
     assert all(counts[keys == k][0] > 100 for k in range(5))
 
 
