@@ -81,7 +81,9 @@ def change_sets(
     stage: DataFrame, dim: DataFrame, spec: DimensionSpec, rt: RunTime, stage_rows: int,
     limits: JoinLimits = DEFAULT_LIMITS,
 ) -> ChangeSets:
-    """New versions, refreshes and expirations of one batch, all from one pairing pass."""
+    """New versions, refreshes and expirations of one batch, all from one pairing pass.
+
+    A column that only the dimension has keeps its value on refreshes and expirations."""
     k = spec.dim_key
     pairs = version_pairs(stage, dim, spec, stage_rows, limits).cache()
     same = F.col("hash_column") == F.col("_s_hash_column")
@@ -90,6 +92,7 @@ def change_sets(
     current = F.col("currentflag")
     staged = {c: F.col(f"_s_{c}") for c in stage.columns}
     have = set(dim.columns)
+    kept = [c for c in dim.columns if c not in staged]
 
     # Keys with a stored version: a subset of the staged keys, so bounded by the stage.
     seen = pairs.select(F.col(f"_s_{k}").alias(k)).distinct()
@@ -106,7 +109,7 @@ def change_sets(
         "loaddate": rt.load_stamp(),
     }
     refresh = pairs.where((F.col("operation") != "exp") & same & newer).select(
-        *[refresh_over.get(c, staged[c]).alias(c) for c in stage.columns]
+        *[refresh_over.get(c, staged[c]).alias(c) for c in stage.columns], *kept
     )
 
     expire_over = {
@@ -121,7 +124,7 @@ def change_sets(
             return expire_over[c]
         return F.col(c) if c in have else F.lit(None).cast(stage.schema[c].dataType)
 
-    expire = pairs.where(current & differs & newer).select(*[stored(c).alias(c) for c in stage.columns])
+    expire = pairs.where(current & differs & newer).select(*[stored(c).alias(c) for c in stage.columns], *kept)
     return ChangeSets(new, refresh, expire, pairs)
 
 
@@ -182,7 +185,7 @@ def resolve_same_hash(refresh: DataFrame, expire: DataFrame, new: DataFrame) ->
     """Union of the change sets with one row per fingerprint: the refresh, else the
     expiry, else one new row (the least id). An aggregate, so it combines map-side."""
     cols = refresh.columns
-    u = refresh.unionByName(expire).unionByName(new)
+    u = refresh.unionByName(expire).unionByName(new, allowMissingColumns=True)
     rank = F.coalesce(
         *[F.when(F.col("operation") == op, F.lit(r)) for op, r in _RANK.items()], F.lit(len(_RANK))
     )

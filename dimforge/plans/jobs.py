@@ -1,7 +1,7 @@
 """Named dimension jobs over a folder of Parquet tables.
 
 Each job takes ``(spark, data_dir, ...)``, reads the tables it needs from
-``data_dir`` (``<name>.parquet``), writes its outputs under ``out_dir`` (a fresh
+``data_dir`` (``<name>.parquet``), replaces its output tables under ``out_dir`` (a fresh
 folder under ``spark.checkpoint.dir`` by default) and returns the written result.
 """
 
@@ -23,12 +23,12 @@ from dimforge.operators.scd import (
 from dimforge.plans.load import LoadOptions, high_watermark, run_load
 from dimforge.plans.stage import stage_for_run
 from dimforge.sources.tables import (
+    LastingTable,
     ensure_utc,
     new_work_dir,
     read_dimension,
     read_landing,
     read_table,
-    write_and_reload,
 )
 from dimforge.specs import CLIENTS, EMPLOYEES, DimensionSpec
 
@@ -52,10 +52,10 @@ def build_stage_frame(spark: SparkSession, data_dir: str, spec: DimensionSpec, r
 
 
 def stage_job(spark: SparkSession, data_dir: str, spec: DimensionSpec, run_ts=DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
-    """Build, contract-check and write one run's stage (a new table per run)."""
+    """Build and contract-check one run's stage, and replace the stage table with it."""
     out_dir = out_dir or new_work_dir(spark, f"{spec.name}_stage")
     df = enforce_schema(build_stage_frame(spark, data_dir, spec, run_ts), spec.contract)
-    return write_and_reload(spark, df, f"{out_dir}/stage")
+    return LastingTable(spark, f"{out_dir}/stage").replace(df)
 
 
 def changeset_job(
@@ -75,7 +75,7 @@ def changeset_job(
         df = expirations(stage, versions, spec, rt)
     else:
         raise ValueError(which)
-    return write_and_reload(spark, df, f"{out_dir}/{which}")
+    return LastingTable(spark, f"{out_dir}/{which}").replace(df)
 
 
 def dimension_load_job(
@@ -115,7 +115,7 @@ def stage_upsert_job(
     previous = stage_job(spark, data_dir, spec, first_run, f"{out_dir}/previous")
     batch = stage_job(spark, data_dir, spec, second_run, f"{out_dir}/batch")
     merged = delete_insert(previous, batch, list(spec.stage_upsert_keys))
-    return write_and_reload(spark, merged, f"{out_dir}/stage")
+    return LastingTable(spark, f"{out_dir}/stage").replace(merged)
 
 
 # ---- clients -------------------------------------------------------------------------
@@ -196,7 +196,7 @@ def dimension_merge_upsert(spark, data_dir, run_ts=DEFAULT_RUN):
     expire = changeset_job(spark, data_dir, CLIENTS, "expirations", run_ts, f"{out_dir}/e")
     batch = refresh.unionByName(expire)
     merged = merge_upsert(read_dimension(spark, data_dir, CLIENTS), batch, ["hash_column"])
-    return write_and_reload(spark, merged, f"{out_dir}/dimension")
+    return LastingTable(spark, f"{out_dir}/dimension").replace(merged)
 
 
 def dimension_add_column(spark, data_dir, run_ts=DEFAULT_RUN):

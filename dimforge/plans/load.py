@@ -11,8 +11,9 @@ Plan of an incremental load::
 
 The stage (and, for a single load, the change sets) is materialised once, so all
 three change sets see the same stage and a retry does not recompute them from the
-landing table. The new dimension goes to a fresh folder; the previous dimension is
-never touched, and a failed check leaves the new folder unpublished.
+landing table. Stage, change sets and dimension are lasting tables under one folder, which
+each run replaces. The new dimension is published last; a failed check leaves the previous
+one in place.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from dimforge.operators.scd import (
     resolve_same_hash,
 )
 from dimforge.plans.stage import stage_for_run
-from dimforge.sources.tables import ensure_utc, write_and_reload, write_table
+from dimforge.sources.tables import LastingTable, ensure_utc, write_table
 from dimforge.specs import WATERMARK_FLOOR, DimensionSpec
 
 
@@ -45,6 +46,7 @@ class StaleBatchError(ValueError):
 @dataclass
 class LoadOutcome:
     dimension: DataFrame
+    path: str
     stage: DataFrame
     new: DataFrame
     refresh: DataFrame
@@ -69,15 +71,13 @@ def high_watermark(dim: DataFrame | None) -> datetime:
     return value if value is not None else floor
 
 
-def evolved_contract(spec: DimensionSpec, stage: DataFrame) -> T.StructType:
-    """The spec's contract plus any extra staged columns, in that order."""
-    base = spec.contract
-    names = {f.name for f in base.fields}
-    return T.StructType(list(base.fields) + [f for f in stage.schema.fields if f.name not in names])
-
-
-def _materialize(spark: SparkSession, df: DataFrame, path: str | None) -> DataFrame:
-    return write_and_reload(spark, df, path) if path else df.cache()
+def evolved_contract(spec: DimensionSpec, *frames: DataFrame | None) -> T.StructType:
+    """The spec's contract plus any extra columns of the frames, in that order."""
+    fields = {f.name: f for f in spec.contract.fields}
+    for df in frames:
+        for f in df.schema.fields if df is not None else ():
+            fields.setdefault(f.name, f)
+    return T.StructType(list(fields.values()))
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,7 @@ def run_load(
     extra: dict[str, Column] | None = None,
     records: DataFrame | None = None,
 ) -> LoadOutcome:
-    """Run one load and write its stage, change sets and the new dimension under ``out_dir``.
+    """Run one load and replace the stage, the change sets and the dimension under ``out_dir``.
 
     ``dim=None`` is a first load: every staged row is a new version. ``records``
     replaces the watermark-based batch selection (a stream's micro-batch rows).
@@ -153,10 +153,14 @@ def run_load(
         stage_df = build_stage(records, spec, rt, parents, extra, lim)
     else:
         stage_df = stage_for_run(landing, spec, rt, wm, clients_landing, extra, lim)
-    contract = evolved_contract(spec, stage_df)
-    stage_df = enforce_schema(stage_df, contract)
+    stage_df = enforce_schema(stage_df, evolved_contract(spec, stage_df))
+    contract = evolved_contract(spec, dim, stage_df)
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        return LastingTable(spark, f"{out_dir}/{name}").replace(df, run_time=rt.iso)
+
     write = options.write_changesets
-    stage = _materialize(spark, stage_df, f"{out_dir}/stage" if write else None)
+    stage = materialise(stage_df, "stage") if write else stage_df.cache()
     n_stage = stage.count()
     if not first and n_stage > 0 and rt.load_local <= wm:
         raise StaleBatchError(f"load stamp {rt.load_local} is not later than the watermark {wm}")
@@ -167,23 +171,24 @@ def run_load(
         new, changes = stage, stage
         refresh = expire = stage.limit(0)
         if write:
-            refresh = write_and_reload(spark, refresh, f"{out_dir}/refreshes")
-            expire = write_and_reload(spark, expire, f"{out_dir}/expirations")
+            new = materialise(new, "new_versions")
+            refresh = materialise(refresh, "refreshes")
+            expire = materialise(expire, "expirations")
     else:
-        if extra:
-            dim = dim.select(*dim.columns, *[F.lit(None).cast(stage.schema[c].dataType).alias(c) for c in extra if c not in dim.columns])
+        missing = [f for f in stage.schema.fields if f.name not in dim.columns]
+        dim = dim.select(*dim.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
         sets = change_sets(stage, dim, spec, rt, n_stage, lim)
         new, refresh, expire = sets.new, sets.refresh, sets.expire
         cached.append(sets.pairs)
         if options.merge_on == "id":
             new = with_separate_ids(new)
         if write:
-            new = write_and_reload(spark, new, f"{out_dir}/new_versions")
-            refresh = write_and_reload(spark, refresh, f"{out_dir}/refreshes")
-            expire = write_and_reload(spark, expire, f"{out_dir}/expirations")
+            new = materialise(new, "new_versions")
+            refresh = materialise(refresh, "refreshes")
+            expire = materialise(expire, "expirations")
         if options.merge_on == "id":
             replace = refresh.unionByName(expire)
-            changes = replace.unionByName(new).cache()
+            changes = replace.unionByName(new, allowMissingColumns=True).cache()
             match_key, match = "id", replace.select("id")
         else:
             changes = resolve_same_hash(refresh, expire, new).cache()
@@ -216,7 +221,8 @@ def run_load(
         F.count_if(F.col("currentflag")).alias("current"),
         F.count_if(F.col("_clash")).alias("clash"),
     ).select(*[F.col(f.name) for f in contract.fields])
-    path = f"{out_dir}/dimension"
+    table = LastingTable(spark, f"{out_dir}/dimension")
+    path = table.new_version()
     write_table(observed, path)
     metrics = obs.get
     if metrics.get("clash"):
@@ -232,7 +238,8 @@ def run_load(
         "current_rows": int(metrics["current"]),
         "watermark_after": str(rt.load_local if cstats["rows"] > 0 else (wm or "")),
     }
-    return LoadOutcome(dimension, stage, new, refresh, expire, changes, stats, cached)
+    table.publish(path, contract, **stats)
+    return LoadOutcome(dimension, path, stage, new, refresh, expire, changes, stats, cached)
 
 
 def with_separate_ids(new: DataFrame) -> DataFrame:

@@ -15,9 +15,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimforge.functions.runtime import RunTime, daily_schedule
 from dimforge.plans.load import LoadOptions, high_watermark, parse_watermark, run_load
+from dimforge.plans.stage import AddedColumn
 from dimforge.sources.tables import (
     ensure_utc,
     new_work_dir,
@@ -56,11 +58,14 @@ def run_schedule(
     select_records: RecordSelector | None = None,
     options: LoadOptions = LoadOptions(write_changesets=False),
     before_commit: Callable[[RunTime], None] | None = None,
+    added: tuple[AddedColumn, ...] = (),
 ) -> tuple[DataFrame, list[dict]]:
     """Apply one load per run time in order; returns the last dimension and per-run stats.
 
     Committed runs are skipped (their stats come from the marker); ``before_commit``
-    is called after a run's output is written and before it is committed. The starting
+    is called after a run's output is written and before it is committed. A run writes the
+    columns in ``added`` that are in force by then, and each commit records the columns its
+    dimension has, so a schedule can stop on either side of such a change. The starting
     dimension is fully validated by the first run; later runs trust the dimension
     their predecessor validated and only check the new rows' keys.
     """
@@ -75,7 +80,7 @@ def run_schedule(
     for rt in run_times:
         marker = committed(spark, state_dir, spec, rt)
         if marker is not None:
-            dim = spark.read.schema(start_dim.schema).parquet(marker["path"])
+            dim = spark.read.schema(T.StructType.fromJson(marker["schema"])).parquet(marker["path"])
             watermark = parse_watermark(marker["watermark_after"])
             trusted = True
             stats.append(marker)
@@ -86,10 +91,12 @@ def run_schedule(
         records = select_records(rt, watermark) if select_records else None
         opts = LoadOptions(options.merge_on, options.write_changesets, trusted, options.limits)
         outcome = run_load(
-            spark, spec, landing, dim, rt, attempt, parents, opts, watermark=watermark, records=records
+            spark, spec, landing, dim, rt, attempt, parents, opts, watermark=watermark, records=records,
+            extra=AddedColumn.in_force(added, rt),
         )
         info = dict(outcome.stats)
-        info["path"] = f"{attempt}/dimension"
+        info["path"] = outcome.path
+        info["schema"] = outcome.dimension.schema.jsonValue()
         info["dimension"] = spec.name
         if before_commit is not None:
             before_commit(rt)

@@ -23,6 +23,21 @@ from dimforge.specs import RECORD_ID, VISIBLE_AT, DimensionSpec
 PARENT_KEY = "_parent_clientid"
 
 
+@dataclass(frozen=True)
+class AddedColumn:
+    """A column that the contract of a dimension gains: from the run at ``since`` on, staged rows
+    carry the landing column ``source`` as sent."""
+
+    name: str
+    source: str
+    since: str
+
+    @staticmethod
+    def in_force(added: tuple[AddedColumn, ...], rt: RunTime) -> dict[str, Column]:
+        """The added columns of a run at ``rt``."""
+        return {c.name: F.col(c.source) for c in added if RunTime.of(c.since).instant <= rt.instant}
+
+
 def stage_columns(spec: DimensionSpec, rt: RunTime, extra: dict[str, Column] | None = None) -> list[Column]:
     """Projection of deduplicated landing rows onto the dimension contract."""
     exprs: dict[str, Column] = {

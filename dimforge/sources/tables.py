@@ -4,7 +4,8 @@ Inputs are Parquet tables laid out as ``<folder>/<name>.parquet``. Outputs are
 written to a work folder under the session's ``spark.checkpoint.dir`` (a shared
 folder on a cluster) unless the caller names one. Writes never overwrite: each run
 writes a new folder and publishes it with a commit marker, so a failed run leaves
-the previous output in place.
+the previous output in place. A :class:`LastingTable` is one name for the latest of
+such folders.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimforge.specs import DimensionSpec
 
@@ -107,19 +109,22 @@ def read_marker(spark: SparkSession, unit_dir: str) -> dict | None:
     """Payload of the first published commit marker of a unit, or None."""
     for name in list_children(spark, unit_dir):
         if name.startswith("_commit-"):
-            fs, p = _fs(spark, f"{unit_dir}/{name}")
-            stream = fs.open(p)
-            try:
-                reader = spark.sparkContext._jvm.java.io.BufferedReader(
-                    spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-                )
-                text = reader.readLine()
-            finally:
-                stream.close()
-            return json.loads(text)
+            return _read_json(spark, f"{unit_dir}/{name}")
     return None
 
 
+def _read_json(spark: SparkSession, path: str) -> dict:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return json.loads(reader.readLine() or "")
+    finally:
+        stream.close()
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a new table folder; fails rather than replacing an existing one."""
     df.write.mode("errorifexists").parquet(path)
@@ -172,3 +177,54 @@ def read_units(spark: SparkSession, base: str, schema) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+class LastingTable:
+    """A table that keeps its name while runs replace its content.
+
+    ``path`` holds a folder for each version and, under ``_versions``, a numbered pointer to
+    each published one. The pointer with the highest number is the table. A new version is
+    written and checked first; creating the next pointer then switches all readers at once.
+    A pointer that was cut off while it was written counts for nothing, and of two runs that
+    publish at the same time one fails. Earlier versions stay, for readers that still use them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def new_version(self) -> str:
+        """A folder for the next version, not yet part of the table."""
+        return f"{self.path}/version-{uuid.uuid4().hex[:12]}"
+
+    def published(self) -> dict | None:
+        """What the last run published: the ``path`` of the data and the facts given with it."""
+        for name in reversed(list_children(self.spark, f"{self.path}/_versions")):
+            try:
+                return _read_json(self.spark, f"{self.path}/_versions/{name}")
+            except json.JSONDecodeError:
+                continue
+        return None
+
+    def read(self) -> DataFrame | None:
+        """The table as last published, or None if it does not exist yet."""
+        last = self.published()
+        if last is None:
+            return None
+        return self.spark.read.schema(T.StructType.fromJson(last["schema"])).parquet(last["path"])
+
+    def publish(self, path: str, schema: T.StructType, **facts) -> None:
+        """Make the folder ``path`` the table."""
+        names = list_children(self.spark, f"{self.path}/_versions")
+        number = int(names[-1]) + 1 if names else 1
+        fs, pointer = _fs(self.spark, f"{self.path}/_versions/{number:010d}")
+        out = fs.create(pointer, False)
+        out.write(bytearray(json.dumps({**facts, "path": path, "schema": schema.jsonValue()}, default=str).encode("utf-8")))
+        out.close()
+
+    def replace(self, df: DataFrame, **facts) -> DataFrame:
+        """Write ``df`` as a new version, publish it and read it back."""
+        path = self.new_version()
+        write_table(df, path)
+        self.publish(path, df.schema, **facts)
+        return self.spark.read.schema(df.schema).parquet(path)
