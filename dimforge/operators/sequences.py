@@ -3,9 +3,9 @@
 A window partitioned by the business key sends every record of a key to one task, so
 one key holding a large share of the rows becomes one long task. Here the rows are
 range-partitioned on (key, order) and written with the number of their range. A window
-per range and key then finds each previous record, except for a key's first record in a
-range: its predecessor is the last record of the range before. Only that one record per
-range is gathered, so what is broadcast depends on the number of ranges alone.
+per range and key then does the work, except for what a key's records in earlier ranges
+add. Only the last key of a range can go on in the next one, so one record per range is
+gathered for that, and what is broadcast depends on the number of ranges alone.
 """
 
 from __future__ import annotations
@@ -19,15 +19,23 @@ PREV = "prev_"
 HAS_PREV = "has_prev"
 
 
+def in_ranges(df: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
+    """The rows with a non-NULL key, written in order with the number of their range (``_range``)."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.where(F.col(key).isNotNull()).repartitionByRange(n, key, *order)
+    return write_and_reload(spark, ranged.withColumn("_range", F.spark_partition_id()), new_work_dir(spark, "ranges"))
+
+
 def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each of ``cols`` (the values of the previous record of the
     same key by ``order``, NULL on a key's first record) and ``has_prev``.
     Rows with a NULL key are left out."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.where(F.col(key).isNotNull()).repartitionByRange(n, key, *order)
-    rows = write_and_reload(spark, ranged.withColumn("_range", F.spark_partition_id()), new_work_dir(spark, "ranges"))
+    return previous_in_ranges(in_ranges(df, key, order, partitions), key, order, cols).drop("_range")
+
 
+def previous_in_ranges(rows: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
+    """:func:`with_previous` on rows from :func:`in_ranges`."""
     values = F.struct(*cols)
     last = F.max(F.struct(F.col(key).alias("key"), F.struct(*order).alias("place"), values.alias("values")))
     before = rows.groupBy("_range").agg(last.alias("_last")).select(
@@ -39,7 +47,23 @@ def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str], pa
         "_previous", F.coalesce("_inside", carried)
     )
     return found.select(
-        *df.columns,
+        *rows.columns,
         *[F.col("_previous").getField(c).alias(PREV + c) for c in cols],
         F.col("_previous").isNotNull().alias(HAS_PREV),
     )
+
+
+def running_in_ranges(rows: DataFrame, key: str, order: list[str], col: str, how: str) -> DataFrame:
+    """Replace ``col`` by its running ``sum`` or ``max`` over the records of each key up to this one,
+    on rows from :func:`in_ranges`."""
+    total = {"sum": F.sum, "max": F.max}[how]
+    joined = {"sum": lambda a, b: a + F.coalesce(b, F.lit(0)), "max": F.greatest}[how]
+    ends = rows.groupBy("_range").agg(F.max(key).alias("_last"))
+    tails = rows.join(F.broadcast(ends), "_range").where(F.col(key) == F.col("_last"))
+    tails = tails.groupBy("_range", "_last").agg(total(col).alias("_total"))
+    so_far = tails.select("_range", "_last", total("_total").over(Window.partitionBy("_last").orderBy("_range")).alias("_total"))
+    before = so_far.select("_range", F.lag(F.struct("_last", "_total")).over(Window.orderBy("_range")).alias("_before"))
+    inside = total(col).over(Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    carried = F.when(F.col("_before._last") == F.col(key), F.col("_before._total"))
+    found = rows.withColumn("_inside", inside).join(F.broadcast(before), "_range")
+    return found.withColumn(col, joined(F.col("_inside"), carried)).select(*rows.columns)
