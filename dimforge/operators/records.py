@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions.runtime import instant_literal, watermark_threshold
@@ -21,6 +21,22 @@ from dimforge.specs import EMITTED_AT, RECORD_ID, VISIBLE_AT
 LATEST_ORDER = (EMITTED_AT, VISIBLE_AT, RECORD_ID)
 
 
+# Column that names the folder of a record in a table kept by day.
+DAY = "_day"
+
+
+def by_day(df: DataFrame, day: Column, moment: str) -> DataFrame:
+    """The rows with their ``_day``, laid out for writing one folder a day: each task holds a stretch
+    of time, so a day gets few files, and a day with many rows still gets several tasks."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn(DAY, day).repartitionByRange(n, DAY, moment)
+
+
+def run_day(moment: str) -> Column:
+    """Day of the midnight run that first sees a record visible at ``moment``."""
+    return F.date_add(F.to_date(F.col(moment) - F.expr("INTERVAL 1 MICROSECOND")), 1)
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per landed record: copies share a record id and are identical."""
     return df.dropDuplicates([RECORD_ID])

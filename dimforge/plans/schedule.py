@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimforge.functions.runtime import RunTime, daily_schedule
+from dimforge.functions.runtime import RunTime, daily_schedule, watermark_threshold
+from dimforge.operators.records import DAY, by_day, incremental_batch
 from dimforge.plans.load import LoadOptions, high_watermark, parse_watermark, run_load
 from dimforge.plans.stage import AddedColumn
 from dimforge.sources.tables import (
@@ -28,12 +29,14 @@ from dimforge.sources.tables import (
     read_marker,
     read_table,
     write_marker,
+    write_table,
 )
-from dimforge.specs import CLIENTS, EMPLOYEES, DimensionSpec
+from dimforge.specs import CLIENTS, EMITTED_AT, EMPLOYEES, DimensionSpec
 
 SCHEDULE_FIRST = "2024-01-02T00:00:00Z"
 SCHEDULE_LAST = "2024-04-01T00:00:00Z"
 
+
 def _run_dir(state_dir: str, spec: DimensionSpec, rt: RunTime) -> str:
     return f"{state_dir}/{spec.name}/run={rt.tag}"
 
@@ -123,12 +126,27 @@ def daily_loads(
     ensure_utc(spark)
     state_dir = state_dir or new_work_dir(spark, f"{spec.name}_daily")
     clients_landing = read_table(spark, data_dir, CLIENTS.landing_table) if spec.lookup_parent else None
+    landing = read_landing(spark, data_dir, spec)
     return run_schedule(
-        spark, spec, read_landing(spark, data_dir, spec), read_dimension(spark, data_dir, spec),
-        daily_schedule(first, last), state_dir, clients_landing,
+        spark, spec, landing, read_dimension(spark, data_dir, spec), daily_schedule(first, last), state_dir, clients_landing,
+        select_records=emitted_since(spark, landing),
     )
 
 
+def emitted_since(spark: SparkSession, landing: DataFrame) -> RecordSelector:
+    """Selects each run's batch by its watermark from a copy of the landing table with a folder for
+    each day of emission, so that a run opens the days after its watermark only."""
+    path = new_work_dir(spark, "landing_by_day")
+    write_table(by_day(landing.where(F.col(EMITTED_AT).isNotNull()), F.to_date(EMITTED_AT), EMITTED_AT), path, (DAY,))
+    kept = spark.read.schema(T.StructType([*landing.schema.fields, T.StructField(DAY, T.DateType())])).parquet(path)
+
+    def select(rt: RunTime, watermark: datetime) -> DataFrame:
+        since = kept.where(F.col(DAY) >= F.lit(watermark_threshold(watermark).date())).drop(DAY)
+        return incremental_batch(since, rt.instant_col(), watermark)
+
+    return select
+
+
 def clients_daily_loads(spark, data_dir, state_dir=None):
     return daily_loads(spark, data_dir, CLIENTS, state_dir)[0]
 

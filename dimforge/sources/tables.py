@@ -125,9 +125,10 @@ def _read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write a new table folder; fails rather than replacing an existing one."""
-    df.write.mode("errorifexists").parquet(path)
+def write_table(df: DataFrame, path: str, folders_by: tuple[str, ...] = ()) -> None:
+    """Write a new table folder, with a folder for each value of the columns ``folders_by``; fails
+    rather than replacing an existing one."""
+    df.write.mode("errorifexists").partitionBy(*folders_by).parquet(path)
 
 
 def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -144,7 +145,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_once(spark: SparkSession, df: DataFrame, base: str, name: str) -> str:
+def write_once(spark: SparkSession, df: DataFrame, base: str, name: str, folders_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as unit ``name`` under ``base`` exactly once.
 
     The data goes to a fresh attempt folder and is published by a commit marker; a
@@ -156,7 +157,7 @@ def write_once(spark: SparkSession, df: DataFrame, base: str, name: str) -> str:
     if done is not None:
         return done["path"]
     path = f"{unit}/attempt={uuid.uuid4().hex[:12]}"
-    write_table(df, path)
+    write_table(df, path, folders_by)
     write_marker(spark, unit, {"path": path})
     return path
 

@@ -20,11 +20,13 @@ from datetime import timedelta
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimforge.functions.runtime import RunTime, daily_schedule, instant_literal
-from dimforge.operators.records import day_window_batch
+from dimforge.operators.records import DAY, by_day, day_window_batch, run_day
 from dimforge.plans.load import LoadOptions
 from dimforge.plans.schedule import SCHEDULE_FIRST, SCHEDULE_LAST, run_schedule
+from dimforge.plans.stage import AddedColumn
 from dimforge.sources.tables import (
     ensure_utc,
     is_folder,
@@ -69,6 +71,7 @@ class DimensionStream:
         options: LoadOptions = LoadOptions(write_changesets=False),
         before_commit=None,
         through=None,
+        added: tuple[AddedColumn, ...] = (),
     ):
         self.spark = spark
         self.spec = spec
@@ -80,6 +83,7 @@ class DimensionStream:
         self.options = options
         self.before_commit = before_commit
         self.through = through
+        self.added = added
         self.stats: list[dict] = []
         self.dimension: DataFrame = start_dim
 
@@ -92,10 +96,12 @@ class DimensionStream:
         return f"{self.state_dir}/{self.spec.name}/checkpoint"
 
     def inbox(self) -> DataFrame:
-        return read_units(self.spark, self.inbox_dir, self.schema)
+        """Everything received, in a folder for each run that loads it."""
+        schema = T.StructType([*self.schema.fields, T.StructField(DAY, T.DateType())])
+        return read_units(self.spark, self.inbox_dir, schema)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        write_once(self.spark, batch, self.inbox_dir, f"batch={batch_id:012d}")
+        write_once(self.spark, by_day(batch, run_day(VISIBLE_AT), VISIBLE_AT), self.inbox_dir, f"batch={batch_id:012d}", (DAY,))
         self.advance(complete_only=True)
 
     def advance(self, complete_only: bool = True) -> DataFrame:
@@ -115,11 +121,13 @@ class DimensionStream:
 
         def select(rt: RunTime, _watermark):
             start = instant_literal(rt.instant - timedelta(days=1))
-            return day_window_batch(inbox, start, rt.instant_col())
+            mine = inbox.where(F.col(DAY) == F.lit(rt.instant.date())).drop(DAY)
+            return day_window_batch(mine, start, rt.instant_col())
 
         self.dimension, self.stats = run_schedule(
             self.spark, self.spec, inbox, self.start_dim, days, self.state_dir, self.clients_landing,
             select_records=select, options=self.options, before_commit=self.before_commit,
+            added=self.added,
         )
         return self.dimension
 
@@ -154,10 +162,12 @@ def dimension_stream(
     first=SCHEDULE_FIRST,
     last=SCHEDULE_LAST,
     input_complete: bool = False,
+    added: tuple[AddedColumn, ...] = (),
 ) -> DimensionStream:
     """Run (or resume, given the same ``state_dir``) the dimension stream of ``spec``
     for the daily batches ending ``first`` to ``last``. Days after the latest record are
-    loaded only if ``input_complete`` says that no records for them can still arrive."""
+    loaded only if ``input_complete`` says that no records for them can still arrive. The
+    contract gains each of the columns ``added`` with the batch that ends at its time."""
     ensure_utc(spark)
     state_dir = state_dir or new_work_dir(spark, f"{spec.name}_stream")
     clients_landing = read_table(spark, data_dir, CLIENTS.landing_table) if spec.lookup_parent else None
@@ -165,6 +175,7 @@ def dimension_stream(
     ds = DimensionStream(
         spark, spec, read_dimension(spark, data_dir, spec), state_dir, source.schema, clients_landing,
         first=first, last=last, before_commit=before_commit, through=through,
+        added=added,
     )
     ds.run(source, input_complete)
     return ds
@@ -178,6 +189,15 @@ def employees_dimension_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_stream(spark, data_dir, EMPLOYEES, input_complete=True).dimension
 
 
+EMPLOYEE_SALARY = AddedColumn("employee_salary", "salary_aibyte_transform", since="2024-03-01T00:00:00Z")
+
+
+def employees_stream_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee stream through a change of its contract: from March 2024 on, versions also
+    carry the salary as sent. Versions not written since then have none."""
+    return dimension_stream(spark, data_dir, EMPLOYEES, input_complete=True, added=(EMPLOYEE_SALARY,)).dimension
+
+
 def clients_stream_restart(
     spark: SparkSession, data_dir: str, stop_after="2024-02-15T00:00:00Z", first=SCHEDULE_FIRST, last=SCHEDULE_LAST
 ) -> DataFrame:

@@ -14,13 +14,15 @@ from dimforge.plans import (
     histories,
     jobs,
     landing_reports,
+    reconciliation,
     schedule,
+    workforce,
 )
 from dimforge.streaming import landing_streams
 from dimforge.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {}
-for module in (jobs, change_reports, dimension_reports, landing_reports, estimates, landing_streams, schedule, histories):
+for module in (jobs, change_reports, dimension_reports, landing_reports, estimates, landing_streams, schedule, histories, reconciliation, workforce):
     for name in REFERENCE_SQL:
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)

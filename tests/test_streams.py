@@ -3,7 +3,8 @@ and counts equal their batch equivalents."""
 
 from pyspark.sql import functions as F
 
-from dimforge.operators.records import distinct_records
+from dimforge.operators.records import DAY, distinct_records
+from dimforge.plans.stage import AddedColumn
 from dimforge.sources.tables import new_work_dir, read_landing
 from dimforge.specs import CLIENTS, EMPLOYEES
 from dimforge.streaming.dimension_stream import clients_stream_restart, dimension_stream
@@ -73,3 +74,33 @@ def test_hourly_volume_restart_with_new_files_equals_batch(spark, data_root, tmp
     whole = landing_hourly_volume_stream(spark, data_dir)
     assert first.count() < final.count()
     assert _rows(final) == _rows(whole)
+
+
+def test_stream_keeps_running_when_the_contract_gains_a_column(spark, data_root):
+    """Stopping before or right after the change gives the result of an uninterrupted run."""
+    data_dir = f"{data_root}/sf0.001"
+    dates = {"first": "2024-01-03T00:00:00Z", "last": "2024-01-05T00:00:00Z"}
+    days = {**dates, "added": (AddedColumn("employee_salary", "salary_aibyte_transform", "2024-01-04T00:00:00Z"),)}
+    plain = dimension_stream(spark, data_dir, EMPLOYEES, **dates).dimension
+    straight = dimension_stream(spark, data_dir, EMPLOYEES, **days).dimension
+    assert straight.columns == [*plain.columns, "employee_salary"]
+    assert _rows(straight.drop("employee_salary")) == _rows(plain)
+    for stop in ("2024-01-03T00:00:00Z", "2024-01-04T00:00:00Z"):
+        state = new_work_dir(spark, "column")
+        dimension_stream(spark, data_dir, EMPLOYEES, state, through=stop, **days)
+        assert _rows(dimension_stream(spark, data_dir, EMPLOYEES, state, **days).dimension) == _rows(straight)
+
+    # Rows written since the change carry what the employee's last record said; others carry nothing.
+    written = straight.where("loaddate >= '2024-01-04 03:00:00' AND operation != 'exp'")
+    sent = read_landing(spark, data_dir, EMPLOYEES).select(F.col("clientemployeeid").alias("employeeid"), "salary_aibyte_transform")
+    known = written.join(sent, "employeeid", "left_semi")
+    matched = written.join(sent, (written.employeeid == sent.employeeid) & written.employee_salary.eqNullSafe(sent.salary_aibyte_transform), "left_semi")
+    assert written.where("employee_salary IS NOT NULL").count() > 0
+    assert matched.count() == known.where("employeeid IS NOT NULL").count()
+    assert straight.where("loaddate < '2024-01-04 03:00:00' AND employee_salary IS NOT NULL").count() == 0
+
+
+def test_a_day_reads_its_own_files(spark, data_root):
+    ds = dimension_stream(spark, f"{data_root}/sf0.001", CLIENTS, first=FIRST, last=FIRST)
+    day = ds.inbox().where(F.col(DAY) == F.lit("2024-01-03").cast("date"))
+    assert 0 < len(day.inputFiles()) and "PartitionFilters: [isnotnull(_day" in day._jdf.queryExecution().toString()
