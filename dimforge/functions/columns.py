@@ -24,9 +24,11 @@ def normalized_json(c: Column) -> Column:
 
 
 def rendered(c: Column) -> Column:
-    """Text rendering of one fingerprint field: booleans 'true'/'false', doubles with a
-    fraction digit ('25.0'); NULL stays NULL."""
-    return c.cast("string")
+    """Text rendering of one fingerprint field: booleans 'true'/'false', doubles as plain
+    decimals with a fraction digit ('25.0', '12345678.0'); NULL stays NULL."""
+    text = c.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0*$", "$1")
+    return F.when((F.typeof(c) == "double") & text.contains("E"), F.coalesce(digits, text)).otherwise(text)
 
 
 def fingerprint_text(df_cols: list[Column]) -> Column:

@@ -4,13 +4,13 @@ Two employee ids are linked when any of their records share a national id (space
 removed) or a mobile number (digits only, country prefix dropped). Links are kept as
 a bipartite graph of (employee id, identifier) edges rather than all pairs of ids
 sharing an identifier, so one identifier shared by many ids costs one edge per id.
-The components of that graph hold the ids of one person each. Tagged identifiers sort
-after all employee ids, so a component is named by its least employee id.
+The components of that graph hold the ids of one person each, and are named by their least
+employee id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import digits_only_mobile
@@ -19,14 +19,18 @@ from dimforge.sources.tables import read_landing
 from dimforge.specs import EMPLOYEES
 
 
+def tagged_employee() -> Column:
+    return F.concat(F.lit("e:"), "clientemployeeid")
+
+
 def identity_edges(employees: DataFrame) -> DataFrame:
-    """Distinct (employee id, identifier) edges; identifiers are tagged by kind."""
-    recs = employees.where(F.col("clientemployeeid").isNotNull())
+    """Distinct (``node``, ``token``) edges; employee ids and identifiers are tagged by kind."""
+    recs = employees.where(F.col("clientemployeeid").isNotNull()).withColumn("node", tagged_employee())
     nat = recs.where(F.col("nationalid").isNotNull()).select(
-        "clientemployeeid", F.concat(F.lit("n:"), F.regexp_replace("nationalid", " ", "")).alias("token")
+        "node", F.concat(F.lit("n:"), F.regexp_replace("nationalid", " ", "")).alias("token")
     )
     mob = recs.where(F.col("mobilenumber").isNotNull()).select(
-        "clientemployeeid", F.concat(F.lit("m:"), digits_only_mobile(F.col("mobilenumber"))).alias("token")
+        "node", F.concat(F.lit("m:"), digits_only_mobile(F.col("mobilenumber"))).alias("token")
     )
     return nat.unionByName(mob).distinct()
 
@@ -35,9 +39,8 @@ def employee_identity_components(spark: SparkSession, data_dir: str) -> DataFram
     """Every employee id with the least id of its component and the component's size."""
     emp = read_landing(spark, data_dir, EMPLOYEES).select("clientemployeeid", "nationalid", "mobilenumber")
     nodes = emp.select("clientemployeeid").where(F.col("clientemployeeid").isNotNull()).distinct()
-    found = connected_components(spark, identity_edges(emp), "clientemployeeid", "token")
-    labels = nodes.join(found, F.col("clientemployeeid") == F.col("node"), "left").select(
-        "clientemployeeid", F.coalesce("component", "clientemployeeid").alias("component")
-    )
-    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "component").select("clientemployeeid", "component", "size")
+    nodes = nodes.withColumn("node", tagged_employee())
+    found = connected_components(spark, identity_edges(emp), "node", "token")
+    labels = nodes.join(found, "node", "left").select("clientemployeeid", F.coalesce("component", "node").alias("_found"))
+    people = labels.groupBy("_found").agg(F.min("clientemployeeid").alias("component"), F.count("*").alias("size"))
+    return labels.join(people, "_found").select("clientemployeeid", "component", "size")

@@ -397,8 +397,12 @@ def batch_duplicate_keys(spark: SparkSession, data_dir: str, run_ts=INCREMENTAL_
 # ---- validation ---------------------------------------------------------------------------
 
 def _json_object_ok(c) -> F.Column:
-    """Keys exist only for a valid JSON object; repeated members and outer white space are fine."""
-    return F.json_object_keys(c).isNotNull()
+    """Whether the whole text is one JSON object; repeated members and outer white space are fine.
+
+    Keys exist only if the text starts with an object. Twice in a list, it makes two elements only
+    if nothing else follows the object."""
+    twice = F.json_array_length(F.concat(F.lit("["), c, F.lit(","), c, F.lit("]")))
+    return F.json_object_keys(c).isNotNull() & (twice == 2)
 
 
 def _time_ok(c) -> F.Column:

@@ -8,6 +8,7 @@ from dimforge.functions.columns import (
     fingerprint_text,
     local_time,
     normalized_json,
+    rendered,
     version_id,
 )
 from dimforge.specs import CLIENTS, EMPLOYEES
@@ -79,3 +80,11 @@ def test_version_ids_are_deterministic(spark):
     a = dict(df.select("r", version_id(F.col("r"), run)).collect())
     b = dict(df.repartition(3).select("r", version_id(F.col("r"), run)).collect())
     assert a == b and len(set(a.values())) == 2
+
+
+def test_numbers_are_rendered_as_plain_decimals(spark):
+    values = [25.0, 12345678.0, 1e7, 1.2345678901e10, 0.5, 0.0001, -3e8, 0.0, None]
+    df = spark.createDataFrame([(v, "1.0E7") for v in values], "x double, t string")
+    got = df.select(rendered(F.col("x")), rendered(F.col("t"))).collect()
+    assert [r[0] for r in got] == ["25.0", "12345678.0", "10000000.0", "12345678901.0", "0.5", "0.0001", "-300000000.0", "0.0", None]
+    assert {r[1] for r in got} == {"1.0E7"}

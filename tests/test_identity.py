@@ -58,8 +58,13 @@ def test_transitive_links(spark, tmp_tables):
         employee("e3", "C2", "2024-01-01T00:00:00Z", nationalid="999", mobilenumber="01112223334"),
         employee("e4", "C2", "2024-01-01T00:00:00Z", nationalid="777", mobilenumber="0155"),
         employee("e5", "C2", "2024-01-01T00:00:00Z", nationalid=None, mobilenumber=None),
+        # ids that sort after their identifiers, one of them spelled like an identifier
+        employee("x1", "C2", "2024-01-01T00:00:00Z", nationalid="N1", mobilenumber=None),
+        employee("x2", "C2", "2024-01-01T00:00:00Z", nationalid="N1", mobilenumber=None),
+        employee("n:777", "C2", "2024-01-01T00:00:00Z", nationalid=None, mobilenumber=None),
     ]
     frame(spark, rows, EMPLOYEE_LANDING_DDL).write.parquet(f"{tmp_tables}/employee_landing.parquet")
     got = {r["clientemployeeid"]: (r["component"], r["size"]) for r in employee_identity_components(spark, tmp_tables).collect()}
-    assert got == {"e1": ("e1", 3), "e2": ("e1", 3), "e3": ("e1", 3), "e4": ("e4", 1), "e5": ("e5", 1)}
+    assert got == {"e1": ("e1", 3), "e2": ("e1", 3), "e3": ("e1", 3), "e4": ("e4", 1), "e5": ("e5", 1),
+                   "x1": ("x1", 2), "x2": ("x1", 2), "n:777": ("n:777", 1)}
     assert got == _brute_force([(r["clientemployeeid"], r["nationalid"], r["mobilenumber"]) for r in rows])

@@ -25,3 +25,11 @@ def test_employee_reasons(spark):
     ]
     got = [r[0] for r in frame(spark, rows, EMPLOYEE_LANDING_DDL).select(landing_reasons(EMPLOYEES)).collect()]
     assert got == [[], ["bad_salary", "bad_time"], ["null_key"]]
+
+
+def test_only_a_whole_json_object_is_accepted(spark):
+    good = ['{"a":1}', ' {"a":1, "a":2} ', "{}", '{"a":"] ["}']
+    bad = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}] [', "[]", "1", ""]
+    rows = [client("A", "2024-01-01T00:00:00Z", clientname=name) for name in good + bad]
+    got = [r[0] for r in frame(spark, rows, CLIENT_LANDING_DDL).select(landing_reasons(CLIENTS)).collect()]
+    assert got == [[]] * len(good) + [["bad_json"]] * len(bad)
