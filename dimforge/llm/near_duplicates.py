@@ -15,13 +15,16 @@ The join uses this twice, and loses no link:
 Groups of copies must not produce all their pairs. In each posting list, documents are first
 compared with one leader only, and connected ones become a component. Only shingles that
 still occur in several components go on, with another leader, as long as that halves the
-pairs ahead. What then remains is compared in full, across components only.
+pairs ahead. What then remains is compared in full, across components only; sketches of the sets
+settle most of these comparisons inside the join.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,7 @@ EXTRA = 0.1  # by how much of its set a document lengthens its prefix in the fir
 LONGEST = 16  # largest number of shared shingles that the second step asks for
 PAIRS_PER_ENTRY = 4  # posting lists that make no more pairs than this are compared in full at once
 CHANCE = 0.1  # by how much chance may outweigh the shared part of a set when a further leader is drawn
+SKETCH_WORDS = 16  # 64-bit words of a set's sketch
 BROADCAST_ROWS = 200_000  # rows of one or two integers that are sent to every executor
 
 
@@ -139,9 +143,10 @@ def full_sets(docs: DataFrame) -> DataFrame:
 
 
 def with_prefix_length(postings: DataFrame) -> DataFrame:
-    """Choose each set's prefix; returns ``set_id``, ``need``, ``n``, ``s`` and the prefix as ``shingles``.
+    """Choose each set's prefix; returns ``set_id``, ``need``, ``n``, ``s``, ``sketch`` and the prefix as ``shingles``.
 
     ``s`` counts the shingles of the set that other sets have too; it overlaps with none by more.
+    ``sketch`` has a bit for each of them, which several may share.
 
     ``postings`` has one row per set: its size ``n`` and ``shared``, the shingles that other sets
     have too, as (df, shingle) from rare to frequent. Shingles of no other set come before them
@@ -154,7 +159,7 @@ def with_prefix_length(postings: DataFrame) -> DataFrame:
             ids, sizes, shared = batch.columns
             df, shingles = (shared.values.field(i).to_numpy() for i in (0, 1))
             at = shared.offsets.to_numpy()
-            rows, parts = [], []
+            rows, parts, sketches = [], [], []
             for i, (key, n) in enumerate(zip(ids.to_pylist(), sizes.to_pylist())):
                 a, b = at[i], at[i + 1]
                 must = least_overlap(n)
@@ -167,14 +172,17 @@ def with_prefix_length(postings: DataFrame) -> DataFrame:
                 best = int(np.argmin(entries + entries / asked * np.sqrt(n)))
                 parts.append(shingles[a: a + first + best])
                 rows.append((key, best + 1, n, b - a))
+                bits = np.zeros(64 * SKETCH_WORDS, np.uint8)
+                bits[mix64(shingles[a:b].view(np.uint64)) % np.uint64(len(bits))] = 1
+                sketches.append(np.packbits(bits).view(np.uint64))
             if parts:
                 yield pa.RecordBatch.from_arrays([
                     *(pa.array(column, t) for column, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.int32()))),
-                    list_column(parts),
-                ], names=["set_id", "need", "n", "s", "shingles"])
+                    list_column(sketches), list_column(parts),
+                ], names=["set_id", "need", "n", "s", "sketch", "shingles"])
 
     return postings.select("set_id", "n", "shared").mapInArrow(
-        run, "set_id long, need int, n int, s int, shingles array<long>")
+        run, "set_id long, need int, n int, s int, sketch array<long>, shingles array<long>")
 
 
 def early_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
@@ -188,6 +196,22 @@ def early_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
     return F.greatest(a["at"] - a["n"], b["at"] - b["n"]) < F.least(a["need"], b["need"]) - k
 
 
+def flat_sketch(sets: DataFrame) -> DataFrame:
+    """``set_id`` and its sketch as one column a word, with the number of its bits."""
+    words = [F.col("sketch")[i].alias(f"w{i}") for i in range(SKETCH_WORDS)]
+    return sets.select("set_id", F.aggregate("sketch", F.lit(0), lambda n, w: n + F.bit_count(w)).alias("bits"), *words)
+
+
+def sketches_allow(a: dict[str, Column], b: dict[str, Column]) -> Column:
+    """Whether two sets may overlap enough for a link, by their sketches.
+
+    Each bit that only one of them has stands for a shingle or more that the other lacks."""
+    k = F.ceil(PERCENT * (a["n"] + b["n"]) / (100 + PERCENT))
+    apart = reduce(add, [F.bit_count(a[f"w{i}"].bitwiseXOR(b[f"w{i}"])) for i in range(SKETCH_WORDS)])
+    more = a["bits"] - b["bits"]
+    return F.least(2 * a["s"] - apart - more, 2 * b["s"] - apart + more) >= 2 * k
+
+
 def linked(spark: SparkSession, pairs: DataFrame, sets: DataFrame, base: str) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough. Only sets of some pair are shuffled."""
 
@@ -260,12 +284,15 @@ def similar_sets(spark: SparkSession, postings: DataFrame, sets: DataFrame, base
             break
         links = found if links is None else links.unionByName(found)
         components = connected_components(spark, links)
-    rest = open_lists.select("shingle", "set_id", *places, "component")
-    other = rest.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_id", *places, "component")])
+    rest = open_lists.select("shingle", "set_id", *places, "component", "s")
+    rest = rest.join(flat_sketch(postings), "set_id")
+    measures = (*places, "s", "bits", *[f"w{i}" for i in range(SKETCH_WORDS)])
+    mine, theirs = {c: F.col(c) for c in measures}, {c: F.col(f"{c}_b") for c in measures}
+    other = rest.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "component", *measures)])
     pairs = (
         rest.join(other, "shingle")
         .where((F.col("set_id") < F.col("set_id_b")) & (F.col("component") != F.col("component_b")))
-        .where(early_match({c: F.col(c) for c in places}, {c: F.col(f"{c}_b") for c in places}))
+        .where(early_match(mine, theirs) & sketches_allow(mine, theirs))
         .groupBy(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
         .agg(F.count("*").alias("shared"), F.min(F.least("need", "need_b")).alias("least"))
         .where("shared >= least")
