@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 2 << 20
@@ -154,20 +155,15 @@ def with_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = prepare()
-        types = None
+        types = [f.type for f in to_arrow_schema(added)]
         for batch in batches:
-            parts = [score(block) for block in text_blocks(batch.column(len(kept)))]
-            if not parts:
-                continue
-            if types is None:
-                from pyspark.sql.pandas.types import to_arrow_type
-
-                types = [to_arrow_type(f.dataType) for f in added]
-            new = [
-                pa.concat_arrays([p if isinstance(p, pa.Array) else pa.array(p, type=t) for p in column])
-                for column, t in zip(zip(*parts), types)
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *new], names=schema.names)
+            start = 0
+            # Each block goes out on its own, so that no task holds the results of a whole batch.
+            for block in text_blocks(batch.column(len(kept))):
+                new = [p if isinstance(p, pa.Array) else pa.array(p, type=t) for p, t in zip(score(block), types)]
+                old = [c.slice(start, len(block)) for c in batch.columns[: len(kept)]]
+                yield pa.RecordBatch.from_arrays([*old, *new], names=schema.names)
+                start += len(block)
 
     source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").cast("string").alias("_text"))
     return source.mapInArrow(run, schema)
