@@ -7,7 +7,7 @@ by the least, until the leaves it has reached hold a given share of the sample.
 all vectors in these leaves; they are ranked by their exact inner product.
 
 Equal vectors are searched once and carry only as many ids as a result can hold. Queries meet
-vectors in blocks: blocks of both are paired by number, never row by row.
+vectors in blocks: a matrix product scores a block, and only candidates in its result count.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimforge.llm.vector_blocks import search_in_blocks
 from dimforge.sources.tables import new_work_dir, write_and_reload
 
 SAMPLE = 20_000
 TREES = 16
 LEAF = 64
 SHARE = 0.75
-BLOCK = 8192
+STEP = 256  # queries that a task scores at a time
 
 
 @dataclass(frozen=True)
@@ -78,29 +79,39 @@ def leaves(tree: Tree, x: np.ndarray) -> np.ndarray:
     return -1 - at
 
 
-def reached(forest: list[Tree], query: np.ndarray, wanted: float) -> list[np.ndarray]:
-    """For each tree, the leaves that the query reaches until all together hold a share ``wanted``.
+def opened(forest: list[Tree], queries: np.ndarray, wanted: float) -> np.ndarray:
+    """For each query, a bit for every leaf of the forest, tree after tree: set if the query reaches it.
 
-    The share of vectors outside all of them is taken as the product over the trees.
+    One queue holds the branches of all trees. Leaves are reached until all together hold a share
+    ``wanted``; the share of vectors outside all of them is taken as the product over the trees.
     """
-    margins = [t.planes @ query - t.cuts for t in forest]
-    open_leaves = [np.zeros(len(t.sizes), bool) for t in forest]
-    queue = [(0.0, k, 0 if len(t.planes) else -1) for k, t in enumerate(forest)]
-    missed = 1.0
-    total = [t.sizes.sum() for t in forest]
-    held = np.zeros(len(forest))
-    while queue and 1 - missed < wanted:
-        crossed, k, node = heapq.heappop(queue)
-        if node < 0:
-            open_leaves[k][-1 - node] = True
-            held[k] += forest[k].sizes[-1 - node]
-            missed = float(np.prod(1 - held / total[k]))
-            continue
-        margin = margins[k][node]
-        near = int(margin > 0)
-        heapq.heappush(queue, (crossed, k, int(forest[k].children[node, near])))
-        heapq.heappush(queue, (max(crossed, abs(margin)), k, int(forest[k].children[node, 1 - near])))
-    return open_leaves
+    children = [t.children.tolist() for t in forest]
+    shares = [(t.sizes / t.sizes.sum()).tolist() for t in forest]
+    first = first_leaves(forest)
+    margins = [queries @ t.planes.T - t.cuts for t in forest]
+    found = np.zeros((len(queries), first[-1]), bool)
+    for i in range(len(queries)):
+        margin = [m[i].tolist() for m in margins]
+        queue = [(0.0, k, 0 if nodes else -1) for k, nodes in enumerate(children)]
+        outside, missed, hits = [1.0] * len(forest), 1.0, []
+        while queue and 1 - missed < wanted:
+            crossed, k, node = heapq.heappop(queue)
+            if node < 0:
+                hits.append(first[k] - 1 - node)
+                left = max(outside[k] - shares[k][-1 - node], 0.0)
+                missed, outside[k] = missed * left / outside[k] if outside[k] else 0.0, left
+                continue
+            across = margin[k][node]
+            near = across > 0
+            heapq.heappush(queue, (crossed, k, children[k][node][near]))
+            heapq.heappush(queue, (max(crossed, abs(across)), k, children[k][node][not near]))
+        found[i, hits] = True
+    return found
+
+
+def first_leaves(forest: list[Tree]) -> list[int]:
+    """Number of each tree's first leaf among all leaves of the forest, and the number of leaves."""
+    return np.cumsum([0, *(len(t.sizes) for t in forest)]).tolist()
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -142,44 +153,55 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
     rng = np.random.default_rng(23)
     forest = [grow_tree(lift(chosen), LEAF, rng) for _ in range(trees)]
 
-    asked = rows.where("asks").select("same", "v").distinct()
-    n, m = distinct.count(), asked.count()
-    data_blocks, query_blocks = -(-n // BLOCK), max(1, -(-m // BLOCK))
-    block = lambda count: F.pmod(F.xxhash64("v"), F.lit(count)).cast("int")
-    data = distinct.withColumn("a", block(data_blocks)).withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    queries = asked.withColumn("b", block(query_blocks)).withColumn("a", F.explode(F.sequence(F.lit(0), F.lit(data_blocks - 1))))
+    first = first_leaves(forest)
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = lift(matrix(batch.column("v")))
+            homes = np.column_stack([leaves(t, x) + at for t, at in zip(forest, first)]).astype(np.int32)
+            yield batch.append_column("homes", pa.FixedSizeListArray.from_arrays(homes.ravel(), trees).cast(pa.list_(pa.int32())))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = np.packbits(opened(forest, np.column_stack([matrix(batch.column("v")), np.zeros(len(batch))]), share), axis=1)
+            yield batch.append_column("reached", pa.array([b.tobytes() for b in bits], pa.binary()))
+
+    # Each vector finds its leaves once and each query walks the trees once, whatever the number of blocks.
+    data = write_and_reload(
+        spark, distinct.select("ids", "v").mapInArrow(enter, "ids array<long>, v array<double>, homes array<int>"), f"{base}/data")
+    asked = write_and_reload(
+        spark, rows.where("asks").select("same", "v").distinct().withColumn("query", F.monotonically_increasing_id()), f"{base}/asked")
+    queries = write_and_reload(
+        spark, asked.select("query", "v").mapInArrow(walk, "query long, v array<double>, reached binary"), f"{base}/queries")
 
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:
-        out: dict[str, list] = {"same": [], "v": [], "id": [], "score": []}
-        if left.num_rows and right.num_rows:
-            x, q = (matrix(t.column("v").combine_chunks()) for t in (left, right))
-            homes = [leaves(t, lift(x)) for t in forest]
-            ids = left.column("ids").to_pylist()
-            for key, vector, y in zip(right.column("same").to_pylist(), right.column("v").to_pylist(), q):
-                open_leaves = reached(forest, np.append(y, 0.0), share)
-                hit = np.zeros(len(x), bool)
-                for home, is_open in zip(homes, open_leaves):
-                    hit |= is_open[home]
-                found = np.flatnonzero(hit)
+        x, q = (matrix(t.column("v").combine_chunks()) for t in (left, right))
+        homes, ids, keys = matrix(left.column("homes").combine_chunks()), left.column("ids").to_pylist(), right.column("query").to_pylist()
+        bits = np.stack([np.frombuffer(b, np.uint8) for b in right.column("reached").to_pylist()])
+        rounding = x.shape[1] * 2.0**-50 * np.sqrt((x * x).sum(axis=1).max())
+        out: list[tuple[int, int, float]] = []
+        for start in range(0, len(q), STEP):
+            some = q[start: start + STEP]
+            is_open = np.ascontiguousarray(np.unpackbits(bits[start: start + STEP], axis=1).T)
+            hit = is_open[homes[:, 0]]
+            for home in homes.T[1:]:
+                hit |= is_open[home]
+            rough = np.where(hit.T, some @ x.T, -np.inf)
+            kth = max(len(x) - k - 1, 0)
+            least = np.partition(rough, kth, axis=1)[:, kth] - rounding * np.sqrt((some * some).sum(axis=1))
+            for y, key, line, low in zip(some, keys[start:], rough, least):
+                found = np.flatnonzero((line >= low) & (line > -np.inf))
                 scores = np.einsum("ij,j->i", x[found], y)
-                if len(found) > k + 1:
-                    least = np.partition(scores, -k - 1)[-k - 1]
-                    found, scores = found[scores >= least], scores[scores >= least]
                 best = sorted((-s, i) for f, s in zip(found.tolist(), scores.tolist()) for i in ids[f])[: k + 1]
-                for s, i in best:
-                    out["same"].append(key)
-                    out["v"].append(vector)
-                    out["id"].append(i)
-                    out["score"].append(-s)
-        return pa.table([pa.array(out["same"], pa.int64()), pa.array(out["v"], pa.list_(pa.float64())),
-                         pa.array(out["id"], pa.int64()), pa.array(out["score"], pa.float64())], names=list(out))
-
-    found = data.groupBy("a", "b").cogroup(queries.groupBy("a", "b")).applyInArrow(
-        rank, "same long, v array<double>, id long, score double")
-    order = Window.partitionBy("same", "v").orderBy(F.desc("score"), "id")
+                out += [(key, i, -s) for s, i in best]
+        columns = list(zip(*out)) or [(), (), ()]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query", "id", "score"])
+
+    found = search_in_blocks(data, queries, rank, "query long, id long, score double")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     top = found.withColumn("at", F.row_number().over(order)).where(F.col("at") <= k + 1)
-    lists = top.groupBy("same", "v").agg(F.sort_array(F.collect_list(F.struct("at", "id", "score"))).alias("near"))
-    own = rows.where("asks").select(F.col("vec_id").alias("query_id"), "same", "v").join(lists, ["same", "v"])
+    lists = top.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("at", "id", "score"))).alias("near"))
+    own = rows.where("asks").select(F.col("vec_id").alias("query_id"), "same", "v").join(asked.join(lists, "query"), ["same", "v"])
     others = F.slice(F.filter("near", lambda c: c["id"] != F.col("query_id")), 1, k)
     return own.select("query_id", F.posexplode(others).alias("at", "hit")).select(
         "query_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("hit.id").alias("vec_id"), "hit.score")
