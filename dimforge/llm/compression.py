@@ -41,7 +41,7 @@ class CompressionBands:
         (64_000, 1.45, 6.0),
         (1_000_000, 1.45, 8.0),
     )
-    chunk_bytes: int = 4096
+    chunk_bytes: int = 1024
     odd_chunk_share: float = 0.3
     level: int = 3
 
