@@ -92,6 +92,7 @@ def fit_bits(x: np.ndarray, bits: np.ndarray, steps: int = 250, rate: float = 0.
 def fit_language_model(texts: DataFrame, labels: DataFrame, per_language: int = 300) -> LanguageModel:
     """Fit on at most ``per_language`` texts of each language named in ``labels`` (doc_id, lang).
 
+    Without any labelled text, the model finds every text undetermined.
     Only their trigram counts reach the driver. Each text is also used with most of its
     trigrams left out at random, so that the model knows short texts.
     """
@@ -102,7 +103,7 @@ def fit_language_model(texts: DataFrame, labels: DataFrame, per_language: int =
     sample = labelled_sample(texts, labels, "lang", per_language)
     rows = with_text_columns(sample, "counts binary", prepare, keep=["lang", "doc_id"]).collect()
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([UNDETERMINED], np.ones((1, 1)), np.zeros((BUCKETS + 1, 1), np.float32), np.ones(1))
     rows.sort(key=lambda r: (r["lang"], r["doc_id"]))
     counts = np.stack([np.frombuffer(r["counts"], "<u2") for r in rows]).astype(np.int64)
     languages = sorted({r["lang"] for r in rows})
@@ -129,8 +130,8 @@ def identify_language(df: DataFrame, model: LanguageModel, text_col: str = "text
                       keep: list[str] | None = None) -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` and ``ambiguous`` for each whole text.
 
-    A text that is null or has no letter is ``und`` with score 0 and is ambiguous. Columns of
-    these names in ``df`` are replaced.
+    A text that is null or has no letter is ``und`` with score 0 and is ambiguous, and so is every
+    text if no language was learned. Columns of these names in ``df`` are replaced.
     """
 
     def prepare():
@@ -138,7 +139,7 @@ def identify_language(df: DataFrame, model: LanguageModel, text_col: str = "text
 
         def score(block: TextBlock) -> list:
             best, nearness, ambiguous = model.predict(trigram_counts(block))
-            known = has_letter(block)
+            known = has_letter(block) & (names[best] != UNDETERMINED)
             return [np.where(known, names[best], UNDETERMINED), np.where(known, nearness, 0.0), ambiguous | ~known]
 
         return score

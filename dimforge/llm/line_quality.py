@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from dimforge.llm.sampling import labelled_sample
+from dimforge.llm.sampling import labelled_sample, log_odds
 from dimforge.llm.texts import SPACE, TextBlock, with_text_columns
 
 LETTER = np.array([chr(b).isalpha() or b >= 128 for b in range(256)]) & (np.arange(256) != 0xD7)
@@ -150,7 +150,8 @@ def fit_chain(lines: Lines, good: np.ndarray, weight: np.ndarray, steps: int = 2
 def fit_line_quality(texts: DataFrame, labels: DataFrame, per_class: int = 1000) -> LineQualityModel:
     """Fit on at most ``per_class`` good and as many bad documents of ``labels`` (doc_id, quality).
 
-    Lines take the label of their document. Good and bad documents weigh alike.
+    Lines take the label of their document. Good and bad documents weigh alike. Without both kinds
+    there is nothing to tell apart: every text with words then scores their share in the sample.
     """
 
     def prepare():
@@ -164,9 +165,10 @@ def fit_line_quality(texts: DataFrame, labels: DataFrame, per_class: int = 1000)
     rows = with_text_columns(labelled_sample(texts, labels, "quality", per_class), "lines binary", prepare,
                              keep=["quality", "doc_id"]).collect()
     rows = sorted((r for r in rows if r["lines"]), key=lambda r: (r["doc_id"], r["quality"]))
-    if len({r["quality"] for r in rows}) < 2:
-        raise ValueError("good and bad documents are both needed")
     width = line_features(TextBlock(np.frombuffer(b"a", np.uint8), np.array([0, 1]))).features.shape[1] + 1
+    good = sum(r["quality"] == 1 for r in rows)
+    if good in (0, len(rows)):
+        return LineQualityModel(np.zeros(width - 1), np.zeros((2, 2)), 1.0, 0.5 - log_odds(good, len(rows)))
     tables = [np.frombuffer(r["lines"], "<f4").reshape(-1, width) for r in rows]
     offsets = np.cumsum([0, *map(len, tables)])
     table = np.vstack(tables).astype(float)

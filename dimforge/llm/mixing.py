@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.llm.columns import set_aside
 from dimforge.llm.sharding import with_running_totals
 from dimforge.sources.tables import new_work_dir, write_and_reload
 
@@ -55,17 +56,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, seed: int = 17, **targets)
     alike. Columns of these names are replaced. ``targets`` are passed to ``source_targets``.
     """
     added = ["size", "source_size", "target", "copies"]
-    kept = [c for c in docs.columns if c not in added]
-    sized = docs.select(*kept, F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"))
+    docs, back = set_aside(docs, ["doc_id", "text", "source"], added)
+    sized = docs.select("*", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"))
     goals = source_targets(spark, sized.select("source", "size"), **targets).withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
     drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     copies = F.floor(rate) + (drawn < rate - F.floor(rate)).cast("long")
     joined = sized.join(goals, F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("copies", copies.cast("int")).select(*kept, *added)
+    return back(joined.withColumn("copies", copies.cast("int")))
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
     """Each row as often as its ``copies`` say, without the columns that ``mix_sources`` added."""
-    repeated = mixed.where(F.col("copies") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.drop("_copy", "size", "source_size", "target", "copies")
+    mixed, back = set_aside(mixed.drop("size", "source_size", "target"), ["copies"])
+    repeated = mixed.where(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return back(repeated).drop("copies")

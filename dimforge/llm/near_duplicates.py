@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.llm.columns import set_aside
 from dimforge.llm.texts import TextBlock, mix64, with_text_columns
 from dimforge.operators.graph import connected_components
 from dimforge.sources.tables import new_work_dir, write_and_reload
@@ -367,6 +368,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Documents without words stay. Of rows that repeat both id and text, one stays.
     """
+    docs, back = set_aside(docs, ["doc_id", "text"])
     placed = components_of_texts(spark, docs).where("component is not null")
     rows = placed.groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("n"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
@@ -378,4 +380,4 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
     match = (F.xxhash64("text") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id"))
     found = docs.join(small(marked), match, "left")
     once = found.where("_stays").dropDuplicates(["_text", "_id"])
-    return found.where("_stays is null").unionByName(once).select(*docs.columns)
+    return back(found.where("_stays is null").unionByName(once))

@@ -6,6 +6,8 @@ with the smallest hashes of their ids, so a sample does not depend on partitioni
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,3 +37,8 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, label: str, per_class:
     by_hash = Window.partitionBy(label).orderBy("_order", "doc_id")
     chosen = near.withColumn("_rank", F.row_number().over(by_hash)).where(F.col("_rank") <= per_class)
     return texts.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", label)), "doc_id")
+
+
+def log_odds(positive: int, total: int) -> float:
+    """Log odds of a label by its share of a sample, for models without examples of both classes."""
+    return math.log((positive + 1) / (total - positive + 1))

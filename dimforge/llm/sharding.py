@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimforge.llm.columns import set_aside
 from dimforge.sources.tables import new_work_dir, write_and_reload
 
 
@@ -52,13 +53,10 @@ def balanced_shards(spark: SparkSession, df: DataFrame, order: list[str], size:
     by at most one row's size; a row larger than a share can leave a neighbouring shard empty.
     Columns of these names are replaced.
     """
-    placed = with_running_totals(spark, df.drop("shard", "slot"), order, size)
+    df, back = set_aside(df, [*order, size], ["shard", "slot"])
+    placed = with_running_totals(spark, df, order, size)
     total = df.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
     middle = 2 * F.col("amount_before") + F.col(size)
     sharded = placed.withColumn("shard", F.floor(middle / F.lit(max(2 * total, 1)) * shards).cast("int"))
     starts = sharded.groupBy("shard").agg(F.min("row_index").alias("_start"))
-    return (
-        sharded.join(F.broadcast(starts), "shard")
-        .withColumn("slot", F.col("row_index") - F.col("_start"))
-        .select(*[c for c in df.columns if c not in ("shard", "slot")], "shard", "slot")
-    )
+    return back(sharded.join(F.broadcast(starts), "shard").withColumn("slot", F.col("row_index") - F.col("_start")))

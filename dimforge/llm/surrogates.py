@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.llm.columns import set_aside
 from dimforge.sources.tables import new_work_dir, write_and_reload
 
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа|г-жа)"
@@ -53,7 +54,7 @@ PATTERNS = {
     "national_id": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "card": r"(?<![\w-])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![\w-])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?![\w]|\.[0-9])",
-    "person": rf"(?<![\p{{L}}-])(?:{FEMALE}|{MALE})\.? (?:{BEFORE_NAME}|{NAME} ){{0,6}}{NAME}",
+    "person": rf"(?<![\p{{L}}-])(?:{FEMALE}|{MALE})\.? (?:{BEFORE_NAME}|{NAME} ){{0,40}}{NAME}",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -228,8 +229,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text_c
     named ``count_col`` is replaced.
     """
     text = F.col(text_col)
-    docs = docs.drop(count_col) if count_col else docs
     counted = [count_col] if count_col else []
+    docs, back = set_aside(docs, [text_col], counted)
     clue = functools.reduce(lambda found, c: found | text.contains(c), CLUES, text.rlike("[0-9]"))
     private = F.coalesce(clue & text.rlike(ANY), F.lit(False))
     titled = F.regexp_extract_all(text, F.lit(PATTERNS["person"]), F.lit(0))
@@ -255,4 +256,4 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text_c
     changed = touched.join(swaps, "_key").withColumn(text_col, woven(F.split(text, F.col("_any"), -1), F.col("_new.surrogate")))
     changed = changed.withColumns({c: F.size("_new") for c in counted})
     same = docs.where(~private).withColumns({c: F.lit(0) for c in counted})
-    return same.unionByName(changed.select(*same.columns))
+    return back(same.unionByName(changed.select(*[F.col(f"`{c}`") for c in same.columns])))

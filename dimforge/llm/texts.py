@@ -165,5 +165,5 @@ def with_text_columns(
                 yield pa.RecordBatch.from_arrays([*old, *new], names=schema.names)
                 start += len(block)
 
-    source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").cast("string").alias("_text"))
-    return source.mapInArrow(run, schema)
+    columns = [F.col(f"`{c}`") for c in kept] + [F.col(f"`{text_col}`").cast("string")]
+    return df.select(*[c.alias(str(i)) for i, c in enumerate(columns)]).mapInArrow(run, schema)

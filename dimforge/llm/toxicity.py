@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from dimforge.llm.language import LETTERS, LanguageModel, trigram_counts
-from dimforge.llm.sampling import labelled_sample
+from dimforge.llm.sampling import labelled_sample, log_odds
 from dimforge.llm.texts import TextBlock, with_text_columns
 
 BUCKETS = 1 << 15
@@ -209,7 +209,8 @@ def fit_toxicity_model(texts: DataFrame, labels: DataFrame, language: LanguageMo
 
     Four fifths train the network; the rest set the thresholds (with fewer than ``least`` toxic
     texts among them, all do). A language with fewer than
-    ``least`` toxic or clean texts there takes the threshold of all languages together.
+    ``least`` toxic or clean texts there takes the threshold of all languages together. Without both
+    kinds there is nothing to tell apart: every text then scores their share in the sample.
     """
 
     def prepare():
@@ -223,8 +224,11 @@ def fit_toxicity_model(texts: DataFrame, labels: DataFrame, language: LanguageMo
     sample = labelled_sample(texts, labels, "toxic", per_class)
     rows = with_text_columns(sample, "words binary, spoken int", prepare, keep=["toxic", "doc_id"]).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["toxic"]))
-    if len({r["toxic"] for r in rows}) < 2:
-        raise ValueError("toxic and clean texts are both needed")
+    toxic = sum(r["toxic"] == 1 for r in rows)
+    if toxic in (0, len(rows)):
+        known, filters = start_filters(np.zeros(0, np.uint64), np.zeros(0), np.random.default_rng(0))
+        filters.out[:], filters.out_bias = 0, 0.0
+        return ToxicityModel(known, filters, language, np.full(len(language.languages), -log_odds(toxic, len(rows))))
     rng = np.random.default_rng(5)
     words = [np.frombuffer(r["words"], "<u8") for r in rows]
     truth, spoken = np.array([r["toxic"] == 1 for r in rows]), np.array([r["spoken"] for r in rows])

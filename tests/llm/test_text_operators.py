@@ -69,12 +69,13 @@ def test_compression_judges_the_end_of_a_text(make_docs):
     words = ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(400)]
     prose = " ".join(rng.choices(words, k=2000))
     noise = base64.b64encode(rng.randbytes(3000)).decode()
-    texts = [prose[:8096], prose[:4096] + noise, noise + prose[:4096]]
+    texts = [prose[:8096], prose[:4096] + noise, noise + prose[:4096], prose[:2500] + noise[:1500], prose[:1500]]
     rows = compression.compression_quality(make_docs([(i, t, None, None) for i, t in enumerate(texts)])).collect()
     got = {r.doc_id: r for r in rows}
-    assert all(compression.CompressionBands().fits(8096, r.ratio) for r in rows)
+    assert all(compression.CompressionBands().fits(len(texts[r.doc_id]), r.ratio) for r in rows)
     assert got[0].kept and got[0].odd_chunks == 0
     assert not got[1].kept and got[1].odd_chunks == 0.5 and not got[2].kept
+    assert not got[3].kept and got[4].kept
 
 
 @pytest.mark.parametrize("query, column, label, least", [
