@@ -181,17 +181,23 @@ def expirations(stage: DataFrame, versions: DataFrame, spec: DimensionSpec, rt:
     return pairs.select(*[pick(c).alias(c) for c in stage.columns])
 
 
-def resolve_same_hash(refresh: DataFrame, expire: DataFrame, new: DataFrame) -> DataFrame:
+def resolve_same_hash(refresh: DataFrame, expire: DataFrame, new: DataFrame, moments: DataFrame) -> DataFrame:
     """Union of the change sets with one row per fingerprint: the refresh, else the
-    expiry, else one new row (the least id). An aggregate, so it combines map-side."""
+    expiry (of several the least id), else the new row of the latest record. ``moments``
+    gives the ``moment`` of each new ``id``, greater for later records. An aggregate, so it
+    combines map-side."""
     cols = refresh.columns
+    new = new.join(moments.select("id", F.col("moment").alias("_moment")), "id", "left")
     u = refresh.unionByName(expire).unionByName(new, allowMissingColumns=True)
     rank = F.coalesce(
         *[F.when(F.col("operation") == op, F.lit(r)) for op, r in _RANK.items()], F.lit(len(_RANK))
     )
+    row, stored = F.struct(*[F.col(c) for c in cols]), rank < _RANK["insert"]
+    first_stored = F.min_by(row, F.when(stored, F.struct(rank, F.col("id"))))
+    last_new = F.max_by(row, F.when(~stored, F.struct("_moment", "id")))
     return (
         u.groupBy("hash_column")
-        .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(rank, F.col("id"))).alias("_row"))
+        .agg(F.coalesce(first_stored, last_new).alias("_row"))
         .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
     )
 

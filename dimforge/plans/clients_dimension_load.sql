@@ -1,5 +1,5 @@
 -- Whole client load at 2024-02-01T00:00:00Z: the three change sets, one row per
--- fingerprint (refresh, else expiry, else the new row with the least id), merged on
+-- fingerprint (refresh, else expiry, else the new row of the latest record), merged on
 -- the fingerprint into the stored dimension.
 WITH r AS (
 WITH s AS (
@@ -173,8 +173,11 @@ WHERE d.currentflag AND d.hash_column <> s.hash_column
 ), u AS (
     SELECT *, 0 AS rnk FROM r UNION ALL SELECT *, 1 FROM e UNION ALL SELECT *, 2 FROM n
 ), best AS (
-    SELECT * EXCLUDE (rnk) FROM u
-    QUALIFY row_number() OVER (PARTITION BY hash_column ORDER BY rnk, id) = 1
+    SELECT * EXCLUDE (rnk, emitted, visible, record) FROM u LEFT JOIN (
+        SELECT md5(_airbyte_ab_id || '|' || '2024-02-01T00:00:00.000000Z') AS id, max(_airbyte_emitted_at) AS emitted,
+            max(_airbyte_normalized_at) AS visible, _airbyte_ab_id AS record
+        FROM client_landing GROUP BY _airbyte_ab_id) USING (id)
+    QUALIFY row_number() OVER (PARTITION BY hash_column ORDER BY rnk, emitted DESC NULLS LAST, visible DESC NULLS LAST, record DESC NULLS LAST, id) = 1
 )
 SELECT id, operation, currentflag, expdate, clientid, hash_column, loaddate, address_city, address_governorate, client_createdat_local, client_modifiedat_local, utc, client_status, clientname_en, clienttype, industrytype, numofemployees, salaryadvanceaccesslevel FROM client_dimension d WHERE d.hash_column NOT IN (SELECT hash_column FROM best)
 UNION ALL

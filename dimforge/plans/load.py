@@ -140,7 +140,7 @@ def run_load(
     publishes only after the checks pass.
     """
     from dimforge.operators.contracts import ContractViolation
-    from dimforge.plans.stage import build_stage, employer_index
+    from dimforge.plans.stage import batch_records, build_stage, employer_index, record_moments
     from pyspark.sql import Observation
 
     ensure_utc(spark)
@@ -191,7 +191,8 @@ def run_load(
             changes = replace.unionByName(new, allowMissingColumns=True).cache()
             match_key, match = "id", replace.select("id")
         else:
-            changes = resolve_same_hash(refresh, expire, new).cache()
+            batch = records if records is not None else batch_records(landing, spec, rt, wm)
+            changes = resolve_same_hash(refresh, expire, new, record_moments(batch, rt)).cache()
             match_key, match = "hash_column", changes.select("hash_column")
     cstats = change_stats(changes)
     if cstats["null_ids"] or cstats["repeated_ids"]:

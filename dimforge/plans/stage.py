@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dimforge.functions.columns import fingerprint, json_member, local_time, version_id
 from dimforge.functions.runtime import RunTime
 from dimforge.operators.joins import DEFAULT_LIMITS, JoinLimits, skew_safe_left_join
-from dimforge.operators.records import incremental_batch, latest_per_key
+from dimforge.operators.records import LATEST_ORDER, incremental_batch, latest_per_key
 from dimforge.specs import RECORD_ID, VISIBLE_AT, DimensionSpec
 
 PARENT_KEY = "_parent_clientid"
@@ -68,6 +68,11 @@ def batch_records(landing: DataFrame, spec: DimensionSpec, rt: RunTime, watermar
     return incremental_batch(landing, rt.instant_col(), watermark)
 
 
+def record_moments(batch: DataFrame, rt: RunTime) -> DataFrame:
+    """``id`` that each record of a batch gets in the stage, and its ``moment``: greater for later records."""
+    return batch.select(version_id(F.col(RECORD_ID), rt.iso).alias("id"), F.struct(*LATEST_ORDER).alias("moment"))
+
+
 def dedup_batch(batch: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Latest record per non-NULL key; every NULL-key record stays (copies once)."""
     return latest_per_key(batch, spec.landing_key, keep_null_keys=True)

@@ -192,3 +192,11 @@ def test_new_column_is_null_on_old_rows(spark, base):
     out = append_new_columns(dim, batch)
     assert out.columns[-1] == "client_plan"
     assert out.where("client_plan IS NULL").count() == dim.count()
+
+
+def test_latest_of_equal_new_records_without_key_stays(spark, base):
+    _, dim = base
+    hours = [13, 19, 15, 17]
+    rows = [client(None, f"2024-02-01T{h}:00:00Z", planid="N1", industrytype=f"at {h}") for h in hours]
+    found = _load(spark, rows + rows[:2], dim, T2).dimension.where("clientid IS NULL").collect()
+    assert [r.industrytype for r in found] == ["at 19"]
