@@ -133,7 +133,9 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column
     # Private addresses first, then reserved ones, then any.
     network = F.when(attempt == 0, 10).when(attempt == 1, 240 + number(digest, 7, 1)).otherwise(number(digest, 7, 2))
     address = F.concat_ws(".", network.cast("string"), *[number(digest, i, 2).cast("string") for i in (1, 3, 5)])
-    host = F.concat(F.lit("@"), F.substring(digest, 50, 6), F.lit(".example.com"))
+    # Addresses at one host stay at one host.
+    real_host = F.lower(F.substring_index(entity, "@", -1))
+    host = F.concat(F.lit("@"), F.substring(F.sha2(F.concat_ws("\u0001", F.lit(key), real_host), 256), 1, 12), F.lit(".example.com"))
     return (
         F.when(kind == "email", F.concat(plain, host))
         .when(kind == "card", with_check_digit(plain))
