@@ -54,10 +54,10 @@ def previous_in_ranges(rows: DataFrame, key: str, order: list[str], cols: list[s
 
 
 def running_in_ranges(rows: DataFrame, key: str, order: list[str], col: str, how: str) -> DataFrame:
-    """Replace ``col`` by its running ``sum`` or ``max`` over the records of each key up to this one,
+    """Replace ``col`` by its running ``sum``, ``max`` or ``min`` over the records of each key up to this one,
     on rows from :func:`in_ranges`."""
-    total = {"sum": F.sum, "max": F.max}[how]
-    joined = {"sum": lambda a, b: a + F.coalesce(b, F.lit(0)), "max": F.greatest}[how]
+    total = {"sum": F.sum, "max": F.max, "min": F.min}[how]
+    joined = {"sum": lambda a, b: a + F.coalesce(b, F.lit(0)), "max": F.greatest, "min": F.least}[how]
     ends = rows.groupBy("_range").agg(F.max(key).alias("_last"))
     tails = rows.join(F.broadcast(ends), "_range").where(F.col(key) == F.col("_last"))
     tails = tails.groupBy("_range", "_last").agg(total(col).alias("_total"))

@@ -10,6 +10,7 @@ import pytest
 from dimforge.plans import (
     change_reports,
     dimension_reports,
+    disbursements,
     estimates,
     histories,
     jobs,
@@ -22,7 +23,7 @@ from dimforge.streaming import landing_streams
 from dimforge.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {}
-for module in (jobs, change_reports, dimension_reports, landing_reports, estimates, landing_streams, schedule, histories, reconciliation, workforce):
+for module in (jobs, change_reports, dimension_reports, landing_reports, estimates, landing_streams, schedule, histories, reconciliation, workforce, disbursements):
     for name in REFERENCE_SQL:
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
