@@ -11,6 +11,7 @@ from dimforge.plans import (
     change_reports,
     dimension_reports,
     disbursements,
+    drift,
     estimates,
     histories,
     jobs,
@@ -23,7 +24,7 @@ from dimforge.streaming import landing_streams
 from dimforge.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {}
-for module in (jobs, change_reports, dimension_reports, landing_reports, estimates, landing_streams, schedule, histories, reconciliation, workforce, disbursements):
+for module in (jobs, change_reports, dimension_reports, landing_reports, estimates, landing_streams, schedule, histories, reconciliation, workforce, disbursements, drift):
     for name in REFERENCE_SQL:
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
