@@ -173,11 +173,13 @@ def committed_units(spark: SparkSession, base: str) -> list[str]:
 
 
 def read_units(spark: SparkSession, base: str, schema) -> DataFrame:
-    """All committed units under ``base`` as one table (empty with ``schema`` if none)."""
+    """All committed units under ``base`` as one table (empty with ``schema`` if none). Their names
+    have the form ``kind=value``, so that units written with folders can be read together."""
     paths = committed_units(spark, base)
+    empty = spark.createDataFrame([], schema)
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+        return empty
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*empty.columns)
 
 
 class LastingTable:

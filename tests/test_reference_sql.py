@@ -20,11 +20,11 @@ from dimforge.plans import (
     schedule,
     workforce,
 )
-from dimforge.streaming import landing_streams
+from dimforge.streaming import employer_wait, landing_streams
 from dimforge.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {}
-for module in (jobs, change_reports, dimension_reports, landing_reports, estimates, landing_streams, schedule, histories, reconciliation, workforce, disbursements, drift):
+for module in (jobs, change_reports, dimension_reports, landing_reports, estimates, landing_streams, schedule, histories, reconciliation, workforce, disbursements, drift, employer_wait):
     for name in REFERENCE_SQL:
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
