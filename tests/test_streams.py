@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.records import DAY, distinct_records
 from dimforge.plans.stage import AddedColumn
-from dimforge.sources.tables import new_work_dir, read_landing
+from dimforge.sources.tables import new_work_dir, read_dimension, read_landing
 from dimforge.specs import CLIENTS, EMPLOYEES
 from dimforge.streaming.dimension_stream import clients_stream_restart, dimension_stream
 from dimforge.streaming.landing_streams import client_headcount_stream, landing_stream_dedup
@@ -104,3 +104,15 @@ def test_a_day_reads_its_own_files(spark, data_root):
     ds = dimension_stream(spark, f"{data_root}/sf0.001", CLIENTS, first=FIRST, last=FIRST)
     day = ds.inbox().where(F.col(DAY) == F.lit("2024-01-03").cast("date"))
     assert 0 < len(day.inputFiles()) and "PartitionFilters: [isnotnull(_day" in day._jdf.queryExecution().toString()
+
+
+def test_new_files_continue_the_dimension(spark, data_root, tmp_tables):
+    """Each call finds more files in the landing folder; the days join up as if all had been there."""
+    data_dir = f"{data_root}/sf0.001"
+    days = {"first": FIRST, "last": "2024-01-05T00:00:00Z"}
+    read_dimension(spark, data_dir, CLIENTS).write.parquet(f"{tmp_tables}/client_dimension.parquet")
+    rows, state = read_landing(spark, data_dir, CLIENTS), new_work_dir(spark, "files")
+    for part in ("_airbyte_normalized_at < '2024-01-03 12:00:00'", "_airbyte_normalized_at >= '2024-01-03 12:00:00'"):
+        rows.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_tables}/client_landing.parquet")
+        found = dimension_stream(spark, tmp_tables, CLIENTS, state, **days).dimension
+    assert _rows(found) == _rows(dimension_stream(spark, data_dir, CLIENTS, **days).dimension)
