@@ -11,16 +11,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.runtime import RunTime, daily_schedule, watermark_threshold
-from dimforge.operators.records import DAY, by_day, incremental_batch
+from dimforge.operators.records import DAY, by_day, incremental_batch, records_by_run
 from dimforge.plans.load import LoadOptions, high_watermark, parse_watermark, run_load
-from dimforge.plans.stage import AddedColumn
+from dimforge.plans.stage import AddedColumn, StagedRuns, employer_index
 from dimforge.sources.tables import (
     ensure_utc,
     new_work_dir,
@@ -45,25 +45,46 @@ def committed(spark: SparkSession, state_dir: str, spec: DimensionSpec, rt: RunT
     return read_marker(spark, _run_dir(state_dir, spec, rt))
 
 
-# Chooses the landing rows of one run: (run time, previous watermark) -> records, or
-# None to select by the watermark.
-RecordSelector = Callable[[RunTime, datetime], DataFrame | None]
+class NightlyBatches:
+    """The landing records of midnight runs: each takes what was emitted after the dimension's watermark.
+
+    Nearly every run moves the watermark to its own time. ``ahead`` gives the batches of all runs on
+    that assumption, ``alone`` that of a run whose predecessor changed nothing."""
+
+    def __init__(self, spark: SparkSession, landing: DataFrame):
+        self.spark = spark
+        self.landing = landing
+        self.select: Callable[[RunTime, datetime], DataFrame] | None = None
+        self.start: tuple[RunTime, datetime] | None = None
+
+    def ahead(self, runs: list[RunTime], watermark: datetime) -> DataFrame:
+        self.start = runs[0], watermark
+        return records_by_run(self.landing, runs[0].instant.date(), runs[-1].instant.date(), watermark)
+
+    def alone(self, rt: RunTime, watermark: datetime) -> DataFrame | None:
+        """The batch of the run at ``rt``, or None if it is the one that ``ahead`` gave."""
+        if (rt, watermark) == self.start or watermark_threshold(watermark) == rt.instant - timedelta(days=1):
+            return None
+        self.select = self.select or emitted_since(self.spark, self.landing)
+        return self.select(rt, watermark)
 
 
 def run_schedule(
     spark: SparkSession,
     spec: DimensionSpec,
-    landing: DataFrame,
+    batches: NightlyBatches,
     start_dim: DataFrame,
     run_times: Iterable[RunTime],
     state_dir: str,
     clients_landing: DataFrame | None = None,
-    select_records: RecordSelector | None = None,
     options: LoadOptions = LoadOptions(write_changesets=False),
     before_commit: Callable[[RunTime], None] | None = None,
     added: tuple[AddedColumn, ...] = (),
 ) -> tuple[DataFrame, list[dict]]:
-    """Apply one load per run time in order; returns the last dimension and per-run stats.
+    """Apply one load per midnight in order; returns the last dimension and per-run stats.
+
+    The stages of all runs still to do are built in one pass (see :class:`StagedRuns`); each run
+    then merges its own into the dimension of the run before it and writes the result.
 
     Committed runs are skipped (their stats come from the marker); ``before_commit``
     is called after a run's output is written and before it is committed. A run writes the
@@ -72,15 +93,14 @@ def run_schedule(
     dimension is fully validated by the first run; later runs trust the dimension
     their predecessor validated and only check the new rows' keys.
     """
-    from dimforge.plans.stage import employer_index
-
     ensure_utc(spark)
-    parents = employer_index(clients_landing) if spec.lookup_parent else None
+    run_times = list(run_times)
+    parents = stages = None
     dim = start_dim
     watermark = None
     trusted = False
     stats = []
-    for rt in run_times:
+    for i, rt in enumerate(run_times):
         marker = committed(spark, state_dir, spec, rt)
         if marker is not None:
             dim = spark.read.schema(T.StructType.fromJson(marker["schema"])).parquet(marker["path"])
@@ -90,12 +110,16 @@ def run_schedule(
             continue
         if watermark is None:
             watermark = high_watermark(dim)
+        if stages is None:
+            parents = employer_index(clients_landing) if spec.lookup_parent else None
+            stages = StagedRuns(spark, batches.ahead(run_times[i:], watermark), spec, parents, added, options.limits)
         attempt = f"{_run_dir(state_dir, spec, rt)}/attempt={uuid.uuid4().hex[:12]}"
-        records = select_records(rt, watermark) if select_records else None
+        records = batches.alone(rt, watermark)
         opts = LoadOptions(options.merge_on, options.write_changesets, trusted, options.limits)
         outcome = run_load(
-            spark, spec, landing, dim, rt, attempt, parents, opts, watermark=watermark, records=records,
-            extra=AddedColumn.in_force(added, rt),
+            spark, spec, None, dim, rt, attempt, parents, opts, watermark=watermark, records=records,
+            extra=AddedColumn.in_force(added, rt), staged=stages.stage(rt) if records is None else None,
+            dim_rows=stats[-1]["total_rows"] if stats else None,
         )
         info = dict(outcome.stats)
         info["path"] = outcome.path
@@ -126,14 +150,13 @@ def daily_loads(
     ensure_utc(spark)
     state_dir = state_dir or new_work_dir(spark, f"{spec.name}_daily")
     clients_landing = read_table(spark, data_dir, CLIENTS.landing_table) if spec.lookup_parent else None
-    landing = read_landing(spark, data_dir, spec)
     return run_schedule(
-        spark, spec, landing, read_dimension(spark, data_dir, spec), daily_schedule(first, last), state_dir, clients_landing,
-        select_records=emitted_since(spark, landing),
+        spark, spec, NightlyBatches(spark, read_landing(spark, data_dir, spec)), read_dimension(spark, data_dir, spec),
+        daily_schedule(first, last), state_dir, clients_landing,
     )
 
 
-def emitted_since(spark: SparkSession, landing: DataFrame) -> RecordSelector:
+def emitted_since(spark: SparkSession, landing: DataFrame) -> Callable[[RunTime, datetime], DataFrame]:
     """Selects each run's batch by its watermark from a copy of the landing table with a folder for
     each day of emission, so that a run opens the days after its watermark only."""
     path = new_work_dir(spark, "landing_by_day")

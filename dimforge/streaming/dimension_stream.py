@@ -15,15 +15,13 @@ delivery.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimforge.functions.runtime import RunTime, daily_schedule, instant_literal
-from dimforge.operators.records import DAY, by_day, day_window_batch, run_day
+from dimforge.functions.runtime import RunTime, daily_schedule
+from dimforge.operators.records import DAY, by_day, run_day
 from dimforge.plans.load import LoadOptions
 from dimforge.plans.schedule import SCHEDULE_FIRST, SCHEDULE_LAST, run_schedule
 from dimforge.plans.stage import AddedColumn
@@ -37,7 +35,7 @@ from dimforge.sources.tables import (
     table_path,
     write_once,
 )
-from dimforge.specs import CLIENTS, EMPLOYEES, VISIBLE_AT, DimensionSpec
+from dimforge.specs import CLIENTS, EMITTED_AT, EMPLOYEES, VISIBLE_AT, DimensionSpec
 
 
 def landing_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,6 +53,20 @@ def landing_stream(spark: SparkSession, data_dir: str, table: str, max_files_per
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
+class DailyBatches:
+    """The records in the inbox of a stream: each belongs to the run of the day it became visible."""
+
+    def __init__(self, inbox: DataFrame):
+        self.inbox = inbox
+
+    def ahead(self, runs: list[RunTime], _watermark) -> DataFrame:
+        first, last = (F.lit(rt.instant.date()) for rt in (runs[0], runs[-1]))
+        return self.inbox.where(F.col(DAY).between(first, last) & F.col(EMITTED_AT).isNotNull())
+
+    def alone(self, _rt: RunTime, _watermark) -> None:
+        return None
+
+
 class DimensionStream:
     """State and handlers of one streaming dimension under ``state_dir``."""
 
@@ -119,15 +131,9 @@ class DimensionStream:
                 return self.dimension
             days = [d for d in days if d.instant.timestamp() * 1_000_000 < seen_us]
 
-        def select(rt: RunTime, _watermark):
-            start = instant_literal(rt.instant - timedelta(days=1))
-            mine = inbox.where(F.col(DAY) == F.lit(rt.instant.date())).drop(DAY)
-            return day_window_batch(mine, start, rt.instant_col())
-
         self.dimension, self.stats = run_schedule(
-            self.spark, self.spec, inbox, self.start_dim, days, self.state_dir, self.clients_landing,
-            select_records=select, options=self.options, before_commit=self.before_commit,
-            added=self.added,
+            self.spark, self.spec, DailyBatches(inbox), self.start_dim, days, self.state_dir, self.clients_landing,
+            options=self.options, before_commit=self.before_commit, added=self.added,
         )
         return self.dimension
 

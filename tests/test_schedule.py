@@ -3,8 +3,10 @@ finished runs, and gives the same dimension as an uninterrupted replay."""
 
 import pytest
 
+from dimforge.functions.runtime import daily_schedule
+from dimforge.plans.load import run_load
 from dimforge.plans.schedule import daily_loads, load_change_summary
-from dimforge.sources.tables import new_work_dir
+from dimforge.sources.tables import new_work_dir, read_dimension, read_landing
 from dimforge.specs import CLIENTS, EMPLOYEES
 
 FIRST, LAST = "2024-01-02T00:00:00Z", "2024-01-06T00:00:00Z"
@@ -61,6 +63,34 @@ def test_schedule_matches_reference_sql_replay(spark, data_root, spec, name):
     assert sorted((tuple(_norm(v) for v in r) for r in got.collect()), key=repr) == want
 
 
+def test_runs_after_a_quiet_day_equal_single_loads(spark, data_root, tmp_tables):
+    """Nothing lands on one day, some records land late and some before their emission time."""
+    data_dir = f"{data_root}/sf0.001"
+    seen = "_airbyte_normalized_at"
+    quiet = f"{seen} > '2024-01-02' AND {seen} <= '2024-01-03'"
+    rows = read_landing(spark, data_dir, CLIENTS).selectExpr("*", f"{quiet} AS q").selectExpr(
+        *[c for c in read_landing(spark, data_dir, CLIENTS).columns if c != seen],
+        f"CASE WHEN q THEN {seen} + INTERVAL 1 DAY WHEN hash(_airbyte_ab_id) % 5 = 0 THEN {seen} - INTERVAL 2 DAYS ELSE {seen} END AS {seen}",
+    ).where(f"NOT ({quiet})")
+    rows.coalesce(1).write.parquet(f"{tmp_tables}/client_landing.parquet")
+    dim = read_dimension(spark, data_dir, CLIENTS)
+    dim.write.parquet(f"{tmp_tables}/client_dimension.parquet")
+    got, _ = daily_loads(spark, tmp_tables, CLIENTS, first=FIRST, last=LAST)
+    for rt in daily_schedule(FIRST, LAST):
+        dim = run_load(spark, CLIENTS, read_landing(spark, tmp_tables, CLIENTS), dim, rt, new_work_dir(spark, "single")).dimension
+    assert _rows(got) == _rows(dim)
+
+
+def test_runs_share_one_staging_pass(spark, data_root, monkeypatch):
+    """No run stages records by itself while each one before it changed something."""
+    def staged_again(*_args, **_kwargs):
+        raise AssertionError("a run built a stage of its own")
+
+    monkeypatch.setattr("dimforge.plans.stage.build_stage", staged_again)
+    _, stats = daily_loads(spark, f"{data_root}/sf0.01", EMPLOYEES, first=FIRST, last="2024-01-03T00:00:00Z")
+    assert all(s["inserted"] for s in stats)
+
+
 def _norm(v):
     import datetime
 
