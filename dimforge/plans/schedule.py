@@ -113,13 +113,14 @@ def run_schedule(
         if stages is None:
             parents = employer_index(clients_landing) if spec.lookup_parent else None
             stages = StagedRuns(spark, batches.ahead(run_times[i:], watermark), spec, parents, added, options.limits)
+            new_ids = stages.have_new_ids(dim)
         attempt = f"{_run_dir(state_dir, spec, rt)}/attempt={uuid.uuid4().hex[:12]}"
         records = batches.alone(rt, watermark)
         opts = LoadOptions(options.merge_on, options.write_changesets, trusted, options.limits)
         outcome = run_load(
             spark, spec, None, dim, rt, attempt, parents, opts, watermark=watermark, records=records,
             extra=AddedColumn.in_force(added, rt), staged=stages.stage(rt) if records is None else None,
-            dim_rows=stats[-1]["total_rows"] if stats else None,
+            dim_rows=stats[-1]["total_rows"] if stats else None, new_ids=new_ids and records is None,
         )
         info = dict(outcome.stats)
         info["path"] = outcome.path

@@ -7,8 +7,19 @@ from pyspark.sql import functions as F
 
 from builders import CLIENT_LANDING_DDL, EMPLOYEE_LANDING_DDL, client, employee, frame
 from dimforge.operators.contracts import ContractViolation, enforce_keys, enforce_schema
-from dimforge.operators.scd import MergeConflictError, append_new_columns, merge_upsert
+from dimforge.functions.runtime import RunTime
+from dimforge.operators.joins import JoinLimits
+from dimforge.operators.records import DAY
+from dimforge.operators.scd import (
+    MergeConflictError,
+    append_new_columns,
+    change_sets,
+    merge_upsert,
+    merged_changes,
+    resolve_same_hash,
+)
 from dimforge.plans.load import LoadOptions, StaleBatchError, run_load
+from dimforge.plans.stage import StagedRuns
 from dimforge.sources.tables import new_work_dir
 from dimforge.specs import CLIENTS, EMPLOYEES
 
@@ -200,3 +211,24 @@ def test_latest_of_equal_new_records_without_key_stays(spark, base):
     rows = [client(None, f"2024-02-01T{h}:00:00Z", planid="N1", industrytype=f"at {h}") for h in hours]
     found = _load(spark, rows + rows[:2], dim, T2).dimension.where("clientid IS NULL").collect()
     assert [r.industrytype for r in found] == ["at 19"]
+
+
+@pytest.mark.parametrize("limits", [JoinLimits(), JoinLimits(0, 0, 0)], ids=["small", "large"])
+def test_changes_of_one_pass_equal_the_merged_change_sets(spark, base, limits):
+    _, dim = base
+    seen = "2024-02-01T12:00:00Z"
+    batch = [
+        client("A", seen), client("B", seen, industrytype="Farms"), client("C", seen, status="SUSPENDED"), client("F", seen),
+        client(None, seen), client(None, seen), client(None, seen, status="SUSPENDED"),
+        client("G", seen, planid="H::P2"), client("G::H", seen, planid="P2"),  # one fingerprint
+    ]
+    twice = dim.where("clientid = 'C'").selectExpr("'x' AS id", *dim.columns[1:]).withColumn("hash_column", F.lit("h"))
+    expired = dim.where("clientid = 'A'").selectExpr("'y' AS id", "'exp' AS operation", "false AS currentflag", *dim.columns[3:])
+    dim = dim.unionByName(twice).unionByName(expired).withColumn("region", F.col("clientid"))
+    records = frame(spark, batch, CLIENT_LANDING_DDL).withColumn(DAY, F.lit("2024-02-02").cast("date"))
+    stage, n = StagedRuns(spark, records, CLIENTS, limits=limits).stage(RunTime.of(T2))
+    sets = change_sets(stage, dim, CLIENTS, n, limits)
+    want = resolve_same_hash(sets.refresh, sets.expire, sets.new).select(*dim.columns)
+    got = merged_changes(stage, dim, CLIENTS, n, limits)
+    assert got.schema.names == dim.columns and n == len(batch)
+    assert _rows(got) == _rows(want) and {r["operation"] for r in _rows(got)} == {"insert", "update", "exp"}

@@ -91,6 +91,17 @@ def test_runs_share_one_staging_pass(spark, data_root, monkeypatch):
     assert all(s["inserted"] for s in stats)
 
 
+def test_a_run_takes_few_jobs(spark, data_root):
+    """A small batch costs what its jobs cost to start, so a run must not need many."""
+    def jobs(last):
+        spark.sparkContext.setJobGroup(last, last)
+        daily_loads(spark, f"{data_root}/sf0.01", EMPLOYEES, first=FIRST, last=last)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(last))
+
+    assert jobs("2024-01-04T00:00:00Z") - jobs("2024-01-02T00:00:00Z") <= 2 * 9
+
+
 def _norm(v):
     import datetime
 
