@@ -2,7 +2,8 @@
 
 import re
 
-from dimforge.plans.identity import employee_identity_components
+from dimforge.operators.joins import JoinLimits
+from dimforge.plans.identity import employee_identity_components, identity_links
 from dimforge.sources.tables import read_landing
 from dimforge.specs import EMPLOYEES
 
@@ -68,3 +69,20 @@ def test_transitive_links(spark, tmp_tables):
     assert got == {"e1": ("e1", 3), "e2": ("e1", 3), "e3": ("e1", 3), "e4": ("e4", 1), "e5": ("e5", 1),
                    "x1": ("x1", 2), "x2": ("x1", 2), "n:777": ("n:777", 1)}
     assert got == _brute_force([(r["clientemployeeid"], r["nationalid"], r["mobilenumber"]) for r in rows])
+
+
+def test_only_shared_identifiers_make_links(spark, tmp_tables):
+    # Made-up employees: five share one mobile number, e8 and e9 share nothing.
+    from builders import EMPLOYEE_LANDING_DDL, employee, frame
+
+    day = "2024-01-01T00:00:00Z"
+    rows = [employee(f"e{i}", "C1", day, nationalid=f"N{i}", mobilenumber="0100") for i in range(1, 6)]
+    rows += [employee(f"e{i}", "C1", day, nationalid=f"N{i}", mobilenumber=f"015{i}") for i in (8, 9)]
+    landing = frame(spark, rows + rows[:1], EMPLOYEE_LANDING_DDL)
+    for limits in (JoinLimits(), JoinLimits(broadcast_rows=0, hot_rows=3, salts=4)):
+        links = [tuple(r) for r in identity_links(spark, landing, limits).collect()]
+        assert sorted(links) == [(f"e{i}", "e1") for i in range(2, 6)]
+    landing.write.parquet(f"{tmp_tables}/employee_landing.parquet")
+    for limits in (JoinLimits(), JoinLimits(broadcast_rows=0, hot_rows=3, salts=4)):
+        got = {tuple(r) for r in employee_identity_components(spark, tmp_tables, limits).collect()}
+        assert got == {(f"e{i}", "e1", 5) for i in range(1, 6)} | {("e8", "e8", 1), ("e9", "e9", 1)}
