@@ -1,9 +1,10 @@
 """Nightly schedules: a sequence of loads, each reading the previous result.
 
-Every run writes its dimension to ``<state_dir>/<dimension>/run=<T>/attempt=<id>`` and
-then a commit marker ``run=<T>/_commit-<id>`` holding the attempt and its statistics. A
-restarted schedule resumes after the last committed run, so finished runs are not
-repeated and a partly written run is redone in a fresh attempt folder.
+Every run writes what it changes in its dimension to ``<state_dir>/<dimension>/run=<T>/attempt=<id>``
+and then a commit marker ``run=<T>/_commit-<id>`` holding its statistics and the folders that make up
+the dimension by then (see :mod:`dimforge.plans.replay`). A restarted schedule resumes after the last
+committed run, so finished runs are not repeated and a partly written run is redone in a fresh attempt
+folder.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.runtime import RunTime, daily_schedule, watermark_threshold
+from dimforge.operators.contracts import key_violations
 from dimforge.operators.records import DAY, by_day, incremental_batch, records_by_run
 from dimforge.plans.load import LoadOptions, high_watermark, parse_watermark, run_load
+from dimforge.plans.replay import Replay, read_written
 from dimforge.plans.stage import AddedColumn, StagedRuns, employer_index
 from dimforge.sources.tables import (
     ensure_utc,
@@ -84,59 +87,74 @@ def run_schedule(
     """Apply one load per midnight in order; returns the last dimension and per-run stats.
 
     The stages of all runs still to do are built in one pass (see :class:`StagedRuns`); each run
-    then merges its own into the dimension of the run before it and writes the result.
+    then merges its own into the versions of the dimension that it meets (see :class:`Replay`).
 
     Committed runs are skipped (their stats come from the marker); ``before_commit``
     is called after a run's output is written and before it is committed. A run writes the
     columns in ``added`` that are in force by then, and each commit records the columns its
-    dimension has, so a schedule can stop on either side of such a change. The starting
-    dimension is fully validated by the first run; later runs trust the dimension
-    their predecessor validated and only check the new rows' keys.
+    dimension has, so a schedule can stop on either side of such a change. The ids of the starting
+    dimension and of all staged rows are checked before the first run. Where one is missing or there
+    twice, and for a run with a batch of its own, a load over the whole dimension checks the rows it writes.
     """
     ensure_utc(spark)
     run_times = list(run_times)
-    parents = stages = None
+    parents = stages = replay = None
     dim = start_dim
     watermark = None
     trusted = False
     stats = []
+
+    def dimension_of(marker: dict) -> DataFrame:
+        schema = T.StructType.fromJson(marker["schema"])
+        if "written" in marker:
+            return read_written(spark, schema, marker["written"])
+        return spark.read.schema(schema).parquet(marker["path"])
+
     for i, rt in enumerate(run_times):
         marker = committed(spark, state_dir, spec, rt)
         if marker is not None:
-            dim = spark.read.schema(T.StructType.fromJson(marker["schema"])).parquet(marker["path"])
             watermark = parse_watermark(marker["watermark_after"])
             trusted = True
             stats.append(marker)
             continue
-        if watermark is None:
-            watermark = high_watermark(dim)
         if stages is None:
+            dim = dimension_of(stats[-1]) if stats else start_dim
+            watermark = watermark or high_watermark(dim)
             parents = employer_index(clients_landing) if spec.lookup_parent else None
             stages = StagedRuns(spark, batches.ahead(run_times[i:], watermark), spec, parents, added, options.limits)
             new_ids = stages.have_new_ids(dim)
-        attempt = f"{_run_dir(state_dir, spec, rt)}/attempt={uuid.uuid4().hex[:12]}"
+        run_dir = _run_dir(state_dir, spec, rt)
+        attempt = f"{run_dir}/attempt={uuid.uuid4().hex[:12]}"
         records = batches.alone(rt, watermark)
-        opts = LoadOptions(options.merge_on, options.write_changesets, trusted, options.limits)
-        outcome = run_load(
-            spark, spec, None, dim, rt, attempt, parents, opts, watermark=watermark, records=records,
-            extra=AddedColumn.in_force(added, rt), staged=stages.stage(rt) if records is None else None,
-            dim_rows=stats[-1]["total_rows"] if stats else None, new_ids=new_ids and records is None,
-        )
-        info = dict(outcome.stats)
-        info["path"] = outcome.path
-        info["schema"] = outcome.dimension.schema.jsonValue()
+        trusted = trusted or not any(key_violations(dim).first())
+        outcome = None
+        if records is None and trusted and new_ids and not options.write_changesets and options.merge_on == "hash_column":
+            if replay is None:
+                replay = Replay(spark, spec, dim, stages, rt, f"{run_dir}/replay={uuid.uuid4().hex[:12]}", options.limits)
+            info = replay.run(rt, watermark, attempt)
+            info["schema"] = replay.contract.jsonValue()
+        else:
+            dim = dimension_of(stats[-1]) if stats else start_dim
+            opts = LoadOptions(options.merge_on, options.write_changesets, trusted, options.limits)
+            outcome = run_load(
+                spark, spec, None, dim, rt, attempt, parents, opts, watermark=watermark, records=records,
+                extra=AddedColumn.in_force(added, rt), staged=stages.stage(rt) if records is None else None,
+                dim_rows=stats[-1]["total_rows"] if stats else None, new_ids=new_ids and records is None,
+            )
+            info = {**outcome.stats, "path": outcome.path, "schema": outcome.dimension.schema.jsonValue()}
+            dim, replay = outcome.dimension, None
         info["dimension"] = spec.name
         if before_commit is not None:
             before_commit(rt)
-        write_marker(spark, _run_dir(state_dir, spec, rt), info)
-        outcome.release()
-        dim = outcome.dimension
+        write_marker(spark, run_dir, info)
+        if outcome is not None:
+            outcome.release()
         watermark = parse_watermark(info["watermark_after"]) or watermark
         trusted = True
         stats.append(info)
     if parents is not None and parents is not clients_landing:
         parents.release()
-    return dim, stats
+    return dimension_of(stats[-1]) if stats else start_dim, stats
 
 
 def daily_loads(
