@@ -1,10 +1,10 @@
 """Nightly schedules: a sequence of loads, each reading the previous result.
 
-Every run writes what it changes in its dimension to ``<state_dir>/<dimension>/run=<T>/attempt=<id>``
-and then a commit marker ``run=<T>/_commit-<id>`` holding its statistics and the folders that make up
-the dimension by then (see :mod:`dimforge.plans.replay`). A restarted schedule resumes after the last
-committed run, so finished runs are not repeated and a partly written run is redone in a fresh attempt
-folder.
+The runs that are still to do are replayed in one pass, which writes what each of them changes to a folder
+of its own under ``<state_dir>/<dimension>/run=<T>/replay=<id>`` (see :mod:`dimforge.plans.replay`). Then each
+run gets a commit marker ``run=<T>/_commit-<id>`` holding its statistics and what makes up the dimension by
+then. A restarted schedule resumes after the last committed run, so finished runs are not repeated and
+what was written for others is redone in a fresh folder.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from dimforge.functions.runtime import RunTime, daily_schedule, watermark_threshold
 from dimforge.operators.contracts import key_violations
 from dimforge.operators.records import DAY, by_day, incremental_batch, records_by_run
-from dimforge.plans.load import LoadOptions, high_watermark, parse_watermark, run_load
-from dimforge.plans.replay import Replay, read_written
+from dimforge.plans.load import LoadOptions, StaleBatchError, high_watermark, parse_watermark, run_load
+from dimforge.plans.replay import read_written, replay_runs
 from dimforge.plans.stage import AddedColumn, StagedRuns, employer_index
 from dimforge.sources.tables import (
     ensure_utc,
@@ -86,8 +86,8 @@ def run_schedule(
 ) -> tuple[DataFrame, list[dict]]:
     """Apply one load per midnight in order; returns the last dimension and per-run stats.
 
-    The stages of all runs still to do are built in one pass (see :class:`StagedRuns`); each run
-    then merges its own into the versions of the dimension that it meets (see :class:`Replay`).
+    The stages of all runs still to do are built in one pass (see :class:`StagedRuns`) and merged into
+    the dimension in another one (see :func:`replay_runs`), which starts anew where the contract gains a column.
 
     Committed runs are skipped (their stats come from the marker); ``before_commit``
     is called after a run's output is written and before it is committed. A run writes the
@@ -98,7 +98,8 @@ def run_schedule(
     """
     ensure_utc(spark)
     run_times = list(run_times)
-    parents = stages = replay = None
+    parents = stages = None
+    replayed = {}
     dim = start_dim
     watermark = None
     trusted = False
@@ -124,16 +125,22 @@ def run_schedule(
             stages = StagedRuns(spark, batches.ahead(run_times[i:], watermark), spec, parents, added, options.limits)
             new_ids = stages.have_new_ids(dim)
         run_dir = _run_dir(state_dir, spec, rt)
-        attempt = f"{run_dir}/attempt={uuid.uuid4().hex[:12]}"
         records = batches.alone(rt, watermark)
         trusted = trusted or not any(key_violations(dim).first())
         outcome = None
         if records is None and trusted and new_ids and not options.write_changesets and options.merge_on == "hash_column":
-            if replay is None:
-                replay = Replay(spark, spec, dim, stages, rt, f"{run_dir}/replay={uuid.uuid4().hex[:12]}", options.limits)
-            info = replay.run(rt, watermark, attempt)
-            info["schema"] = replay.contract.jsonValue()
+            if rt not in replayed:
+                dim = dimension_of(stats[-1]) if stats else start_dim
+                columns = AddedColumn.in_force(added, rt).keys()
+                alike = [later for later in run_times[i:] if AddedColumn.in_force(added, later).keys() == columns]
+                replayed = replay_runs(spark, spec, dim, stages, alike, f"{run_dir}/replay={uuid.uuid4().hex[:12]}")
+            info = replayed[rt]
+            if info["staged"] and rt.load_local <= watermark:
+                raise StaleBatchError(f"load stamp {rt.load_local} is not later than the watermark {watermark}")
+            changed = info["inserted"] + info["refreshed"] + info["expired"]
+            info["watermark_after"] = str(rt.load_local if changed else watermark)
         else:
+            attempt = f"{run_dir}/attempt={uuid.uuid4().hex[:12]}"
             dim = dimension_of(stats[-1]) if stats else start_dim
             opts = LoadOptions(options.merge_on, options.write_changesets, trusted, options.limits)
             outcome = run_load(
@@ -142,7 +149,7 @@ def run_schedule(
                 dim_rows=stats[-1]["total_rows"] if stats else None, new_ids=new_ids and records is None,
             )
             info = {**outcome.stats, "path": outcome.path, "schema": outcome.dimension.schema.jsonValue()}
-            dim, replay = outcome.dimension, None
+            dim, replayed = outcome.dimension, {}
         info["dimension"] = spec.name
         if before_commit is not None:
             before_commit(rt)

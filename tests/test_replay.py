@@ -38,3 +38,14 @@ def test_runs_write_the_versions_they_meet(spark, tmp_tables):
         assert {k: found[k] for k in single.stats} == single.stats
         assert spark.read.parquet(found["path"]).where("clientid IN ('C', 'D')").isEmpty()
     assert _rows(got) == _rows(dim)
+
+
+def test_many_runs_take_the_jobs_of_a_few(spark, data_root):
+    """The runs are replayed in one pass, so a longer schedule starts no more jobs."""
+    def jobs(last):
+        spark.sparkContext.setJobGroup(last, last)
+        daily_loads(spark, f"{data_root}/sf0.01", CLIENTS, first=FIRST, last=last)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(last))
+
+    assert jobs("2024-01-13T00:00:00Z") - jobs("2024-01-03T00:00:00Z") < 10
