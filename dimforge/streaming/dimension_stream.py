@@ -15,6 +15,8 @@ delivery.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +115,10 @@ class DimensionStream:
         return read_units(self.spark, self.inbox_dir, schema)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        write_once(self.spark, by_day(batch, run_day(VISIBLE_AT), VISIBLE_AT), self.inbox_dir, f"batch={batch_id:012d}", (DAY,))
+        # No run loads what was visible before the first one's day; one folder holds all of it.
+        before = F.lit(self.days[0].instant.date() - timedelta(days=1))
+        records = by_day(batch, F.greatest(run_day(VISIBLE_AT), before), VISIBLE_AT)
+        write_once(self.spark, records, self.inbox_dir, f"batch={batch_id:012d}", (DAY,))
         self.advance(complete_only=True)
 
     def advance(self, complete_only: bool = True) -> DataFrame:

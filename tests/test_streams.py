@@ -106,6 +106,15 @@ def test_a_day_reads_its_own_files(spark, data_root):
     assert 0 < len(day.inputFiles()) and "PartitionFilters: [isnotnull(_day" in day._jdf.queryExecution().toString()
 
 
+def test_records_before_the_first_day_share_a_folder(spark, data_root):
+    """No run loads them, however many days they stretch over."""
+    ds = dimension_stream(spark, f"{data_root}/sf0.001", CLIENTS, first=FIRST, last=FIRST)
+    early = ds.inbox().where("_airbyte_normalized_at <= '2024-01-01'")
+    assert early.select(F.to_date("_airbyte_normalized_at")).distinct().count() > 1
+    assert [str(row[0]) for row in early.where(F.col(DAY) < "2024-01-02").select(DAY).distinct().collect()] == ["2024-01-01"]
+    assert early.where(F.col(DAY) >= "2024-01-02").isEmpty()
+
+
 def test_new_files_continue_the_dimension(spark, data_root, tmp_tables):
     """Each call finds more files in the landing folder; the days join up as if all had been there."""
     data_dir = f"{data_root}/sf0.001"
