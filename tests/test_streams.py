@@ -100,6 +100,15 @@ def test_stream_keeps_running_when_the_contract_gains_a_column(spark, data_root)
     assert straight.where("loaddate < '2024-01-04 03:00:00' AND employee_salary IS NOT NULL").count() == 0
 
 
+def _passes(stream):
+    return len({day["written"]["replay"] for day in stream.stats})
+
+
+def test_employee_days_share_one_pass(spark, data_root):
+    """Days that are there together cost what one of them does."""
+    assert _passes(dimension_stream(spark, f"{data_root}/sf0.001", EMPLOYEES, first=FIRST, last=LAST)) == 1
+
+
 def test_a_day_reads_its_own_files(spark, data_root):
     ds = dimension_stream(spark, f"{data_root}/sf0.001", CLIENTS, first=FIRST, last=FIRST)
     day = ds.inbox().where(F.col(DAY) == F.lit("2024-01-03").cast("date"))
