@@ -109,6 +109,11 @@ def test_employee_days_share_one_pass(spark, data_root):
     assert _passes(dimension_stream(spark, f"{data_root}/sf0.001", EMPLOYEES, first=FIRST, last=LAST)) == 1
 
 
+def test_days_share_one_pass_on_either_side_of_a_new_column(spark, data_root):
+    added = (AddedColumn("employee_salary", "salary_aibyte_transform", "2024-01-05T00:00:00Z"),)
+    assert _passes(dimension_stream(spark, f"{data_root}/sf0.001", EMPLOYEES, first=FIRST, last=LAST, added=added)) == 2
+
+
 def test_a_day_reads_its_own_files(spark, data_root):
     ds = dimension_stream(spark, f"{data_root}/sf0.001", CLIENTS, first=FIRST, last=FIRST)
     day = ds.inbox().where(F.col(DAY) == F.lit("2024-01-03").cast("date"))
