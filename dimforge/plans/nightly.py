@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.runtime import RunTime
-from dimforge.plans.load import LoadOptions, run_load
+from dimforge.plans.load import LoadOptions, parse_watermark, run_load
 from dimforge.plans.schedule import both_dimensions
-from dimforge.plans.stage import AddedColumn
+from dimforge.plans.stage import AddedColumn, employer_index
 from dimforge.sources.tables import LastingTable, ensure_utc, new_work_dir, read_landing, read_table
 from dimforge.specs import CLIENTS, EMPLOYEES, DimensionSpec
 
@@ -29,19 +29,30 @@ def run_nightly(spark: SparkSession, data_dir: str, spec: DimensionSpec, run_ts,
 
     A run that is already published, or that an even later one followed, changes nothing. If a
     check fails, the run raises and the dimension stays as the last run published it."""
+    return run_nights(spark, data_dir, spec, [run_ts], home, added)
+
+
+def run_nights(spark: SparkSession, data_dir: str, spec: DimensionSpec, run_times: Iterable[str], home: str,
+               added: tuple[AddedColumn, ...] = ()) -> DataFrame:
+    """:func:`run_nightly` for each of ``run_times`` in turn. The runs share one employer index."""
     ensure_utc(spark)
-    rt = RunTime.of(run_ts)
     table = LastingTable(spark, f"{home}/dimension")
-    last = table.published()
-    if last is not None and RunTime.of(last["run_time"]).instant >= rt.instant:
-        return table.read()
-    clients = read_table(spark, data_dir, CLIENTS.landing_table) if spec.lookup_parent else None
-    outcome = run_load(
-        spark, spec, read_landing(spark, data_dir, spec), table.read(), rt, home, clients,
-        LoadOptions(trust_dimension=True), extra=AddedColumn.in_force(added, rt),
-    )
-    outcome.release()
-    return outcome.dimension
+    employers = None
+    for rt in map(RunTime.of, run_times):
+        last = table.published()
+        if last is not None and RunTime.of(last["run_time"]).instant >= rt.instant:
+            continue
+        if spec.lookup_parent and employers is None:
+            employers = employer_index(read_table(spark, data_dir, CLIENTS.landing_table))
+        outcome = run_load(
+            spark, spec, read_landing(spark, data_dir, spec), table.read(), rt, home, employers,
+            LoadOptions(trust_dimension=True), extra=AddedColumn.in_force(added, rt),
+            watermark=parse_watermark(last.get("watermark_after")) if last else None,
+        )
+        outcome.release()
+    if employers is not None:
+        employers.release()
+    return table.read()
 
 
 def dimensions_from_scratch(spark: SparkSession, data_dir: str, home: str | None = None,
@@ -56,8 +67,7 @@ def dimensions_from_scratch(spark: SparkSession, data_dir: str, home: str | None
 
     def build(spec: DimensionSpec) -> DataFrame:
         added = (CLIENT_PLAN,) if spec is CLIENTS else ()
-        for run_ts in run_times:
-            dimension = run_nightly(spark, data_dir, spec, run_ts, f"{home}/{spec.name}", added)
+        dimension = run_nights(spark, data_dir, spec, run_times, f"{home}/{spec.name}", added)
         plan = F.col(CLIENT_PLAN.name) if CLIENT_PLAN.name in dimension.columns else F.lit(None).cast("string")
         return dimension.select(
             F.lit(spec.name).alias("dimension"), "id", F.col(spec.dim_key).alias("business_key"), "operation", "currentflag",

@@ -2,9 +2,9 @@
 
 import pytest
 
-from builders import CLIENT_LANDING_DDL, client, frame
+from builders import CLIENT_LANDING_DDL, EMPLOYEE_LANDING_DDL, client, employee, frame
 from dimforge.operators.contracts import ContractViolation
-from dimforge.plans import jobs, load, nightly
+from dimforge.plans import jobs, load, nightly, stage
 from dimforge.sources.tables import LastingTable, list_children, new_work_dir
 from dimforge.specs import CLIENTS, EMPLOYEES
 
@@ -86,6 +86,32 @@ def test_failed_check_leaves_the_last_dimension(spark, tmp_tables, monkeypatch):
     assert nightly.run_nightly(spark, tmp_tables, CLIENTS, RUNS[1], home).count() == 3
 
 
+def test_nights_read_each_batch_and_the_employers_once(spark, tmp_tables, monkeypatch):
+    """All records are made up. Two without a key are alike, so the later one counts; one employee lands twice."""
+    clients = [client("C1", "2023-12-01T00:00:00Z"), client("C2", "2024-01-20T00:00:00Z")]
+    sent = [
+        employee("E1", "C1", "2023-12-01T00:00:00Z"), employee(None, "C1", "2024-01-12T00:00:00Z", tookfirstsalary=True),
+        employee(None, "C1", "2024-01-10T00:00:00Z"), employee("E2", "C2", "2024-01-10T00:00:00Z"), employee("E1", None, "2024-02-10T00:00:00Z"),
+    ]
+    frame(spark, clients, CLIENT_LANDING_DDL).write.parquet(f"{tmp_tables}/client_landing.parquet")
+    frame(spark, [*sent, sent[3]], EMPLOYEE_LANDING_DDL).write.parquet(f"{tmp_tables}/employee_landing.parquet")
+    calls = []
+
+    def counted(owner, name):
+        honest = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *args: calls.append(name) or honest(*args))
+
+    counted(stage, "batch_records")
+    counted(stage.EmployerIndex, "build")
+    home = new_work_dir(spark, "once")
+    dim = nightly.run_nights(spark, tmp_tables, EMPLOYEES, RUNS[:3], home)
+    assert sorted(calls) == ["batch_records"] * 3 + ["build"]
+    assert rows(dim.select("employeeid", "clientid", "operation", "tookfirstsalary")) == [
+        ("E1", "C1", "exp", False), ("E1", None, "insert", False), ("E2", "C2", "insert", False), (None, "C1", "insert", True)]
+    for name in ("stage", "new_versions", "refreshes", "expirations"):
+        assert LastingTable(spark, f"{home}/{name}").read().columns == EMPLOYEES.columns
+
+
 def test_lasting_table_ignores_a_cut_off_pointer(spark):
     table = LastingTable(spark, new_work_dir(spark, "lasting"))
     assert table.published() is None and table.read() is None
