@@ -34,7 +34,7 @@ def version_history(records: DataFrame, key: str) -> DataFrame:
     rows = previous_in_ranges(in_ranges(states, key, order), key, order, ["hash_column"])
     begins = ~F.col(HAS_PREV) | (F.col(PREV + "hash_column") != F.col("hash_column"))
     rows = rows.withColumn("version_no", begins.cast("long")).drop(HAS_PREV, PREV + "hash_column")
-    rows = running_in_ranges(rows, key, order, "version_no", "sum")
+    rows = running_in_ranges(rows, key, order, version_no="sum")
     versions = rows.groupBy(key, "version_no").agg(
         F.min(EMITTED_AT).alias("valid_from"),
         F.count("*").alias("records"),
@@ -72,7 +72,7 @@ def cut_by_parent(
         .unionByName(child.select(parent_key, F.col("valid_from").alias("_at"), F.lit(2).alias("_kind"), *ids, none))
     )
     order = ["_at", "_kind", child_key, "_child_version"]
-    seen = running_in_ranges(in_ranges(events, parent_key, order), parent_key, order, "_number", "max")
+    seen = running_in_ranges(in_ranges(events, parent_key, order), parent_key, order, _number="max")
     spans = seen.where("_kind != 1").groupBy(child_key, F.col("_child_version").alias("version_no")).agg(
         F.max(F.when(F.col("_kind") == 2, F.col("_number"))).alias("_first"),
         F.max(F.when(F.col("_kind") == 0, F.col("_number"))).alias("_final"),

disbursement_fact_load: read payments once and share passes over versions

Symptom: Looking up the version of each payment read the payments again for those without a key, and each running value over the versions worked out the one before it several times.
Evidence: Over ten times the sf0.1 tables (748,745 payments) the event log shows 17.9 million rows read, 706 MB shuffled, 99 stages and 234 CPU seconds.
Fix: Payments without a key stay among the others, where they find no version. Running values of several columns come from one pass, and each version gives its begin and its end in one read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1443 -> 1126 s, shuffle 7.30 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 4.03 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5011 -> 3740 s, shuffle 44.32 -> 30.64 GB, spill 0.00 -> 0.00 GB, read 42.39 -> 25.09 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 303 -> 302 MB; with hot keys, at 1 GB of input CPU 1402 -> 1108 s, shuffle 7.27 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 4.06 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -10,7 +10,7 @@ gathered for that, and what is broadcast depends on the number of ranges alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.sources.tables import new_work_dir, write_and_reload
@@ -19,11 +19,15 @@ PREV = "prev_"
 HAS_PREV = "has_prev"
 
 
-def in_ranges(df: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
-    """The rows with a non-NULL key, written in order with the number of their range (``_range``)."""
+def in_ranges(
+    df: DataFrame, key: str, order: list[str], partitions: int | None = None, keep_null_keys: bool = False
+) -> DataFrame:
+    """The rows with a non-NULL key, written in order with the number of their range (``_range``).
+    With ``keep_null_keys`` the others are there, too."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.where(F.col(key).isNotNull()).repartitionByRange(n, key, *order)
+    rows = df if keep_null_keys else df.where(F.col(key).isNotNull())
+    ranged = rows.repartitionByRange(n, key, *order)
     return write_and_reload(spark, ranged.withColumn("_range", F.spark_partition_id()), new_work_dir(spark, "ranges"))
 
 
@@ -53,17 +57,22 @@ def previous_in_ranges(rows: DataFrame, key: str, order: list[str], cols: list[s
     )
 
 
-def running_in_ranges(rows: DataFrame, key: str, order: list[str], col: str, how: str) -> DataFrame:
-    """Replace ``col`` by its running ``sum``, ``max`` or ``min`` over the records of each key up to this one,
-    on rows from :func:`in_ranges`."""
-    total = {"sum": F.sum, "max": F.max, "min": F.min}[how]
-    joined = {"sum": lambda a, b: a + F.coalesce(b, F.lit(0)), "max": F.greatest, "min": F.least}[how]
+def running_in_ranges(rows: DataFrame, key: str, order: list[str], **totals: str) -> DataFrame:
+    """Replace each column that ``totals`` names by its running ``sum``, ``max`` or ``min`` over the records of
+    each key up to this one, on rows from :func:`in_ranges`. Columns of one call share its passes over the rows."""
+    total = {"sum": F.sum, "max": F.max, "min": F.min}
+    joined = {"sum": lambda a, b: a + F.coalesce(b, F.lit(0)), "max": F.greatest, "min": F.least}
     ends = rows.groupBy("_range").agg(F.max(key).alias("_last"))
-    tails = rows.join(F.broadcast(ends), "_range").where(F.col(key) == F.col("_last"))
-    tails = tails.groupBy("_range", "_last").agg(total(col).alias("_total"))
-    so_far = tails.select("_range", "_last", total("_total").over(Window.partitionBy("_last").orderBy("_range")).alias("_total"))
-    before = so_far.select("_range", F.lag(F.struct("_last", "_total")).over(Window.orderBy("_range")).alias("_before"))
-    inside = total(col).over(Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    carried = F.when(F.col("_before._last") == F.col(key), F.col("_before._total"))
-    found = rows.withColumn("_inside", inside).join(F.broadcast(before), "_range")
-    return found.withColumn(col, joined(F.col("_inside"), carried)).select(*rows.columns)
+    tails = rows.join(F.broadcast(ends), "_range").where(F.col(key).eqNullSafe(F.col("_last")))
+    tails = tails.groupBy("_range", "_last").agg(*[total[how](c).alias(c) for c, how in totals.items()])
+    earlier = Window.partitionBy("_last").orderBy("_range")
+    so_far = tails.select("_range", "_last", *[total[how](c).over(earlier).alias(c) for c, how in totals.items()])
+    before = so_far.select("_range", F.lag(F.struct("_last", *totals)).over(Window.orderBy("_range")).alias("_before"))
+    inside = Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumns({f"_inside_{c}": total[how](c).over(inside) for c, how in totals.items()})
+
+    def value(c: str) -> Column:
+        carried = F.when(F.col("_before._last") == F.col(key), F.col("_before").getField(c))
+        return joined[totals[c]](F.col(f"_inside_{c}"), carried).alias(c)
+
+    return found.join(F.broadcast(before), "_range").select(*[value(c) if c in totals else c for c in rows.columns])

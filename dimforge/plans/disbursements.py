@@ -39,14 +39,14 @@ def effective_spans(dim: DataFrame, key: str, created_local: str) -> DataFrame:
     rows = previous_in_ranges(in_ranges(versions, key, order), key, order, ["end"])
     # The closing before a version is the last change of ``end`` up to it.
     rows = rows.withColumn("after", F.when(F.col("prev_end") < F.col("end"), F.col("prev_end")))
-    rows = running_in_ranges(rows.withColumn("least", F.col("version")), key, order, "after", "max")
-    rows = running_in_ranges(rows, key, order, "least", "min")
-    begins = rows.where(F.col("after").isNotNull() | (F.col("created") < F.col("end"))).select(
-        key, F.coalesce("after", "created").alias("at"),
+    rows = running_in_ranges(rows.withColumn("least", F.col("version")), key, order, after="max", least="min")
+    changes = rows.select(
+        key,
+        F.when(F.col("after").isNotNull() | (F.col("created") < F.col("end")), F.coalesce("after", "created")).alias("begin"),
         F.when(F.col("after").isNull(), F.col("least")).otherwise(F.col("version")).alias("version"),
-    )
-    ends = rows.where(F.col("end") < F.lit(FAR)).select(key, F.col("end").alias("at"), F.lit(None).cast("string").alias("version"))
-    return begins.unionByName(ends).groupBy(key, "at").agg(F.min("version").alias("version"))
+        F.when(F.col("end") < F.lit(FAR), F.col("end")).alias("end"),
+    ).select(key, F.expr("stack(2, begin, version, end, NULL) AS (at, version)"))
+    return changes.where(F.col("at").isNotNull()).groupBy(key, "at").agg(F.min("version").alias("version"))
 
 
 def with_version_at(facts: DataFrame, spans: DataFrame, key: str, at: str, fact_id: str, out: str) -> DataFrame:
@@ -62,9 +62,9 @@ def with_version_at(facts: DataFrame, spans: DataFrame, key: str, at: str, fact_
         allowMissingColumns=True,
     )
     order = ["_at", "_id"]
-    found = running_in_ranges(in_ranges(events, "_key", order), "_key", order, "_span", "max")
-    known = found.where(F.col("_id").isNotNull()).select("_fact.*", F.col("_span.version").alias(out))
-    return known.unionByName(facts.where(F.col(key).isNull()).withColumn(out, F.lit(None).cast("string")))
+    # No span has a NULL key, so facts without key find none.
+    found = running_in_ranges(in_ranges(events, "_key", order, keep_null_keys=True), "_key", order, _span="max")
+    return found.where(F.col("_id").isNotNull()).select("_fact.*", F.col("_span.version").alias(out))
 
 
 def load_disbursements(payments: DataFrame, clients: DataFrame, employees: DataFrame, home: str) -> DataFrame:

@@ -75,7 +75,7 @@ def clients_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     closings = versions.where(key.isNotNull() & closed.isNotNull()).groupBy(key, closed).agg(F.count("*").alias("_ended"))
     rows = in_ranges(closings.withColumn("_own", F.col("_ended")), "clientid", ["closed_run"])
     rows = previous_in_ranges(rows, "clientid", ["closed_run"], ["closed_run"])
-    rows = running_in_ranges(rows, "clientid", ["closed_run"], "_ended", "sum")
+    rows = running_in_ranges(rows, "clientid", ["closed_run"], _ended="sum")
     earlier = rows.select(key, closed, (F.col("_ended") - F.col("_own")).alias("_before"), F.col("prev_closed_run").alias("_last"))
     chains = versions.where(key.isNotNull()).groupBy(key).agg(
         F.count("*").alias("_versions"), F.count("closed_run").alias("_before"), F.max("closed_run").alias("_last")

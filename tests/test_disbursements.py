@@ -36,6 +36,16 @@ def test_versions_equal_a_search_one_by_one(spark):
     assert found.count() == len(facts)
 
 
+def test_facts_are_read_once(spark, tmp_tables):
+    """What is found no longer depends on the table of the facts, of which some have no key; all are made up."""
+    facts = [("f1", "a", START), ("f2", None, START), ("f3", None, START + THREE_HOURS), ("f4", "b", START)]
+    spark.createDataFrame(facts, "fact string, key string, at timestamp").write.parquet(f"{tmp_tables}/facts.parquet")
+    spans = spark.createDataFrame([("a", START, "v1")], "key string, at timestamp, version string")
+    found = with_version_at(spark.read.parquet(f"{tmp_tables}/facts.parquet"), spans, "key", "at", "fact", "version")
+    assert {r["fact"]: r["version"] for r in found.collect()} == {"f1": "v1", "f2": None, "f3": None, "f4": None}
+    assert found.count() == len(facts) and not any("facts.parquet" in path for path in found.inputFiles())
+
+
 def test_repeated_loads_add_only_new_disbursements(spark, data_root):
     data_dir, home = f"{data_root}/odd", new_work_dir(spark, "facts")
     whole = disbursement_fact_load(spark, data_dir)

@@ -4,7 +4,7 @@ range partitions."""
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dimforge.operators.sequences import with_previous
+from dimforge.operators.sequences import in_ranges, running_in_ranges, with_previous
 
 
 def test_previous_record_equals_window_lag(spark):
@@ -26,3 +26,15 @@ def test_previous_record_with_timestamps_and_ties(spark):
     df = spark.createDataFrame(rows, "key string, ts string, rid string, v string").withColumn("ts", F.col("ts").cast("timestamp"))
     got = {(r["key"], r["rid"]): r["prev_v"] for r in with_previous(df, "key", ["ts", "rid"], ["v"], partitions=3).collect()}
     assert got == {("a", "r1"): None, ("a", "r2"): "y", ("a", "r0"): "x", ("b", "r9"): None}
+
+
+def test_running_totals_of_one_call_equal_windows(spark):
+    """One key fills several ranges; rows without key fill some, too, and are kept on demand."""
+    rows = [("hot" if i % 3 else f"k{i % 11}", i, i * 7 % 13 if i % 5 else None, f"s{i * 31 % 97:02d}") for i in range(900)]
+    df = spark.createDataFrame(rows + [(None, i, None, None) for i in range(600)], "key string, t int, v int, s string")
+    w = Window.partitionBy("key").orderBy("t")
+    want = df.select("key", "t", F.max("v").over(w), F.min("s").over(w))
+    for keep, expected in ((True, want), (False, want.where("key IS NOT NULL"))):
+        ranges = in_ranges(df, "key", ["t"], 6, keep_null_keys=keep)
+        got = running_in_ranges(ranges, "key", ["t"], v="max", s="min").drop("_range")
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.toDF(*df.columns).collect()))
