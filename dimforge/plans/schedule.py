@@ -186,7 +186,7 @@ def emitted_since(spark: SparkSession, landing: DataFrame) -> Callable[[RunTime,
     """Selects each run's batch by its watermark from a copy of the landing table with a folder for
     each day of emission, so that a run opens the days after its watermark only."""
     path = new_work_dir(spark, "landing_by_day")
-    write_table(by_day(landing.where(F.col(EMITTED_AT).isNotNull()), F.to_date(EMITTED_AT), EMITTED_AT), path, (DAY,))
+    write_table(by_day(landing.where(F.col(EMITTED_AT).isNotNull()), F.to_date(EMITTED_AT)), path, (DAY,))
     kept = spark.read.schema(T.StructType([*landing.schema.fields, T.StructField(DAY, T.DateType())])).parquet(path)
 
     def select(rt: RunTime, watermark: datetime) -> DataFrame:

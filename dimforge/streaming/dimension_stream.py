@@ -117,7 +117,7 @@ class DimensionStream:
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # No run loads what was visible before the first one's day; one folder holds all of it.
         before = F.lit(self.days[0].instant.date() - timedelta(days=1))
-        records = by_day(batch, F.greatest(run_day(VISIBLE_AT), before), VISIBLE_AT)
+        records = by_day(batch, F.greatest(run_day(VISIBLE_AT), before))
         write_once(self.spark, records, self.inbox_dir, f"batch={batch_id:012d}", (DAY,))
         self.advance(complete_only=True)
 
